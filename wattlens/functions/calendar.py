@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+
+
 def week_of(ts: Column) -> Column:
     """The Monday on or before the UTC date of a timestamp."""
-    return F.trunc(F.to_date(ts), "week")
+    return F.trunc(utc_date(ts), "week")
 
 
 def quarter_of(day: Column) -> Column:

@@ -17,9 +17,19 @@ BROADCAST_ROWS = 200_000
 PRODUCT_BUCKETS = 64
 
 
+_CHECKED: dict = {}
+
+
 def fits_broadcast(dim: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
-    """True when the dimension has at most ``limit`` rows (one cheap count)."""
-    return dim.limit(limit + 1).count() <= limit
+    """True when the dimension has at most ``limit`` rows.
+
+    One bounded count per distinct dimension plan and session; repeated checks of
+    the same dimension within a job reuse the answer.
+    """
+    key = (id(dim.sparkSession), dim.semanticHash(), limit)
+    if key not in _CHECKED:
+        _CHECKED[key] = dim.limit(limit + 1).count() <= limit
+    return _CHECKED[key]
 
 
 def expand_by(facts: DataFrame, dim: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -302,9 +302,32 @@ def _rule_triple(rule: RuleSet, text: Column, raw: Column, asset: Column) -> Col
     return chosen
 
 
+_BUILT: dict = {}
+
+
 def rule_price_columns(rule_id: Column, text: Column, raw: Column, asset: Column,
                        rules=RULES) -> Column:
-    """struct(e, p1, p2) from the page's rule set; null rule or body gives nulls."""
+    """struct(e, p1, p2) from the page's rule set; null rule or body gives nulls.
+
+    The expression has a few thousand nodes; when it is built over the plain
+    columns ``rule_id``, ``text``, ``raw`` and ``asset`` it is built once per
+    Spark context and reused.
+    """
+    from pyspark import SparkContext
+    plain = all(isinstance(c, str) for c in (rule_id, text, raw, asset))
+    if plain:
+        sc = SparkContext._active_spark_context
+        key = (id(sc), rule_id, text, raw, asset, tuple(r.rule_id for r in rules))
+        if key not in _BUILT:
+            _BUILT.clear()
+            _BUILT[key] = _build_rule_columns(F.col(rule_id), F.col(text), F.col(raw),
+                                              F.col(asset), rules)
+        return _BUILT[key]
+    return _build_rule_columns(rule_id, text, raw, asset, rules)
+
+
+def _build_rule_columns(rule_id: Column, text: Column, raw: Column, asset: Column,
+                        rules) -> Column:
     out = None
     for rule in rules:
         triple = _rule_triple(rule, text, raw, asset)

@@ -1,0 +1,7 @@
+"""SQL statements of what some jobs return, for DuckDB over the input tables.
+
+Each is a plain SQL query over views named like the input tables; the test suite
+runs them in DuckDB and compares with the Spark job.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

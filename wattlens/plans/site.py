@@ -29,7 +29,7 @@ def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame) ->
               .withColumn("raw", decode_entities(F.col("body")))
               .withColumn("asset", decode_entities(F.col("asset_body")))
               .withColumn("text", strip_tags(F.col("raw"))))
-    triple = rule_price_columns(F.col("rule_id"), F.col("text"), F.col("raw"), F.col("asset"))
+    triple = rule_price_columns("rule_id", "text", "raw", "asset")
     return (staged.withColumn("_t", triple)
             .select(*[c for c in pages.columns if c != "body"], "rule_id",
                     F.col("_t.e").alias("e"), F.col("_t.p1").alias("p1"), F.col("_t.p2").alias("p2")))

@@ -125,3 +125,23 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read an input table as a file stream with its declared schema.
+
+    A table stored as a folder of part files is streamed as that folder; a table
+    stored as one file is streamed from its parent folder, filtered to its name,
+    so files added later under either layout arrive as new micro-batches.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

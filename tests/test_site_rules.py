@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattlens.functions.text import strip_tags
-from wattlens.operators.site_rules import rule_price_columns
+from wattlens.operators.site_rules import with_rule_prices
 
 STD = ("0.12", "36.50", "7.30")
 NONE = (None, None, None)
@@ -67,11 +67,10 @@ def _dec(v):
 
 def test_rule_golden_cases(spark):
     rows = [(i, rid, body) for i, (rid, body, _) in enumerate(CASES)]
-    df = spark.createDataFrame(rows, "i int, rule_id int, body string")
-    text = strip_tags(F.col("body"))
-    triple = rule_price_columns(F.col("rule_id"), text, F.col("body"), F.lit(None).cast("string"))
-    got = {r.i: (r.t.e if r.t else None, r.t.p1 if r.t else None, r.t.p2 if r.t else None)
-           for r in df.select("i", triple.alias("t")).collect()}
+    df = (spark.createDataFrame(rows, "i int, rule_id int, body string")
+          .select("i", "rule_id", strip_tags(F.col("body")).alias("text"), F.col("body").alias("raw"),
+                  F.lit(None).cast("string").alias("asset")))
+    got = {r.i: (r.e, r.p1, r.p2) for r in with_rule_prices(df).collect()}
     for i, (rid, body, want) in enumerate(CASES):
         assert got[i] == tuple(_dec(v) for v in want), (rid, body, got[i])
 
@@ -79,15 +78,13 @@ def test_rule_golden_cases(spark):
 def test_rule_reading_linked_asset(spark):
     asset = '"Tarifa Plana.Lanzamiento",energyPrices:[.12],powerPrices:[.1,.02]'
     df = spark.createDataFrame([(15, "<script src=\"/assets/index-a1.js\">", asset)],
-                               "rule_id int, body string, asset string")
-    t = df.select(rule_price_columns(F.col("rule_id"), strip_tags(F.col("body")), F.col("body"),
-                                     F.col("asset")).alias("t")).first().t
+                               "rule_id int, raw string, asset string")
+    t = with_rule_prices(df.withColumn("text", strip_tags(F.col("raw")))).first()
     assert (t.e, t.p1, t.p2) == tuple(_dec(v) for v in STD)
 
 
 @pytest.mark.parametrize("rule_id", [1, 2, 4, 6, 8])
 def test_empty_page_gives_nulls(spark, rule_id):
-    df = spark.createDataFrame([(rule_id, "")], "rule_id int, body string")
-    t = df.select(rule_price_columns(F.col("rule_id"), F.col("body"), F.col("body"),
-                                     F.lit(None).cast("string")).alias("t")).first().t
-    assert t is None or (t.e, t.p1, t.p2) == NONE
+    df = spark.createDataFrame([(rule_id, "", "", None)], "rule_id int, text string, raw string, asset string")
+    t = with_rule_prices(df).first()
+    assert (t.e, t.p1, t.p2) == NONE

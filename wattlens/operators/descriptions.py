@@ -64,8 +64,12 @@ def section_zones(text: Column) -> tuple[Column, Column]:
     from suffix lengths rather than match offsets.
     """
     t = F.regexp_replace(text, "\u00a0", " ")
-    pot = _suffix_from(t, POWER_HEADER)
-    ene = _suffix_from(t, ENERGY_HEADER)
+    return zones_from_suffixes(text, _suffix_from(t, POWER_HEADER), _suffix_from(t, ENERGY_HEADER))
+
+
+def zones_from_suffixes(text: Column, pot: Column, ene: Column) -> tuple[Column, Column]:
+    """Zones from the two header suffixes (null when a header is absent)."""
+    t = F.regexp_replace(text, "\u00a0", " ")
     n_pot, n_ene = F.length(pot), F.length(ene)
     power = (F.when(pot.isNull(), t)
              .when(ene.isNull() | (n_pot <= n_ene), pot)
@@ -93,9 +97,17 @@ def price_triple(power_zone: Column, energy_zone: Column) -> tuple[Column, Colum
 
 
 def with_offer_prices(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add e, p1, p2 parsed from ``text_col`` (three nulls for empty or null text)."""
-    power, energy = section_zones(F.col(text_col))
-    staged = df.withColumn("_power", power).withColumn("_energy", energy)
+    """Add e, p1, p2 parsed from ``text_col`` (three nulls for empty or null text).
+
+    The header suffixes are materialised first so each header pattern runs once
+    per description.
+    """
+    t = F.regexp_replace(F.col(text_col), "\u00a0", " ")
+    suffixes = df.select("*", _suffix_from(t, POWER_HEADER).alias("_pot"),
+                         _suffix_from(t, ENERGY_HEADER).alias("_ene"))
+    power, energy = zones_from_suffixes(F.col(text_col), F.col("_pot"), F.col("_ene"))
+    staged = (suffixes.withColumn("_power", power).withColumn("_energy", energy)
+              .drop("_pot", "_ene"))
     e, p1, p2 = price_triple(F.col("_power"), F.col("_energy"))
     return (staged.withColumn("e", e).withColumn("p1", p1).withColumn("p2", p2)
             .drop("_power", "_energy"))

@@ -1,9 +1,9 @@
 """Site rule sets: how each supplier's captured page yields a web price triple.
 
 A rule set is data: ordered tiers of regex captures, the fields a tier needs, a
-range gate on the energy price and a power unit factor.  ``rule_price_columns``
-compiles every rule set into one ``CASE rule_id WHEN ...`` expression, so a page
-only evaluates its own rule's patterns, all inside the JVM.
+range gate on the energy price and a power unit factor.  ``with_rule_prices``
+compiles every rule set into staged projections guarded by ``rule_id``, so a page
+only evaluates its own rule's patterns, each once, all inside the JVM.
 
 Policies applied after capture, in order:
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.functions.numbers import PRICE, first_in_range, price_of, regex, round_power
@@ -221,59 +221,21 @@ RULES = [
 RULES_BY_ID = {r.rule_id: r for r in RULES}
 
 
-def _capture_texts(cap: Capture, sources: dict) -> dict:
-    """Captured text per field for one capture (null when it does not match)."""
-    src = sources[cap.source]
-    if cap.lo is not None:
-        value = first_in_range(src, [cap.pattern], cap.lo, cap.hi, cap.ignore_case)
-        return {cap.fields[0]: value.cast("string")}
-    rx = regex(cap.pattern, cap.ignore_case)
-    matched = src.rlike(rx)
-    fallback = _capture_texts(cap.otherwise, sources) if cap.otherwise else {}
-    out = {}
-    for group, name in enumerate(cap.fields, start=1):
-        if name is None:
-            continue
-        text = F.when(matched, F.regexp_extract(src, rx, group))
-        if name in fallback:
-            text = F.when(matched, text).otherwise(fallback[name])
-        out[name] = text
-    return out
-
-
-def _tolerance_powers(raw: Column, e: Column, tolerance: float) -> tuple[Column, Column]:
-    """p1, p2 of the first embedded power block with |energy - e| < tolerance."""
-    rx = regex(POWER_BLOCK, ignore_case=False)
-    blocks = F.arrays_zip(
-        F.regexp_extract_all(raw, F.lit(rx), 1).alias("p1"),
-        F.regexp_extract_all(raw, F.lit(rx), 2).alias("p2"),
-        F.regexp_extract_all(raw, F.lit(rx), 3).alias("u"))
-    tol = F.lit(tolerance).cast(PRICE)
-    near = F.filter(blocks, lambda b: F.abs(price_of(b.getField("u")) - e) < tol)
-    first = F.get(near, 0)
-    return price_of(first.getField("p1")), price_of(first.getField("p2"))
-
-
-def _tier_triple(tier: Tier, text: Column, raw: Column, asset: Column) -> Column:
-    """struct(e, p1, p2, ok) for one tier."""
-    sources = {"text": text, "raw": raw, "asset": asset}
-    if tier.block:
-        src_name, pattern, group, ci = tier.block
-        src = sources[src_name]
-        rx = regex(pattern, ci)
-        sources["block"] = F.when(src.rlike(rx), F.regexp_extract(src, rx, group))
-    texts: dict = {}
-    for cap in tier.captures:
-        texts.update(_capture_texts(cap, sources))
-    values = {name: price_of(texts[name]) if name in texts else F.lit(None).cast(PRICE)
-              for name in FIELDS}
+def _tier_outputs(rule: RuleSet, k: int, tier: Tier, cols: dict, raw: Column) -> dict:
+    """e, p1, p2, ok columns of one tier from the materialised capture columns."""
+    texts = {}
+    for j, cap in enumerate(tier.captures):
+        for name in cap.fields:
+            if name is not None:
+                texts[name] = F.col(cols[(rule.rule_id, k, j, name)])
+    values = {name: F.col(cols[(rule.rule_id, k, "v", name)]) if name in texts
+              else F.lit(None).cast(PRICE) for name in FIELDS}
     unreadable = F.lit(False)
     for name, txt in texts.items():
         unreadable = unreadable | (txt.isNotNull() & values[name].isNull())
     needs_met = F.lit(True)
     for name in tier.needs:
         needs_met = needs_met & texts[name].isNotNull()
-
     e = values["e"]
     p1 = round_power(values["p1"], tier.factor)
     p2 = round_power(values["p2"], tier.factor)
@@ -289,48 +251,124 @@ def _tier_triple(tier: Tier, text: Column, raw: Column, asset: Column) -> Column
         ok = ok & in_gate
     elif tier.gate == "field":
         e = F.when(in_gate, e)
-    return F.struct(e.cast(PRICE).alias("e"), p1.cast(PRICE).alias("p1"),
-                    p2.cast(PRICE).alias("p2"), F.coalesce(ok, F.lit(False)).alias("ok"))
+    return {"e": e.cast(PRICE), "p1": p1.cast(PRICE), "p2": p2.cast(PRICE),
+            "ok": F.coalesce(ok, F.lit(False))}
 
 
-def _rule_triple(rule: RuleSet, text: Column, raw: Column, asset: Column) -> Column:
-    """struct(e, p1, p2) of the first tier that succeeds, else three nulls."""
-    tiers = [_tier_triple(t, text, raw, asset) for t in rule.tiers]
-    chosen = None
-    for t in tiers:
-        chosen = F.when(t.getField("ok"), t) if chosen is None else chosen.when(t.getField("ok"), t)
-    return chosen
+def _tolerance_powers(raw: Column, e: Column, tolerance: float) -> tuple[Column, Column]:
+    """p1, p2 of the first embedded power block with |energy - e| < tolerance."""
+    rx = regex(POWER_BLOCK, ignore_case=False)
+    blocks = F.arrays_zip(
+        F.regexp_extract_all(raw, F.lit(rx), 1).alias("p1"),
+        F.regexp_extract_all(raw, F.lit(rx), 2).alias("p2"),
+        F.regexp_extract_all(raw, F.lit(rx), 3).alias("u"))
+    tol = F.lit(tolerance).cast(PRICE)
+    near = F.filter(blocks, lambda b: F.abs(price_of(b.getField("u")) - e) < tol)
+    first = F.get(near, 0)
+    return price_of(first.getField("p1")), price_of(first.getField("p2"))
 
 
-_BUILT: dict = {}
+_STAGES: dict = {}
 
 
-def rule_price_columns(rule_id: Column, text: Column, raw: Column, asset: Column,
-                       rules=RULES) -> Column:
-    """struct(e, p1, p2) from the page's rule set; null rule or body gives nulls.
+def with_rule_prices(df: DataFrame, rule_id: str = "rule_id", text: str = "text",
+                     raw: str = "raw", asset: str = "asset", rules=RULES) -> DataFrame:
+    """Add e, p1, p2 from each row's rule set (nulls without rule or body).
 
-    The expression has a few thousand nodes; when it is built over the plain
-    columns ``rule_id``, ``text``, ``raw`` and ``asset`` it is built once per
-    Spark context and reused.
+    Evaluated in stages so that every pattern runs once per row, and only for
+    rows of its own rule: (1) tier blocks, (2) the whole first match of each
+    capture, (3) its groups, read from the short match text, (4) parsed prices,
+    (5) per-tier gating and the first successful tier.  The stage expressions
+    (several thousand nodes) are built once per Spark context and reused.
     """
     from pyspark import SparkContext
-    plain = all(isinstance(c, str) for c in (rule_id, text, raw, asset))
-    if plain:
-        sc = SparkContext._active_spark_context
-        key = (id(sc), rule_id, text, raw, asset, tuple(r.rule_id for r in rules))
-        if key not in _BUILT:
-            _BUILT.clear()
-            _BUILT[key] = _build_rule_columns(F.col(rule_id), F.col(text), F.col(raw),
-                                              F.col(asset), rules)
-        return _BUILT[key]
-    return _build_rule_columns(rule_id, text, raw, asset, rules)
-
-
-def _build_rule_columns(rule_id: Column, text: Column, raw: Column, asset: Column,
-                        rules) -> Column:
-    out = None
+    key = (id(SparkContext._active_spark_context), rule_id, text, raw, asset,
+           tuple(r.rule_id for r in rules))
+    if key not in _STAGES:
+        _STAGES.clear()
+        _STAGES[key] = _rule_stages(rule_id, text, raw, asset, rules)
+    stages, chosen = _STAGES[key]
+    staged = df
+    for columns in stages:
+        if columns:
+            staged = staged.select("*", *columns)
+    final = staged.select(*df.columns, F.when(F.col(raw).isNotNull(), chosen).alias("_rule_t"))
+    return final.select(*df.columns, *[F.col("_rule_t").getField(f).alias(f) for f in FIELDS])
+
+
+def _rule_stages(rule_id: str, text: str, raw: str, asset: str, rules):
+    rid = F.col(rule_id)
+    sources = {"text": F.col(text), "raw": F.col(raw), "asset": F.col(asset)}
+    cols: dict = {}
+    # (1) blocks
+    block_cols = []
+    blocks = {}
+    for rule in rules:
+        for k, tier in enumerate(rule.tiers):
+            if tier.block:
+                src_name, pattern, group, ci = tier.block
+                rx = regex(pattern, ci)
+                name = f"_b{rule.rule_id}_{k}"
+                src = sources[src_name]
+                block_cols.append(F.when((rid == rule.rule_id) & src.rlike(rx),
+                                         F.regexp_extract(src, rx, group)).alias(name))
+                blocks[(rule.rule_id, k)] = F.col(name)
+    # (2) whole first match of each capture, or the in-range value
+    matches = []
+    for rule in rules:
+        for k, tier in enumerate(rule.tiers):
+            tier_sources = dict(sources, block=blocks.get((rule.rule_id, k)))
+            for j, cap in enumerate(tier.captures):
+                for alt, c in enumerate([cap] + ([cap.otherwise] if cap.otherwise else [])):
+                    name = f"_m{rule.rule_id}_{k}_{j}_{alt}"
+                    src = tier_sources[c.source]
+                    if c.lo is not None:
+                        expr = first_in_range(src, [c.pattern], c.lo, c.hi, c.ignore_case).cast("string")
+                    else:
+                        expr = F.regexp_extract(src, regex(c.pattern, c.ignore_case), 0)
+                    matches.append(F.when(rid == rule.rule_id, expr).alias(name))
+    # (3) captured group texts
+    groups = []
+    for rule in rules:
+        for k, tier in enumerate(rule.tiers):
+            for j, cap in enumerate(tier.captures):
+                alts = [cap] + ([cap.otherwise] if cap.otherwise else [])
+                for name in cap.fields:
+                    if name is None:
+                        continue
+                    out = None
+                    for alt, c in reversed(list(enumerate(alts))):
+                        m = F.col(f"_m{rule.rule_id}_{k}_{j}_{alt}")
+                        if c.lo is not None:
+                            val = m
+                        else:
+                            g = c.fields.index(name) + 1
+                            val = F.when(m != "", F.regexp_extract(m, regex(c.pattern, c.ignore_case), g))
+                        out = val if out is None else F.when(m.isNotNull() & (m != ""), val).otherwise(out)
+                    cname = f"_g{rule.rule_id}_{k}_{j}_{name}"
+                    cols[(rule.rule_id, k, j, name)] = cname
+                    groups.append(out.alias(cname))
+    # (4) parsed prices
+    parsed = []
+    for rule in rules:
+        for k, tier in enumerate(rule.tiers):
+            for j, cap in enumerate(tier.captures):
+                for name in cap.fields:
+                    if name is not None:
+                        cname = f"_v{rule.rule_id}_{k}_{name}"
+                        cols[(rule.rule_id, k, "v", name)] = cname
+                        parsed.append(price_of(F.col(cols[(rule.rule_id, k, j, name)])).alias(cname))
+    # (5) tiers and the final choice
+    tier_cols = []
+    for rule in rules:
+        for k, tier in enumerate(rule.tiers):
+            outs = _tier_outputs(rule, k, tier, cols, F.col(raw))
+            tier_cols.append(F.when(rid == rule.rule_id, F.struct(
+                *[outs[f].alias(f) for f in (*FIELDS, "ok")])).alias(f"_t{rule.rule_id}_{k}"))
+    chosen = None
     for rule in rules:
-        triple = _rule_triple(rule, text, raw, asset)
-        branch = (rule_id == F.lit(rule.rule_id))
-        out = F.when(branch, triple) if out is None else out.when(branch, triple)
-    return F.when(raw.isNotNull(), out)
+        for k, _ in enumerate(rule.tiers):
+            t = F.col(f"_t{rule.rule_id}_{k}")
+            cond = t.getField("ok")
+            chosen = F.when(cond, t) if chosen is None else chosen.when(cond, t)
+    return [block_cols, matches, groups, parsed, tier_cols], chosen

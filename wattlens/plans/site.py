@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.text import decode_entities, strip_tags
 from wattlens.operators.dimensions import expand_by
-from wattlens.operators.site_rules import rule_price_columns
+from wattlens.operators.site_rules import with_rule_prices
 from wattlens.sources.captures import follow_asset_links, latest_pages
 
 ASSET_RULE = 15
@@ -29,10 +29,8 @@ def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame) ->
               .withColumn("raw", decode_entities(F.col("body")))
               .withColumn("asset", decode_entities(F.col("asset_body")))
               .withColumn("text", strip_tags(F.col("raw"))))
-    triple = rule_price_columns("rule_id", "text", "raw", "asset")
-    return (staged.withColumn("_t", triple)
-            .select(*[c for c in pages.columns if c != "body"], "rule_id",
-                    F.col("_t.e").alias("e"), F.col("_t.p1").alias("p1"), F.col("_t.p2").alias("p2")))
+    priced = with_rule_prices(staged)
+    return priced.select(*[c for c in pages.columns if c != "body"], "rule_id", "e", "p1", "p2")
 
 
 def extract_page_prices(site_pages: DataFrame, catalog: DataFrame) -> DataFrame:

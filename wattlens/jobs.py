@@ -232,6 +232,25 @@ def extract_page_prices(spark, root):
     return st.extract_page_prices(t.site_pages, t.supplier_catalog)
 
 
+def validate_prices(spark, root):
+    """Per page: captured prices, the validated triple and what validation did."""
+    t = _t(spark, root)
+    return st.validate_prices(t.site_pages, t.supplier_catalog)
+
+
+def annualize_power(spark, root):
+    """Per page: captured power rates, the rule's unit factor and EUR/kW/year prices."""
+    t = _t(spark, root)
+    return st.annualize_power(t.site_pages, t.supplier_catalog)
+
+
+def default_offpeak(spark, root):
+    """Where P2 was copied from P1: regulator descriptions always, web pages by rule."""
+    t = _t(spark, root)
+    reg = desc.offpeak_defaults(scan_offer_details(spark, root))
+    return reg.unionByName(st.web_offpeak_defaults(t.site_pages, t.supplier_catalog))
+
+
 def site_prices(spark, root):
     """Web triple and status per run and catalog supplier."""
     t = _t(spark, root)

@@ -141,3 +141,17 @@ def apply_discount_overrides(priced: DataFrame) -> DataFrame:
     return (priced.withColumn("override", override)
             .withColumn("e_parsed", F.col("e"))
             .withColumn("e", F.coalesce(F.col("override"), F.col("e")).cast(PRICE)))
+
+
+def offpeak_defaults(details: DataFrame) -> DataFrame:
+    """Per description with a P1 price: the P2 found, the P2 used and whether it was copied."""
+    power, _ = section_zones(F.col("text"))
+    staged = details.withColumn("_power", power)
+    p1 = first_in_range(F.col("_power"), P1_PATTERNS, *POWER_RANGE)
+    p2 = first_in_range(F.col("_power"), P2_PATTERNS, *POWER_RANGE)
+    rows = staged.select("run_id", "profile_id", "offer_id", p1.alias("p1"), p2.alias("p2_found"))
+    return (rows.where(F.col("p1").isNotNull())
+            .select(F.lit("reg").alias("source"), "run_id", "profile_id", "offer_id",
+                    F.lit(None).cast("long").alias("supplier_id"), F.lit(None).cast("string").alias("url"),
+                    "p1", "p2_found", F.coalesce("p2_found", "p1").alias("p2"),
+                    F.col("p2_found").isNull().alias("defaulted")))

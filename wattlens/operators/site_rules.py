@@ -56,7 +56,7 @@ class Tier:
     captures: tuple
     needs: tuple = FIELDS
     gate: str = "row"
-    factor: int = 365
+    factor: int | None = 365
     p2_from_p1: bool = False
     # (source, pattern, group, ignore_case): the region later captures read.
     block: tuple | None = None
@@ -221,6 +221,22 @@ RULES = [
 RULES_BY_ID = {r.rule_id: r for r in RULES}
 
 
+def captured_only(rules=RULES) -> list:
+    """The rule sets with needs, gate, unit factor and p2 default switched off.
+
+    Their output is what each page's patterns captured, before validation.
+    """
+    from dataclasses import replace
+    return [RuleSet(r.rule_id, tuple(replace(t, needs=(), gate="none", factor=None,
+                                             p2_from_p1=False) for t in r.tiers))
+            for r in rules]
+
+
+def rule_table(rules=RULES):
+    """(rule_id, gate, factor, p2_from_p1) of each rule set's first tier, as rows."""
+    return [(r.rule_id, r.tiers[0].gate, r.tiers[0].factor, r.tiers[0].p2_from_p1) for r in rules]
+
+
 def _tier_outputs(rule: RuleSet, k: int, tier: Tier, cols: dict, raw: Column) -> dict:
     """e, p1, p2, ok columns of one tier from the materialised capture columns."""
     texts = {}
@@ -236,12 +252,18 @@ def _tier_outputs(rule: RuleSet, k: int, tier: Tier, cols: dict, raw: Column) ->
     needs_met = F.lit(True)
     for name in tier.needs:
         needs_met = needs_met & texts[name].isNotNull()
+    if not tier.needs:
+        # A tier that needs nothing still has to find something to stand.
+        needs_met = F.lit(False)
+        for txt in texts.values():
+            needs_met = needs_met | txt.isNotNull()
+    scale = (lambda v: v) if tier.factor is None else (lambda v: round_power(v, tier.factor))
     e = values["e"]
-    p1 = round_power(values["p1"], tier.factor)
-    p2 = round_power(values["p2"], tier.factor)
+    p1 = scale(values["p1"])
+    p2 = scale(values["p2"])
     if tier.tolerance is not None:
         tp1, tp2 = _tolerance_powers(raw, e, tier.tolerance)
-        p1, p2 = round_power(tp1, tier.factor), round_power(tp2, tier.factor)
+        p1, p2 = scale(tp1), scale(tp2)
     if tier.p2_from_p1:
         p2 = F.coalesce(p2, p1)
     in_gate = F.coalesce(e.between(F.lit(ENERGY_GATE[0]).cast(PRICE),
@@ -282,10 +304,10 @@ def with_rule_prices(df: DataFrame, rule_id: str = "rule_id", text: str = "text"
     (several thousand nodes) are built once per Spark context and reused.
     """
     from pyspark import SparkContext
-    key = (id(SparkContext._active_spark_context), rule_id, text, raw, asset,
-           tuple(r.rule_id for r in rules))
+    key = (id(SparkContext._active_spark_context), rule_id, text, raw, asset, tuple(rules))
     if key not in _STAGES:
-        _STAGES.clear()
+        if len(_STAGES) > 8:
+            _STAGES.clear()
         _STAGES[key] = _rule_stages(rule_id, text, raw, asset, rules)
     stages, chosen = _STAGES[key]
     staged = df

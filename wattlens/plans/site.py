@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.text import decode_entities, strip_tags
 from wattlens.operators.dimensions import expand_by
-from wattlens.operators.site_rules import with_rule_prices
+from wattlens.operators.site_rules import RULES, captured_only, rule_table, with_rule_prices
 from wattlens.sources.captures import follow_asset_links, latest_pages
 
 ASSET_RULE = 15
 
 
-def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame) -> DataFrame:
+def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame,
+                 rule_sets=RULES) -> DataFrame:
     """Add rule_id, e, p1, p2 to page captures (run_id, supplier_id, url, body).
 
     Only pages whose rule reads a linked script asset are joined to the assets of
@@ -29,7 +30,7 @@ def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame) ->
               .withColumn("raw", decode_entities(F.col("body")))
               .withColumn("asset", decode_entities(F.col("asset_body")))
               .withColumn("text", strip_tags(F.col("raw"))))
-    priced = with_rule_prices(staged)
+    priced = with_rule_prices(staged, rules=rule_sets)
     return priced.select(*[c for c in pages.columns if c != "body"], "rule_id", "e", "p1", "p2")
 
 
@@ -60,3 +61,58 @@ def site_prices(collection_runs: DataFrame, site_pages: DataFrame, catalog: Data
               .otherwise(F.lit("not_extracted")))
     return rows.select("run_id", "supplier_id", status.alias("status"),
                        *[F.when(has_rule, F.col(c)).alias(c) for c in ("e", "p1", "p2")])
+
+
+def _page_rows(site_pages: DataFrame) -> DataFrame:
+    return (site_pages.where(F.col("kind") == "page").distinct()
+            .select("run_id", "supplier_id", "url", "fetched_ts", "body"))
+
+
+def captured_and_final(site_pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per page: the prices its rule captured (unvalidated, unscaled) and the final ones."""
+    pages = _page_rows(site_pages)
+    key = ["run_id", "supplier_id", "url", "fetched_ts"]
+    captured = priced_pages(pages, site_pages, catalog, rule_sets=captured_only()).select(
+        *key, "rule_id", *[F.col(c).alias(f"{c}_captured") for c in ("e", "p1", "p2")])
+    final = priced_pages(pages, site_pages, catalog).select(*key, "e", "p1", "p2")
+    spark = site_pages.sparkSession
+    rules = spark.createDataFrame(rule_table(), "rule_id int, gate string, factor int, p2_from_p1 boolean")
+    return (captured.join(final, key, "inner")
+            .join(F.broadcast(rules), "rule_id", "left"))
+
+
+def validate_prices(site_pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per page: captured energy and power, validated triple, the gate and the outcome.
+
+    Outcome: ``no_rule``, ``nothing_captured``, ``rejected`` (a needed field
+    missing, an unreadable number or energy outside 0.05-0.30 under a row gate),
+    ``energy_dropped`` (field gate) or ``kept``.
+    """
+    rows = captured_and_final(site_pages, catalog)
+    got = [F.col(f"{c}_captured").isNotNull() for c in ("e", "p1", "p2")]
+    final_any = F.col("e").isNotNull() | F.col("p1").isNotNull() | F.col("p2").isNotNull()
+    outcome = (F.when(F.col("rule_id").isNull(), F.lit("no_rule"))
+               .when(~(got[0] | got[1] | got[2]), F.lit("nothing_captured"))
+               .when(~final_any, F.lit("rejected"))
+               .when(got[0] & F.col("e").isNull(), F.lit("energy_dropped"))
+               .otherwise(F.lit("kept")))
+    return rows.select("run_id", "supplier_id", "url", "fetched_ts", "rule_id", "gate",
+                       "e_captured", "e", "p1", "p2", outcome.alias("outcome"))
+
+
+def annualize_power(site_pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per page with a power capture: the captured rate, the rule's factor and EUR/kW/year."""
+    rows = captured_and_final(site_pages, catalog)
+    return (rows.where(F.col("p1_captured").isNotNull() | F.col("p2_captured").isNotNull())
+            .select("run_id", "supplier_id", "url", "fetched_ts", "rule_id", "factor",
+                    "p1_captured", "p2_captured", "p1", "p2"))
+
+
+def web_offpeak_defaults(site_pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per page with a final p1: whether its p2 was copied from p1 by the rule."""
+    rows = captured_and_final(site_pages, catalog).where(F.col("p1").isNotNull())
+    return rows.select(
+        F.lit("web").alias("source"), "run_id", F.lit(None).cast("long").alias("profile_id"),
+        F.lit(None).cast("string").alias("offer_id"), "supplier_id", "url", "p1",
+        F.col("p2_captured").alias("p2_found"), "p2",
+        (F.col("p2_captured").isNull() & F.col("p2").isNotNull()).alias("defaulted"))

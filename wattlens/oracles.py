@@ -1,7 +1,112 @@
 """SQL statements of what some jobs return, for DuckDB over the input tables.
 
-Each is a plain SQL query over views named like the input tables; the test suite
-runs them in DuckDB and compares with the Spark job.
+Each is a plain SQL query over views named like the input tables.  The test suite
+runs them in DuckDB and compares the rows with the Spark job's.  Jobs whose
+definition needs regex dialect details, HTML decoding or accent folding have no
+statement here; they are checked against brute-force versions instead.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# The run standing for each Monday-to-Sunday week (UTC), with the week's run count.
+LATEST_RUN_PER_WEEK = """
+WITH r AS (SELECT DISTINCT run_id, run_ts FROM collection_runs WHERE finished_ts IS NOT NULL),
+w AS (SELECT run_id, run_ts,
+             CAST(date_trunc('week', run_ts AT TIME ZONE 'UTC') AS DATE) AS week FROM r),
+k AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY run_ts DESC, run_id DESC) AS rn,
+             count(*) OVER (PARTITION BY week) AS runs FROM w)
+SELECT week, run_id, run_ts, runs FROM k WHERE rn = 1
+"""
+
+# Failed captures per fetch week, source and HTTP status.
+FETCH_FAILURE_SUMMARY = """
+WITH c AS (
+  SELECT 'list' AS source, fetched_ts, http_status, body FROM offer_lists
+  UNION ALL SELECT 'detail', fetched_ts, http_status, body FROM offer_details
+  UNION ALL SELECT kind, fetched_ts, http_status, body FROM site_pages)
+SELECT CAST(date_trunc('week', fetched_ts AT TIME ZONE 'UTC') AS DATE) AS week, source, http_status,
+       count(*) AS captures,
+       count(*) FILTER (WHERE body IS NULL OR http_status NOT BETWEEN 200 AND 299) AS failed,
+       count(*) FILTER (WHERE body IS NULL) AS null_body
+FROM c GROUP BY ALL
+"""
+
+# Legacy sheet headers mapped to snapshot price fields by keyword.
+LEGACY_HEADER_MAP = """
+SELECT DISTINCT workbook_id, sheet, col_no, header,
+  CASE WHEN col_no = 0 THEN 'supplier'
+       WHEN contains(lower(header), 'fuente')
+            OR NOT (contains(lower(header), 'energ') OR contains(lower(header), 'p1')
+                    OR contains(lower(header), 'p2') OR contains(lower(header), 'precio')) THEN NULL
+       ELSE (CASE WHEN contains(lower(header), 'p1') THEN 'p1'
+                  WHEN contains(lower(header), 'p2') THEN 'p2' ELSE 'e' END)
+            || '_' || (CASE WHEN contains(lower(header), 'web') THEN 'web' ELSE 'reg' END)
+  END AS field
+FROM legacy_history
+"""
+
+# Requests captured more than once in a run.
+DUPLICATE_CAPTURE_REPORT = """
+WITH l AS (SELECT CAST(run_id AS VARCHAR) || '|' || CAST(profile_id AS VARCHAR) AS request, *
+           FROM offer_lists),
+d AS (SELECT CAST(run_id AS VARCHAR) || '|' || CAST(profile_id AS VARCHAR) || '|' || offer_id AS request, *
+      FROM offer_details),
+p AS (SELECT CAST(run_id AS VARCHAR) || '|' || CAST(supplier_id AS VARCHAR) || '|' || url AS request, *
+      FROM site_pages),
+lr AS (SELECT request, count(*) AS n FROM (SELECT DISTINCT * FROM l) GROUP BY request),
+dr AS (SELECT request, count(*) AS n FROM (SELECT DISTINCT * FROM d) GROUP BY request),
+pr AS (SELECT request, count(*) AS n FROM (SELECT DISTINCT * FROM p) GROUP BY request)
+SELECT 'list' AS source, request, count(*) AS copies, count(DISTINCT body) AS distinct_bodies,
+       count(*) - any_value(lr.n) AS exact_repeats
+FROM l JOIN lr USING (request) GROUP BY request HAVING count(*) > 1
+UNION ALL
+SELECT 'detail', request, count(*), count(DISTINCT body), count(*) - any_value(dr.n)
+FROM d JOIN dr USING (request) GROUP BY request HAVING count(*) > 1
+UNION ALL
+SELECT 'page', request, count(*), count(DISTINCT body), count(*) - any_value(pr.n)
+FROM p JOIN pr USING (request) GROUP BY request HAVING count(*) > 1
+"""
+
+# Directory brands (trimmed) against catalog brands.
+SITE_DIRECTORY_AUDIT = """
+WITH d AS (SELECT trim(brand) AS brand, count(DISTINCT url) AS urls FROM site_directory GROUP BY 1)
+SELECT c.brand, c.supplier_id, coalesce(d.urls, 0) AS urls,
+       CASE WHEN coalesce(d.urls, 0) = 0 THEN 'missing' WHEN d.urls > 1 THEN 'conflict' ELSE 'ok' END AS issue
+FROM supplier_catalog c LEFT JOIN d USING (brand)
+UNION ALL
+SELECT d.brand, NULL, d.urls, 'unknown_brand' FROM d
+WHERE d.brand NOT IN (SELECT brand FROM supplier_catalog)
+"""
+
+# Per listing request: all offers, fixed ones and single-rate fixed ones of the
+# effective listing (latest fetch whose offer list is an array).
+OFFER_FUNNEL = """
+WITH usable AS (
+  SELECT run_id, profile_id, fetched_ts, body FROM offer_lists
+  WHERE json_valid(body) AND json_type(body, '$.resultadoComparador') = 'ARRAY'),
+eff AS (
+  SELECT run_id, profile_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, profile_id ORDER BY fetched_ts DESC, body DESC) AS rn
+    FROM usable) WHERE rn = 1),
+counts AS (
+  SELECT run_id, profile_id,
+         json_array_length(body, '$.resultadoComparador') AS offers,
+         len(list_filter(CAST(json_extract(body, '$.resultadoComparador[*]') AS JSON[]),
+                         lambda x: (x ->> 'tipoElectricidad') = 'TE')) AS fixed,
+         len(list_filter(CAST(json_extract(body, '$.resultadoComparador[*]') AS JSON[]),
+                         lambda x: (x ->> 'tipoElectricidad') = 'TE' AND (x ->> 'tienePrecioUnico') = 'S'))
+           AS single_rate_fixed
+  FROM eff)
+SELECT r.run_id, r.profile_id, c.run_id IS NOT NULL AS parsed,
+       coalesce(c.offers, 0) AS offers, coalesce(c.fixed, 0) AS fixed,
+       coalesce(c.single_rate_fixed, 0) AS single_rate_fixed
+FROM (SELECT DISTINCT run_id, profile_id FROM offer_lists) r
+LEFT JOIN counts c USING (run_id, profile_id)
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "latest_run_per_week": LATEST_RUN_PER_WEEK,
+    "fetch_failure_summary": FETCH_FAILURE_SUMMARY,
+    "legacy_header_map": LEGACY_HEADER_MAP,
+    "duplicate_capture_report": DUPLICATE_CAPTURE_REPORT,
+    "site_directory_audit": SITE_DIRECTORY_AUDIT,
+    "offer_funnel": OFFER_FUNNEL,
+}

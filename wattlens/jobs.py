@@ -26,7 +26,7 @@ from wattlens.plans import regulator as rg
 from wattlens.plans import reports as rp
 from wattlens.plans import site as st
 from wattlens.plans import snapshot as sn
-from wattlens.session import scratch_dir
+from wattlens.session import checkpoint_root, scratch_dir
 from wattlens.sources import captures as cap
 from wattlens.sources import catalog as cat
 from wattlens.sources import legacy as lg
@@ -276,6 +276,18 @@ def weekly_snapshot(spark, root):
                               t.offer_details, t.site_pages, t.consumption_profiles)
 
 
+def _snapshot(spark, root):
+    """The weekly snapshot, materialised once in the checkpoint folder.
+
+    Jobs that read the snapshot several times (self-joins on the previous week,
+    products with profiles) would otherwise rerun the whole capture pipeline per
+    read.  The snapshot holds one row per week and supplier, so writing it is
+    cheap, and the reliable checkpoint also survives the loss of an executor.
+    """
+    checkpoint_root(spark)
+    return weekly_snapshot(spark, root).checkpoint(eager=True)
+
+
 def merge_sources(spark, root):
     """Regulator and web triples side by side per counted run and supplier."""
     t = _t(spark, root)
@@ -285,23 +297,23 @@ def merge_sources(spark, root):
 
 def resolve_sources(spark, root):
     """One price per field and week: the regulator's if present, else the web's."""
-    return _resolve(weekly_snapshot(spark, root)).select(
+    return _resolve(_snapshot(spark, root)).select(
         "week", "supplier_id", "e", "p1", "p2", "e_source", "p1_source", "p2_source")
 
 
 def estimate_bills(spark, root):
     """Monthly bill before taxes for the default profile."""
-    return weekly_snapshot(spark, root).select("week", "supplier_id", "bill_month", "power_missing")
+    return _snapshot(spark, root).select("week", "supplier_id", "bill_month", "power_missing")
 
 
 def apply_taxes(spark, root):
     """Monthly bill with excise and VAT, compounded and unrounded."""
-    return weekly_snapshot(spark, root).select("week", "supplier_id", "bill_month_taxed")
+    return _snapshot(spark, root).select("week", "supplier_id", "bill_month_taxed")
 
 
 def flag_discrepancies(spark, root):
     """Fields where regulator and web prices disagree beyond thresholds."""
-    snap = weekly_snapshot(spark, root)
+    snap = _snapshot(spark, root)
     return snap.select("week", "supplier_id", "e_differs", "p1_differs", "p2_differs",
                        (F.col("e_differs") | F.col("p1_differs") | F.col("p2_differs")).alias("any_differs"))
 
@@ -309,7 +321,7 @@ def flag_discrepancies(spark, root):
 def extraction_status(spark, root):
     """Per week and supplier, a status explaining each source's prices."""
     t = _t(spark, root)
-    snap = weekly_snapshot(spark, root)
+    snap = _snapshot(spark, root)
     week_runs = _latest_run_per_week(t.collection_runs)
     runs = week_runs.select("run_id")
     lists = sn.only_runs(t.offer_lists.where(F.col("profile_id") == sn.DEFAULT_PROFILE), runs)
@@ -321,18 +333,18 @@ def extraction_status(spark, root):
 
 def coverage_summary(spark, root):
     """Per week, suppliers with an energy price from each source."""
-    return an.coverage_summary(weekly_snapshot(spark, root))
+    return an.coverage_summary(_snapshot(spark, root))
 
 
 def previous_snapshot(spark, root):
     """Each stored week paired with the latest stored week before it."""
-    return previous_weeks(weekly_snapshot(spark, root).select("week"))
+    return previous_weeks(_snapshot(spark, root).select("week"))
 
 
 def join_previous(spark, root):
     """Each snapshot row with the same supplier's row of the previous stored week."""
     from wattlens.operators.history import join_previous as jp
-    snap = weekly_snapshot(spark, root)
+    snap = _snapshot(spark, root)
     out = jp(snap, previous_weeks(snap.select("week")))
     return out.select("week", "supplier_id", "prev_week", "had_prev", "e_reg", "prev_e_reg",
                       "e_web", "prev_e_web")
@@ -340,7 +352,7 @@ def join_previous(spark, root):
 
 def weekly_comparison(spark, root):
     """Energy changes per supplier and source against the previous stored week."""
-    return sn.weekly_comparison(weekly_snapshot(spark, root))
+    return sn.weekly_comparison(_snapshot(spark, root))
 
 
 def price_changes(spark, root):
@@ -356,37 +368,37 @@ def classify_moves(spark, root):
 
 def report_table(spark, root):
     """The snapshot and comparison text reports per week."""
-    snap = weekly_snapshot(spark, root)
+    snap = _snapshot(spark, root)
     return rp.report_table(snap, sn.weekly_comparison(snap))
 
 
 def bill_estimates(spark, root):
     """Monthly bills for every profile, supplier and stored week."""
     t = _t(spark, root)
-    return an.bill_estimates(weekly_snapshot(spark, root), t.consumption_profiles).drop("power_missing")
+    return an.bill_estimates(_snapshot(spark, root), t.consumption_profiles).drop("power_missing")
 
 
 def cheapest_suppliers(spark, root):
     """The three cheapest suppliers per week and profile."""
     t = _t(spark, root)
-    return an.cheapest_suppliers(an.bill_estimates(weekly_snapshot(spark, root), t.consumption_profiles))
+    return an.cheapest_suppliers(an.bill_estimates(_snapshot(spark, root), t.consumption_profiles))
 
 
 def profile_bill_quantiles(spark, root):
     """Approximate quartiles and 90th percentile of taxed bills per week."""
     t = _t(spark, root)
-    return an.profile_bill_quantiles(an.bill_estimates(weekly_snapshot(spark, root),
+    return an.profile_bill_quantiles(an.bill_estimates(_snapshot(spark, root),
                                                        t.consumption_profiles))
 
 
 def supplier_price_history(spark, root):
     """Span and extremes of each supplier's resolved energy price."""
-    return an.supplier_price_history(weekly_snapshot(spark, root))
+    return an.supplier_price_history(_snapshot(spark, root))
 
 
 def price_volatility(spark, root):
     """Spread of each supplier's regulator energy price per quarter."""
-    return an.price_volatility(weekly_snapshot(spark, root))
+    return an.price_volatility(_snapshot(spark, root))
 
 
 def move_streaks(spark, root):
@@ -396,17 +408,17 @@ def move_streaks(spark, root):
 
 def stale_supplier_alerts(spark, root):
     """Suppliers whose web price has been missing for the latest weeks."""
-    return an.stale_supplier_alerts(weekly_snapshot(spark, root), _t(spark, root).supplier_catalog)
+    return an.stale_supplier_alerts(_snapshot(spark, root), _t(spark, root).supplier_catalog)
 
 
 def market_price_index(spark, root):
     """Weekly mean resolved energy price and its change."""
-    return an.market_price_index(weekly_snapshot(spark, root))
+    return an.market_price_index(_snapshot(spark, root))
 
 
 def source_agreement_by_supplier(spark, root):
     """How often each supplier's two sources exist and disagree."""
-    return an.source_agreement_by_supplier(weekly_snapshot(spark, root))
+    return an.source_agreement_by_supplier(_snapshot(spark, root))
 
 
 def profile_price_snapshot(spark, root):
@@ -503,7 +515,7 @@ def legacy_comparison(spark, root):
 def merge_legacy_into_history(spark, root):
     """Legacy rows upserted into the snapshot history; computed rows win."""
     t = _t(spark, root)
-    return lh.merge_legacy_into_history(weekly_snapshot(spark, root), import_legacy_history(spark, root),
+    return lh.merge_legacy_into_history(_snapshot(spark, root), import_legacy_history(spark, root),
                                         t.supplier_catalog)
 
 

@@ -259,11 +259,18 @@ def _tier_outputs(rule: RuleSet, k: int, tier: Tier, cols: dict, raw: Column) ->
             needs_met = needs_met | txt.isNotNull()
     scale = (lambda v: v) if tier.factor is None else (lambda v: round_power(v, tier.factor))
     e = values["e"]
-    p1 = scale(values["p1"])
-    p2 = scale(values["p2"])
+    cp1, cp2 = values["p1"], values["p2"]
     if tier.tolerance is not None:
-        tp1, tp2 = _tolerance_powers(raw, e, tier.tolerance)
-        p1, p2 = scale(tp1), scale(tp2)
+        cp1, cp2 = _tolerance_powers(raw, e, tier.tolerance)
+    p1, p2 = scale(cp1), scale(cp2)
+    # What the patterns captured, before needs, gate, unit factor and p2 default:
+    # the tier stands for this view as soon as it captured any readable text.
+    anything = F.lit(False)
+    for txt in texts.values():
+        anything = anything | txt.isNotNull()
+    captured = {"e_captured": e.cast(PRICE), "p1_captured": cp1.cast(PRICE),
+                "p2_captured": cp2.cast(PRICE),
+                "captured_ok": F.coalesce(anything & ~unreadable, F.lit(False))}
     if tier.p2_from_p1:
         p2 = F.coalesce(p2, p1)
     in_gate = F.coalesce(e.between(F.lit(ENERGY_GATE[0]).cast(PRICE),
@@ -274,7 +281,7 @@ def _tier_outputs(rule: RuleSet, k: int, tier: Tier, cols: dict, raw: Column) ->
     elif tier.gate == "field":
         e = F.when(in_gate, e)
     return {"e": e.cast(PRICE), "p1": p1.cast(PRICE), "p2": p2.cast(PRICE),
-            "ok": F.coalesce(ok, F.lit(False))}
+            "ok": F.coalesce(ok, F.lit(False)), **captured}
 
 
 def _tolerance_powers(raw: Column, e: Column, tolerance: float) -> tuple[Column, Column]:
@@ -294,9 +301,14 @@ _STAGES: dict = {}
 
 
 def with_rule_prices(df: DataFrame, rule_id: str = "rule_id", text: str = "text",
-                     raw: str = "raw", asset: str = "asset", rules=RULES) -> DataFrame:
+                     raw: str = "raw", asset: str = "asset", rules=RULES,
+                     captured: bool = False) -> DataFrame:
     """Add e, p1, p2 from each row's rule set (nulls without rule or body).
 
+    With ``captured`` also add e_captured, p1_captured, p2_captured: what the
+    first tier that captured readable text found, before needs, gate, unit factor
+    and p2 default.  Both views come from one evaluation of the patterns.
+
     Evaluated in stages so that every pattern runs once per row, and only for
     rows of its own rule: (1) tier blocks, (2) the whole first match of each
     capture, (3) its groups, read from the short match text, (4) parsed prices,
@@ -309,13 +321,23 @@ def with_rule_prices(df: DataFrame, rule_id: str = "rule_id", text: str = "text"
         if len(_STAGES) > 8:
             _STAGES.clear()
         _STAGES[key] = _rule_stages(rule_id, text, raw, asset, rules)
-    stages, chosen = _STAGES[key]
+    stages, (chosen, first_capture) = _STAGES[key]
     staged = df
     for columns in stages:
         if columns:
             staged = staged.select("*", *columns)
-    final = staged.select(*df.columns, F.when(F.col(raw).isNotNull(), chosen).alias("_rule_t"))
-    return final.select(*df.columns, *[F.col("_rule_t").getField(f).alias(f) for f in FIELDS])
+    has_body = F.col(raw).isNotNull()
+    picks = [F.when(has_body, chosen).alias("_rule_t")]
+    out = [F.col("_rule_t").getField(f).alias(f) for f in FIELDS]
+    if captured:
+        picks.append(F.when(has_body, first_capture).alias("_rule_c"))
+        out += [F.col("_rule_c").getField(f"{f}_captured").alias(f"{f}_captured") for f in FIELDS]
+    # The prices leave through a one-row generator.  A later filter on them then
+    # stays above it instead of being pushed down with every staged column
+    # substituted into one expression tree, which would run each pattern many
+    # times per row.
+    return (staged.select(*df.columns, *picks)
+            .select(*df.columns, F.inline(F.array(F.struct(*out)))))
 
 
 def _rule_stages(rule_id: str, text: str, raw: str, asset: str, rules):
@@ -386,11 +408,12 @@ def _rule_stages(rule_id: str, text: str, raw: str, asset: str, rules):
         for k, tier in enumerate(rule.tiers):
             outs = _tier_outputs(rule, k, tier, cols, F.col(raw))
             tier_cols.append(F.when(rid == rule.rule_id, F.struct(
-                *[outs[f].alias(f) for f in (*FIELDS, "ok")])).alias(f"_t{rule.rule_id}_{k}"))
-    chosen = None
+                *[v.alias(f) for f, v in outs.items()])).alias(f"_t{rule.rule_id}_{k}"))
+    chosen = captured = None
     for rule in rules:
         for k, _ in enumerate(rule.tiers):
             t = F.col(f"_t{rule.rule_id}_{k}")
-            cond = t.getField("ok")
+            cond, got = t.getField("ok"), t.getField("captured_ok")
             chosen = F.when(cond, t) if chosen is None else chosen.when(cond, t)
-    return [block_cols, matches, groups, parsed, tier_cols], chosen
+            captured = F.when(got, t) if captured is None else captured.when(got, t)
+    return [block_cols, matches, groups, parsed, tier_cols], (chosen, captured)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.text import decode_entities, strip_tags
 from wattlens.operators.dimensions import expand_by
-from wattlens.operators.site_rules import RULES, captured_only, rule_table, with_rule_prices
+from wattlens.operators.site_rules import RULES, rule_table, with_rule_prices
 from wattlens.sources.captures import follow_asset_links, latest_pages
 
 ASSET_RULE = 15
 
 
 def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame,
-                 rule_sets=RULES) -> DataFrame:
+                 rule_sets=RULES, captured: bool = False) -> DataFrame:
     """Add rule_id, e, p1, p2 to page captures (run_id, supplier_id, url, body).
 
     Only pages whose rule reads a linked script asset are joined to the assets of
@@ -30,8 +30,10 @@ def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame,
               .withColumn("raw", decode_entities(F.col("body")))
               .withColumn("asset", decode_entities(F.col("asset_body")))
               .withColumn("text", strip_tags(F.col("raw"))))
-    priced = with_rule_prices(staged, rules=rule_sets)
-    return priced.select(*[c for c in pages.columns if c != "body"], "rule_id", "e", "p1", "p2")
+    priced = with_rule_prices(staged, rules=rule_sets, captured=captured)
+    extra = [f"{c}_captured" for c in ("e", "p1", "p2")] if captured else []
+    return priced.select(*[c for c in pages.columns if c != "body"], "rule_id", "e", "p1", "p2",
+                         *extra)
 
 
 def extract_page_prices(site_pages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -71,14 +73,11 @@ def _page_rows(site_pages: DataFrame) -> DataFrame:
 def captured_and_final(site_pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per page: the prices its rule captured (unvalidated, unscaled) and the final ones."""
     pages = _page_rows(site_pages)
-    key = ["run_id", "supplier_id", "url", "fetched_ts"]
-    captured = priced_pages(pages, site_pages, catalog, rule_sets=captured_only()).select(
-        *key, "rule_id", *[F.col(c).alias(f"{c}_captured") for c in ("e", "p1", "p2")])
-    final = priced_pages(pages, site_pages, catalog).select(*key, "e", "p1", "p2")
+    rows = priced_pages(pages, site_pages, catalog, captured=True)
     spark = site_pages.sparkSession
+    # One row per rule set (24): a fixed-size table, safe to broadcast.
     rules = spark.createDataFrame(rule_table(), "rule_id int, gate string, factor int, p2_from_p1 boolean")
-    return (captured.join(final, key, "inner")
-            .join(F.broadcast(rules), "rule_id", "left"))
+    return rows.join(F.broadcast(rules), "rule_id", "left")
 
 
 def validate_prices(site_pages: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from wattlens.functions.numbers import PRICE
 from wattlens.operators.history import latest_run_per_week
 from wattlens.plans.snapshot import COMPARISON_COLUMNS, SNAPSHOT_COLUMNS, weekly_comparison, weekly_snapshot
-from wattlens.sources.sinks import current_version, new_version, read_weeks, write_weeks
+from wattlens.sources.sinks import read_weeks, write_weeks
 from wattlens.sources.tables import COLLECTION_RUNS
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -77,10 +77,12 @@ def backfill_history(spark: SparkSession, t, history_root: str, first_week=None,
                      last_week=None) -> DataFrame:
     """Rebuild snapshots and comparisons for weeks in [first_week, last_week].
 
-    Weeks outside the range keep their stored rows; weeks in the range without a
-    counted run disappear; the comparison of the first stored week after the range
-    is rebuilt too.  The result is written as a new version of the history so that
-    no stored files are deleted; the snapshot rows of the range are returned.
+    Only the week partitions of the range are overwritten (dynamic partition
+    overwrite), plus the comparison of the first stored week after the range;
+    every other stored week keeps its files.  Rerunning with the same inputs
+    rewrites the same rows.  Runs are append-only, so a week of the range always
+    keeps a counted run once it had one.  The snapshot rows of the range are
+    returned, read back from the stored table.
     """
     def in_range(col):
         cond = F.lit(True)
@@ -93,20 +95,9 @@ def backfill_history(spark: SparkSession, t, history_root: str, first_week=None,
     weeks = latest_run_per_week(t.collection_runs).select("week").where(in_range(F.col("week")))
     rebuilt = weekly_snapshot(t.collection_runs, t.supplier_catalog, t.offer_lists,
                               t.offer_details, t.site_pages, t.consumption_profiles, weeks=weeks)
-    previous = current_version(spark, history_root)
-    kept = (read_weeks(spark, f"{previous}/snapshots", SNAPSHOT_SCHEMA) if previous
-            else spark.createDataFrame([], SNAPSHOT_SCHEMA))
-    kept = kept.where(~in_range(F.col("week")))
-    version = new_version(history_root)
-    snapshot = kept.unionByName(rebuilt.select(*SNAPSHOT_COLUMNS))
-    write_weeks(snapshot, f"{version}/snapshots")
-    stored = read_weeks(spark, f"{version}/snapshots", SNAPSHOT_SCHEMA)
-    comparison = weekly_comparison(stored).select(*COMPARISON_COLUMNS)
-    write_weeks(comparison, f"{version}/comparisons")
-    write_weeks(alert_rows(comparison), f"{version}/alerts")
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")
-    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
-    return read_weeks(spark, f"{version}/snapshots", SNAPSHOT_SCHEMA).where(in_range(F.col("week")))
+    rebuild_weeks(spark, history_root, weeks, rebuilt)
+    stored = read_weeks(spark, f"{history_root}/snapshots", SNAPSHOT_SCHEMA)
+    return stored.where(in_range(F.col("week")))
 
 
 def runs_seen(spark: SparkSession, root: str) -> DataFrame:

@@ -2,18 +2,12 @@
 
 Writes use dynamic partition overwrite, so writing a set of weeks replaces those
 week folders and leaves every other stored week untouched; rewriting the same
-input gives the same content, so reruns are idempotent.
-
-A history table that must also *drop* weeks (a backfill over weeks that lost all
-their runs) is written as a new version folder next to the old ones; readers take
-the newest complete version.  Nothing is ever deleted by the library.
+input gives the same content, so reruns are idempotent.  Nothing is ever deleted
+by the library.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,21 +34,3 @@ def read_weeks(spark: SparkSession, path: str, schema) -> DataFrame:
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Newest complete version folder below ``root`` (``v=<stamp>``), if any."""
-    if not table_exists(spark, root):
-        return None
-    fs, p = _fs(spark, root)
-    versions = sorted(str(s.getPath().getName()) for s in fs.listStatus(p)
-                      if s.isDirectory() and str(s.getPath().getName()).startswith("v="))
-    for name in reversed(versions):
-        if table_exists(spark, f"{root}/{name}/_SUCCESS"):
-            return f"{root}/{name}"
-    return None
-
-
-def new_version(root: str) -> str:
-    """A fresh version folder name below ``root``, ordered by creation time."""
-    return f"{root}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

@@ -56,4 +56,5 @@ def stored_alerts(spark: SparkSession, history_root: str) -> DataFrame:
     """Week-on-week move alerts of the refreshed history (one per week, supplier, source)."""
     from wattlens.plans.history_store import ALERT_SCHEMA
     alerts = read_weeks(spark, f"{history_root}/alerts", ALERT_SCHEMA)
-    return alerts.where(F.col("move").isNotNull())
+    return (alerts.where(F.col("move").isNotNull())
+            .select("week", "supplier_id", "source", "diff", "move"))

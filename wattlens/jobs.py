@@ -549,3 +549,33 @@ def capture_validation_stream(spark, root):
     from wattlens.streaming.validation import capture_validation_stream as run
     work = scratch_dir(spark, "capture-validation")
     return run(spark, root, f"{work}/out", f"{work}/checkpoint")
+
+
+# ------------------------------------------------------- stored tables ---
+
+def write_offers(spark, root, path):
+    """Store the scanned offers below ``path``, partitioned by their run's week."""
+    from wattlens.plans.stores import store_offers
+    store_offers(scan_offers(spark, root), _t(spark, root).collection_runs, path)
+
+
+def write_profile_price_snapshot(spark, root, path):
+    """Store the per-profile regulator prices below ``path``, partitioned by week."""
+    from wattlens.plans.stores import CAPTURE_SPREAD, store_by_week
+    store_by_week(profile_price_snapshot(spark, root), path, spread=CAPTURE_SPREAD)
+
+
+def write_legacy_history(spark, root, path):
+    """Store the imported legacy rows below ``path``, partitioned by sheet week."""
+    from wattlens.plans.stores import store_by_week
+    store_by_week(import_legacy_history(spark, root), path)
+
+
+def write_report_files(spark, root, path):
+    """Write each week's two reports as CSV files with a header row, in catalog order."""
+    rp.write_reports(report_table(spark, root), path)
+
+
+def write_history(spark, root, history_root, first_week=None, last_week=None):
+    """Build or refresh the stored snapshot and comparison history for a range of weeks."""
+    return hs.backfill_history(spark, _t(spark, root), history_root, first_week, last_week)

@@ -9,11 +9,22 @@ by the library.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-
-def write_weeks(df: DataFrame, path: str, partition: str = "week") -> None:
-    """Replace the partitions present in ``df`` below ``path``; keep all others."""
-    (df.repartition(partition).write.mode("overwrite")
+from pyspark.sql import functions as F
+
+
+def write_weeks(df: DataFrame, path: str, partition: str = "week", spread: int = 1) -> None:
+    """Replace the partitions present in ``df`` below ``path``; keep all others.
+
+    Rows are shuffled so that each week is written by ``spread`` tasks (one file
+    each): 1 for per-week summaries, more for capture-sized tables, where one busy
+    week would otherwise land whole on a single task.
+    """
+    if spread > 1:
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
+        shuffled = df.repartition(F.col(partition), salt)
+    else:
+        shuffled = df.repartition(partition)
+    (shuffled.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 

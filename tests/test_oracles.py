@@ -8,10 +8,25 @@ import duckdb
 import pytest
 
 from wattlens import jobs
-from wattlens.oracles import ORACLE_SQL
+from wattlens.operators.history import LATEST_RUN_PER_WEEK
+from wattlens.operators.offers import OFFER_FUNNEL
+from wattlens.plans.analytics import DUPLICATE_CAPTURE_REPORT, FETCH_FAILURE_SUMMARY
+from wattlens.sources.catalog import SITE_DIRECTORY_AUDIT
+from wattlens.sources.legacy import LEGACY_HEADER_MAP
 from wattlens.sources.tables import SCHEMAS
 
 
+# Job name -> the SQL statement written beside its code.
+ORACLE_SQL = {
+    "latest_run_per_week": LATEST_RUN_PER_WEEK,
+    "fetch_failure_summary": FETCH_FAILURE_SUMMARY,
+    "legacy_header_map": LEGACY_HEADER_MAP,
+    "duplicate_capture_report": DUPLICATE_CAPTURE_REPORT,
+    "site_directory_audit": SITE_DIRECTORY_AUDIT,
+    "offer_funnel": OFFER_FUNNEL,
+}
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -53,3 +53,16 @@ def join_previous(snapshot: DataFrame, pairs: DataFrame, key: str = "supplier_id
                            F.lit(True).alias("had_prev"))
     return (cur.join(prev, ["prev_week", key], "left")
             .withColumn("had_prev", F.coalesce(F.col("had_prev"), F.lit(False))))
+
+
+# DuckDB SQL over the input tables stating what the job returns; the tests
+# compare the two.  The run standing for each Monday-to-Sunday week (UTC), with
+# the week's run count.
+LATEST_RUN_PER_WEEK = """
+WITH r AS (SELECT DISTINCT run_id, run_ts FROM collection_runs WHERE finished_ts IS NOT NULL),
+w AS (SELECT run_id, run_ts,
+             CAST(date_trunc('week', run_ts AT TIME ZONE 'UTC') AS DATE) AS week FROM r),
+k AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY run_ts DESC, run_id DESC) AS rn,
+             count(*) OVER (PARTITION BY week) AS runs FROM w)
+SELECT week, run_id, run_ts, runs FROM k WHERE rn = 1
+"""

@@ -126,3 +126,31 @@ def offer_funnel(offer_lists: DataFrame, listings: DataFrame) -> DataFrame:
         F.coalesce(F.col("parsed"), F.lit(False)).alias("parsed"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("offers", "fixed", "single_rate_fixed")])
+
+
+# DuckDB SQL over the input tables stating what the job returns; the tests
+# compare the two.  Per listing request: all offers, fixed ones and single-rate fixed ones of the
+# effective listing (latest fetch whose offer list is an array).
+OFFER_FUNNEL = """
+WITH usable AS (
+  SELECT run_id, profile_id, fetched_ts, body FROM offer_lists
+  WHERE json_valid(body) AND json_type(body, '$.resultadoComparador') = 'ARRAY'),
+eff AS (
+  SELECT run_id, profile_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, profile_id ORDER BY fetched_ts DESC, body DESC) AS rn
+    FROM usable) WHERE rn = 1),
+counts AS (
+  SELECT run_id, profile_id,
+         json_array_length(body, '$.resultadoComparador') AS offers,
+         len(list_filter(CAST(json_extract(body, '$.resultadoComparador[*]') AS JSON[]),
+                         lambda x: (x ->> 'tipoElectricidad') = 'TE')) AS fixed,
+         len(list_filter(CAST(json_extract(body, '$.resultadoComparador[*]') AS JSON[]),
+                         lambda x: (x ->> 'tipoElectricidad') = 'TE' AND (x ->> 'tienePrecioUnico') = 'S'))
+           AS single_rate_fixed
+  FROM eff)
+SELECT r.run_id, r.profile_id, c.run_id IS NOT NULL AS parsed,
+       coalesce(c.offers, 0) AS offers, coalesce(c.fixed, 0) AS fixed,
+       coalesce(c.single_rate_fixed, 0) AS single_rate_fixed
+FROM (SELECT DISTINCT run_id, profile_id FROM offer_lists) r
+LEFT JOIN counts c USING (run_id, profile_id)
+"""

@@ -322,3 +322,42 @@ def duplicate_capture_report(offer_lists: DataFrame, offer_details: DataFrame,
     return (report(offer_lists, "list", ["run_id", "profile_id"])
             .unionByName(report(offer_details, "detail", ["run_id", "profile_id", "offer_id"]))
             .unionByName(report(site_pages, "page", ["run_id", "supplier_id", "url"])))
+
+
+# DuckDB SQL over the input tables stating what the job returns; the tests
+# compare the two.  Failed captures per fetch week, source and HTTP status.
+FETCH_FAILURE_SUMMARY = """
+WITH c AS (
+  SELECT 'list' AS source, fetched_ts, http_status, body FROM offer_lists
+  UNION ALL SELECT 'detail', fetched_ts, http_status, body FROM offer_details
+  UNION ALL SELECT kind, fetched_ts, http_status, body FROM site_pages)
+SELECT CAST(date_trunc('week', fetched_ts AT TIME ZONE 'UTC') AS DATE) AS week, source, http_status,
+       count(*) AS captures,
+       count(*) FILTER (WHERE body IS NULL OR http_status NOT BETWEEN 200 AND 299) AS failed,
+       count(*) FILTER (WHERE body IS NULL) AS null_body
+FROM c GROUP BY ALL
+"""
+
+
+# DuckDB SQL over the input tables stating what the job returns; the tests
+# compare the two.  Requests captured more than once in a run.
+DUPLICATE_CAPTURE_REPORT = """
+WITH l AS (SELECT CAST(run_id AS VARCHAR) || '|' || CAST(profile_id AS VARCHAR) AS request, *
+           FROM offer_lists),
+d AS (SELECT CAST(run_id AS VARCHAR) || '|' || CAST(profile_id AS VARCHAR) || '|' || offer_id AS request, *
+      FROM offer_details),
+p AS (SELECT CAST(run_id AS VARCHAR) || '|' || CAST(supplier_id AS VARCHAR) || '|' || url AS request, *
+      FROM site_pages),
+lr AS (SELECT request, count(*) AS n FROM (SELECT DISTINCT * FROM l) GROUP BY request),
+dr AS (SELECT request, count(*) AS n FROM (SELECT DISTINCT * FROM d) GROUP BY request),
+pr AS (SELECT request, count(*) AS n FROM (SELECT DISTINCT * FROM p) GROUP BY request)
+SELECT 'list' AS source, request, count(*) AS copies, count(DISTINCT body) AS distinct_bodies,
+       count(*) - any_value(lr.n) AS exact_repeats
+FROM l JOIN lr USING (request) GROUP BY request HAVING count(*) > 1
+UNION ALL
+SELECT 'detail', request, count(*), count(DISTINCT body), count(*) - any_value(dr.n)
+FROM d JOIN dr USING (request) GROUP BY request HAVING count(*) > 1
+UNION ALL
+SELECT 'page', request, count(*), count(DISTINCT body), count(*) - any_value(pr.n)
+FROM p JOIN pr USING (request) GROUP BY request HAVING count(*) > 1
+"""

@@ -84,3 +84,16 @@ def build_requests(collection_runs: DataFrame, profiles: DataFrame,
     params = F.map_from_entries(F.filter(pairs, lambda p: p.getField("value").isNotNull()))
     return staged.select("run_id", "profile_id", "period_start", "period_end", "start_ms",
                          "end_ms", F.col("end_ms").alias("invoice_ms"), params.alias("params"))
+
+
+# DuckDB SQL over the input tables stating what the job returns; the tests
+# compare the two.  Directory brands (trimmed) against catalog brands.
+SITE_DIRECTORY_AUDIT = """
+WITH d AS (SELECT trim(brand) AS brand, count(DISTINCT url) AS urls FROM site_directory GROUP BY 1)
+SELECT c.brand, c.supplier_id, coalesce(d.urls, 0) AS urls,
+       CASE WHEN coalesce(d.urls, 0) = 0 THEN 'missing' WHEN d.urls > 1 THEN 'conflict' ELSE 'ok' END AS issue
+FROM supplier_catalog c LEFT JOIN d USING (brand)
+UNION ALL
+SELECT d.brand, NULL, d.urls, 'unknown_brand' FROM d
+WHERE d.brand NOT IN (SELECT brand FROM supplier_catalog)
+"""

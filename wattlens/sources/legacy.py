@@ -83,3 +83,19 @@ def import_legacy_history(legacy: DataFrame) -> DataFrame:
     return best.select(
         "workbook_id", F.col("sheet").try_cast("date").alias("week"), "name_key", "r.name", "r.row_no",
         *[F.col(f"r.{f}").cast(PRICE).alias(f) for f in PRICE_FIELDS])
+
+
+# DuckDB SQL over the input tables stating what the job returns; the tests
+# compare the two.  Legacy sheet headers mapped to snapshot price fields by keyword.
+LEGACY_HEADER_MAP = """
+SELECT DISTINCT workbook_id, sheet, col_no, header,
+  CASE WHEN col_no = 0 THEN 'supplier'
+       WHEN contains(lower(header), 'fuente')
+            OR NOT (contains(lower(header), 'energ') OR contains(lower(header), 'p1')
+                    OR contains(lower(header), 'p2') OR contains(lower(header), 'precio')) THEN NULL
+       ELSE (CASE WHEN contains(lower(header), 'p1') THEN 'p1'
+                  WHEN contains(lower(header), 'p2') THEN 'p2' ELSE 'e' END)
+            || '_' || (CASE WHEN contains(lower(header), 'web') THEN 'web' ELSE 'reg' END)
+  END AS field
+FROM legacy_history
+"""

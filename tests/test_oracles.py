@@ -10,7 +10,8 @@ import pytest
 from wattlens import jobs
 from wattlens.operators.history import LATEST_RUN_PER_WEEK
 from wattlens.operators.offers import OFFER_FUNNEL
-from wattlens.plans.analytics import DUPLICATE_CAPTURE_REPORT, FETCH_FAILURE_SUMMARY
+from wattlens.plans.analytics import (DUPLICATE_CAPTURE_REPORT, FETCH_FAILURE_SUMMARY,
+                                      LATE_RUN_AUDIT)
 from wattlens.sources.catalog import SITE_DIRECTORY_AUDIT
 from wattlens.sources.legacy import LEGACY_HEADER_MAP
 from wattlens.sources.tables import SCHEMAS
@@ -24,6 +25,7 @@ ORACLE_SQL = {
     "duplicate_capture_report": DUPLICATE_CAPTURE_REPORT,
     "site_directory_audit": SITE_DIRECTORY_AUDIT,
     "offer_funnel": OFFER_FUNNEL,
+    "late_run_audit": LATE_RUN_AUDIT,
 }
 
 

@@ -361,3 +361,17 @@ UNION ALL
 SELECT 'page', request, count(*), count(DISTINCT body), count(*) - any_value(pr.n)
 FROM p JOIN pr USING (request) GROUP BY request HAVING count(*) > 1
 """
+
+
+# DuckDB SQL over the input tables stating what the job returns; the tests
+# compare the two.  Runs recorded after a counted run of a later week was.
+LATE_RUN_AUDIT = """
+WITH r AS (SELECT run_id, any_value(run_ts) AS run_ts, any_value(recorded_ts) AS recorded_ts
+           FROM collection_runs WHERE finished_ts IS NOT NULL GROUP BY run_id),
+w AS (SELECT *, CAST(date_trunc('week', run_ts AT TIME ZONE 'UTC') AS DATE) AS week FROM r),
+latest AS (SELECT week, arg_max(run_id, (run_ts, run_id)) AS run_id FROM w GROUP BY week)
+SELECT a.run_id, a.week, a.recorded_ts, count(DISTINCT b.week) AS weeks_behind,
+       a.run_id IN (SELECT run_id FROM latest) AS replaces_week
+FROM w a JOIN w b ON b.week > a.week AND b.recorded_ts < a.recorded_ts
+GROUP BY a.run_id, a.week, a.recorded_ts
+"""

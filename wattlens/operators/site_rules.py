@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlens.functions.numbers import PRICE, first_in_range, price_of, regex, round_power
+from wattlens.functions.numbers import PRICE, regex
 
 FIELDS = ("e", "p1", "p2")
 ENERGY_GATE = (0.05, 0.30)
@@ -237,27 +237,62 @@ def rule_table(rules=RULES):
     return [(r.rule_id, r.tiers[0].gate, r.tiers[0].factor, r.tiers[0].p2_from_p1) for r in rules]
 
 
-def _tier_outputs(rule: RuleSet, k: int, tier: Tier, cols: dict, raw: Column) -> dict:
-    """e, p1, p2, ok columns of one tier from the materialised capture columns."""
+def _sql_text(pattern: str) -> str:
+    """A raw SQL string literal holding ``pattern`` (backslashes stay as written)."""
+    for quote in ("'", '"'):
+        if quote not in pattern:
+            return f"r{quote}{pattern}{quote}"
+    raise ValueError(f"pattern holds both quote kinds: {pattern!r}")
+
+
+def _sql_regex(pattern: str, ignore_case: bool = True) -> str:
+    return _sql_text(regex(pattern, ignore_case))
+
+
+_DEC = f"decimal({PRICE.precision},{PRICE.scale})"
+
+
+def _sql_price(text: str) -> str:
+    """SQL of ``price_of``: comma as decimal mark, anything unreadable null."""
+    return f"try_cast(regexp_replace({text}, ',', '.') AS {_DEC})"
+
+
+def _sql_dec(value) -> str:
+    return f"CAST({value!r} AS {_DEC})"
+
+
+def _sql_first_in_range(src: str, pattern: str, lo, hi, ignore_case: bool) -> str:
+    """SQL of ``first_in_range`` for one pattern: first number of group 1 in [lo, hi]."""
+    found = f"regexp_extract_all({src}, {_sql_regex(pattern, ignore_case)}, 1)"
+    values = f"transform({found}, s -> {_sql_price('s')})"
+    return f"get(filter({values}, v -> v BETWEEN {_sql_dec(lo)} AND {_sql_dec(hi)}), 0)"
+
+
+def _any(parts, empty: str) -> str:
+    return "(" + " OR ".join(parts) + ")" if parts else empty
+
+
+def _tier_outputs(rule: RuleSet, k: int, tier: Tier, cols: dict, raw: str) -> dict:
+    """SQL of the e, p1, p2, ok (and captured) fields of one tier."""
     texts = {}
     for j, cap in enumerate(tier.captures):
         for name in cap.fields:
             if name is not None:
-                texts[name] = F.col(cols[(rule.rule_id, k, j, name)])
-    values = {name: F.col(cols[(rule.rule_id, k, "v", name)]) if name in texts
-              else F.lit(None).cast(PRICE) for name in FIELDS}
-    unreadable = F.lit(False)
-    for name, txt in texts.items():
-        unreadable = unreadable | (txt.isNotNull() & values[name].isNull())
-    needs_met = F.lit(True)
-    for name in tier.needs:
-        needs_met = needs_met & texts[name].isNotNull()
-    if not tier.needs:
+                texts[name] = cols[(rule.rule_id, k, j, name)]
+    values = {name: cols[(rule.rule_id, k, "v", name)] if name in texts
+              else f"CAST(NULL AS {_DEC})" for name in FIELDS}
+    unreadable = _any([f"({txt} IS NOT NULL AND {values[name]} IS NULL)"
+                       for name, txt in texts.items()], "false")
+    anything = _any([f"{txt} IS NOT NULL" for txt in texts.values()], "false")
+    if tier.needs:
+        needs_met = "(" + " AND ".join(f"{texts[name]} IS NOT NULL" for name in tier.needs) + ")"
+    else:
         # A tier that needs nothing still has to find something to stand.
-        needs_met = F.lit(False)
-        for txt in texts.values():
-            needs_met = needs_met | txt.isNotNull()
-    scale = (lambda v: v) if tier.factor is None else (lambda v: round_power(v, tier.factor))
+        needs_met = anything
+    def scale(v: str) -> str:
+        """Captured power to EUR/kW/year, rounded half-up to cents."""
+        return v if tier.factor is None else f"CAST(round({v} * {tier.factor}, 2) AS {_DEC})"
+
     e = values["e"]
     cp1, cp2 = values["p1"], values["p2"]
     if tier.tolerance is not None:
@@ -265,36 +300,30 @@ def _tier_outputs(rule: RuleSet, k: int, tier: Tier, cols: dict, raw: Column) ->
     p1, p2 = scale(cp1), scale(cp2)
     # What the patterns captured, before needs, gate, unit factor and p2 default:
     # the tier stands for this view as soon as it captured any readable text.
-    anything = F.lit(False)
-    for txt in texts.values():
-        anything = anything | txt.isNotNull()
-    captured = {"e_captured": e.cast(PRICE), "p1_captured": cp1.cast(PRICE),
-                "p2_captured": cp2.cast(PRICE),
-                "captured_ok": F.coalesce(anything & ~unreadable, F.lit(False))}
+    captured = {"e_captured": f"CAST({e} AS {_DEC})", "p1_captured": f"CAST({cp1} AS {_DEC})",
+                "p2_captured": f"CAST({cp2} AS {_DEC})",
+                "captured_ok": f"coalesce({anything} AND NOT {unreadable}, false)"}
     if tier.p2_from_p1:
-        p2 = F.coalesce(p2, p1)
-    in_gate = F.coalesce(e.between(F.lit(ENERGY_GATE[0]).cast(PRICE),
-                                   F.lit(ENERGY_GATE[1]).cast(PRICE)), F.lit(False))
-    ok = needs_met & ~unreadable
+        p2 = f"coalesce({p2}, {p1})"
+    in_gate = (f"coalesce({e} BETWEEN {_sql_dec(ENERGY_GATE[0])} AND {_sql_dec(ENERGY_GATE[1])}, "
+               "false)")
+    ok = f"{needs_met} AND NOT {unreadable}"
     if tier.gate == "row":
-        ok = ok & in_gate
+        ok = f"{ok} AND {in_gate}"
     elif tier.gate == "field":
-        e = F.when(in_gate, e)
-    return {"e": e.cast(PRICE), "p1": p1.cast(PRICE), "p2": p2.cast(PRICE),
-            "ok": F.coalesce(ok, F.lit(False)), **captured}
+        e = f"CASE WHEN {in_gate} THEN {e} END"
+    return {"e": f"CAST({e} AS {_DEC})", "p1": f"CAST({p1} AS {_DEC})",
+            "p2": f"CAST({p2} AS {_DEC})", "ok": f"coalesce({ok}, false)", **captured}
 
 
-def _tolerance_powers(raw: Column, e: Column, tolerance: float) -> tuple[Column, Column]:
-    """p1, p2 of the first embedded power block with |energy - e| < tolerance."""
-    rx = regex(POWER_BLOCK, ignore_case=False)
-    blocks = F.arrays_zip(
-        F.regexp_extract_all(raw, F.lit(rx), 1).alias("p1"),
-        F.regexp_extract_all(raw, F.lit(rx), 2).alias("p2"),
-        F.regexp_extract_all(raw, F.lit(rx), 3).alias("u"))
-    tol = F.lit(tolerance).cast(PRICE)
-    near = F.filter(blocks, lambda b: F.abs(price_of(b.getField("u")) - e) < tol)
-    first = F.get(near, 0)
-    return price_of(first.getField("p1")), price_of(first.getField("p2"))
+def _tolerance_powers(raw: str, e: str, tolerance: float) -> tuple[str, str]:
+    """SQL of p1, p2 of the first embedded power block with |energy - e| < tolerance."""
+    rx = _sql_regex(POWER_BLOCK, ignore_case=False)
+    energies = f"regexp_extract_all({raw}, {rx}, 3)"
+    near = (f"transform({energies}, (u, i) -> "
+            f"IF(abs({_sql_price('u')} - {e}) < {_sql_dec(tolerance)}, i, NULL))")
+    first = f"get(filter({near}, i -> i IS NOT NULL), 0)"
+    return tuple(_sql_price(f"get(regexp_extract_all({raw}, {rx}, {g}), {first})") for g in (1, 2))
 
 
 _STAGES: dict = {}
@@ -341,8 +370,9 @@ def with_rule_prices(df: DataFrame, rule_id: str = "rule_id", text: str = "text"
 
 
 def _rule_stages(rule_id: str, text: str, raw: str, asset: str, rules):
-    rid = F.col(rule_id)
-    sources = {"text": F.col(text), "raw": F.col(raw), "asset": F.col(asset)}
+    """Stage columns and the two final choices, written as SQL and parsed once each."""
+    rid = f"`{rule_id}`"
+    sources = {"text": f"`{text}`", "raw": f"`{raw}`", "asset": f"`{asset}`"}
     cols: dict = {}
     # (1) blocks
     block_cols = []
@@ -351,12 +381,12 @@ def _rule_stages(rule_id: str, text: str, raw: str, asset: str, rules):
         for k, tier in enumerate(rule.tiers):
             if tier.block:
                 src_name, pattern, group, ci = tier.block
-                rx = regex(pattern, ci)
+                rx = _sql_regex(pattern, ci)
                 name = f"_b{rule.rule_id}_{k}"
                 src = sources[src_name]
-                block_cols.append(F.when((rid == rule.rule_id) & src.rlike(rx),
-                                         F.regexp_extract(src, rx, group)).alias(name))
-                blocks[(rule.rule_id, k)] = F.col(name)
+                block_cols.append(f"CASE WHEN {rid} = {rule.rule_id} AND {src} RLIKE {rx} "
+                                  f"THEN regexp_extract({src}, {rx}, {group}) END AS {name}")
+                blocks[(rule.rule_id, k)] = name
     # (2) whole first match of each capture, or the in-range value
     matches = []
     for rule in rules:
@@ -367,10 +397,11 @@ def _rule_stages(rule_id: str, text: str, raw: str, asset: str, rules):
                     name = f"_m{rule.rule_id}_{k}_{j}_{alt}"
                     src = tier_sources[c.source]
                     if c.lo is not None:
-                        expr = first_in_range(src, [c.pattern], c.lo, c.hi, c.ignore_case).cast("string")
+                        expr = (f"CAST({_sql_first_in_range(src, c.pattern, c.lo, c.hi, c.ignore_case)}"
+                                " AS string)")
                     else:
-                        expr = F.regexp_extract(src, regex(c.pattern, c.ignore_case), 0)
-                    matches.append(F.when(rid == rule.rule_id, expr).alias(name))
+                        expr = f"regexp_extract({src}, {_sql_regex(c.pattern, c.ignore_case)}, 0)"
+                    matches.append(f"CASE WHEN {rid} = {rule.rule_id} THEN {expr} END AS {name}")
     # (3) captured group texts
     groups = []
     for rule in rules:
@@ -382,16 +413,18 @@ def _rule_stages(rule_id: str, text: str, raw: str, asset: str, rules):
                         continue
                     out = None
                     for alt, c in reversed(list(enumerate(alts))):
-                        m = F.col(f"_m{rule.rule_id}_{k}_{j}_{alt}")
+                        m = f"_m{rule.rule_id}_{k}_{j}_{alt}"
                         if c.lo is not None:
                             val = m
                         else:
                             g = c.fields.index(name) + 1
-                            val = F.when(m != "", F.regexp_extract(m, regex(c.pattern, c.ignore_case), g))
-                        out = val if out is None else F.when(m.isNotNull() & (m != ""), val).otherwise(out)
+                            val = (f"CASE WHEN {m} <> '' THEN regexp_extract({m}, "
+                                   f"{_sql_regex(c.pattern, c.ignore_case)}, {g}) END")
+                        out = val if out is None else (
+                            f"CASE WHEN {m} IS NOT NULL AND {m} <> '' THEN {val} ELSE {out} END")
                     cname = f"_g{rule.rule_id}_{k}_{j}_{name}"
                     cols[(rule.rule_id, k, j, name)] = cname
-                    groups.append(out.alias(cname))
+                    groups.append(f"{out} AS {cname}")
     # (4) parsed prices
     parsed = []
     for rule in rules:
@@ -401,19 +434,17 @@ def _rule_stages(rule_id: str, text: str, raw: str, asset: str, rules):
                     if name is not None:
                         cname = f"_v{rule.rule_id}_{k}_{name}"
                         cols[(rule.rule_id, k, "v", name)] = cname
-                        parsed.append(price_of(F.col(cols[(rule.rule_id, k, j, name)])).alias(cname))
-    # (5) tiers and the final choice
+                        parsed.append(f"{_sql_price(cols[(rule.rule_id, k, j, name)])} AS {cname}")
+    # (5) tiers and the final choices
     tier_cols = []
     for rule in rules:
         for k, tier in enumerate(rule.tiers):
-            outs = _tier_outputs(rule, k, tier, cols, F.col(raw))
-            tier_cols.append(F.when(rid == rule.rule_id, F.struct(
-                *[v.alias(f) for f, v in outs.items()])).alias(f"_t{rule.rule_id}_{k}"))
-    chosen = captured = None
-    for rule in rules:
-        for k, _ in enumerate(rule.tiers):
-            t = F.col(f"_t{rule.rule_id}_{k}")
-            cond, got = t.getField("ok"), t.getField("captured_ok")
-            chosen = F.when(cond, t) if chosen is None else chosen.when(cond, t)
-            captured = F.when(got, t) if captured is None else captured.when(got, t)
-    return [block_cols, matches, groups, parsed, tier_cols], (chosen, captured)
+            outs = _tier_outputs(rule, k, tier, cols, sources["raw"])
+            fields = ", ".join(f"'{f}', {v}" for f, v in outs.items())
+            tier_cols.append(f"CASE WHEN {rid} = {rule.rule_id} THEN named_struct({fields}) END "
+                             f"AS _t{rule.rule_id}_{k}")
+    names = [f"_t{rule.rule_id}_{k}" for rule in rules for k, _ in enumerate(rule.tiers)]
+    chosen = "CASE " + " ".join(f"WHEN {t}.ok THEN {t}" for t in names) + " END"
+    captured = "CASE " + " ".join(f"WHEN {t}.captured_ok THEN {t}" for t in names) + " END"
+    stages = [[F.expr(x) for x in stage] for stage in (block_cols, matches, groups, parsed, tier_cols)]
+    return stages, (F.expr(chosen), F.expr(captured))

@@ -1,8 +1,9 @@
 """Retailer identities: connected components of names linked by shared offer ids.
 
 Min-label propagation over the bipartite name-offer graph.  Each round is two
-grouped joins (names -> offers -> names); it stops when no label changes.  The
-label table is checkpointed to the cluster's checkpoint folder every round so the
+grouped joins (names -> offers -> names); it stops when no label changes, which
+happens after at most as many rounds as the longest shortest path between two
+linked names, since labels only ever decrease.  The label table is checkpointed to the cluster's checkpoint folder every round so the
 lineage stays short and a lost executor only replays one round.
 """
 
@@ -11,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
-
 def retailer_identities(offers: DataFrame) -> DataFrame:
     spark = offers.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
@@ -22,7 +20,7 @@ def retailer_identities(offers: DataFrame) -> DataFrame:
     edges = (offers.where(F.col("retailer").isNotNull() & F.col("offer_id").isNotNull())
              .select("retailer", "offer_id").distinct().checkpoint())
     labels = edges.select("retailer").distinct().withColumn("label", F.col("retailer")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offer_label = (edges.join(labels, "retailer")
                        .groupBy("offer_id").agg(F.min("label").alias("olabel")))
         proposed = (edges.join(offer_label, "offer_id")
@@ -32,7 +30,7 @@ def retailer_identities(offers: DataFrame) -> DataFrame:
                            (F.coalesce(F.col("nlabel"), F.col("label")) < F.col("label")).alias("changed"))
                    .checkpoint())
         labels = updated.select("retailer", "label")
-        if updated.where("changed").limit(1).count() == 0:
+        if not updated.where("changed").limit(1).count():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("retailer", F.col("label").alias("identity"), "size")

@@ -109,8 +109,11 @@ def with_offer_prices(df: DataFrame, text_col: str = "text") -> DataFrame:
     staged = (suffixes.withColumn("_power", power).withColumn("_energy", energy)
               .drop("_pot", "_ene"))
     e, p1, p2 = price_triple(F.col("_power"), F.col("_energy"))
-    return (staged.withColumn("e", e).withColumn("p1", p1).withColumn("p2", p2)
-            .drop("_power", "_energy"))
+    # The prices leave through a one-row generator so that a later filter on them
+    # is not pushed down into (and evaluated on top of) the zone expressions.
+    kept = [c for c in df.columns if c not in ("e", "p1", "p2")]
+    prices = F.struct(e.alias("e"), p1.alias("p1"), p2.alias("p2"))
+    return staged.select(*kept, F.inline(F.array(prices)))
 
 
 def extract_offer_prices(details: DataFrame) -> DataFrame:

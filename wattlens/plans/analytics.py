@@ -375,3 +375,59 @@ SELECT a.run_id, a.week, a.recorded_ts, count(DISTINCT b.week) AS weeks_behind,
 FROM w a JOIN w b ON b.week > a.week AND b.recorded_ts < a.recorded_ts
 GROUP BY a.run_id, a.week, a.recorded_ts
 """
+
+
+# DuckDB SQL over the input tables: the scanned offers of each effective listing
+# (latest usable fetch per run and profile) joined to their counted run's week.
+# The three statements below build on it; the tests compare each with its job.
+SCANNED_OFFERS_WITH_WEEK = """
+WITH usable AS (
+  SELECT run_id, profile_id, fetched_ts, body FROM offer_lists
+  WHERE json_valid(body) AND json_type(body, '$.resultadoComparador') = 'ARRAY'),
+eff AS (
+  SELECT run_id, profile_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, profile_id ORDER BY fetched_ts DESC, body DESC) AS rn
+    FROM usable) WHERE rn = 1),
+entries AS (
+  SELECT run_id, profile_id,
+         unnest(CAST(json_extract(body, '$.resultadoComparador[*]') AS JSON[])) AS x FROM eff),
+offers AS (
+  SELECT run_id, profile_id, x ->> 'id' AS offer_id, x ->> 'comercializadora' AS retailer,
+         x ->> 'oferta' AS name, x ->> 'tipoElectricidad' AS tariff_type,
+         coalesce((x ->> 'tienePrecioUnico') = 'S', false) AS single_rate
+  FROM entries),
+weeks AS (
+  SELECT run_id, CAST(date_trunc('week', any_value(run_ts) AT TIME ZONE 'UTC') AS DATE) AS week
+  FROM collection_runs WHERE finished_ts IS NOT NULL GROUP BY run_id),
+rows AS (SELECT * FROM offers JOIN weeks USING (run_id))
+"""
+
+# Per offer id: first and last week listed and how its listing varied.
+OFFER_LIFECYCLE = SCANNED_OFFERS_WITH_WEEK + """
+SELECT offer_id, min(week) AS first_week, max(week) AS last_week,
+       count(DISTINCT week) AS weeks, count(DISTINCT (run_id, profile_id)) AS listings,
+       count(DISTINCT name) AS names, count(DISTINCT retailer) AS retailers,
+       coalesce(bool_or(tariff_type = 'TE'), false) AS ever_fixed
+FROM rows WHERE offer_id IS NOT NULL GROUP BY offer_id
+"""
+
+# Per week and retailer key: distinct offers, fixed ones and single-rate fixed ones.
+RETAILER_OFFER_COUNTS = SCANNED_OFFERS_WITH_WEEK + """,
+per_offer AS (
+  SELECT week, upper(trim(coalesce(retailer, ''))) AS retailer_key, offer_id,
+         coalesce(bool_or(tariff_type = 'TE'), false) AS fixed, bool_or(single_rate) AS single
+  FROM rows WHERE offer_id IS NOT NULL GROUP BY ALL)
+SELECT week, retailer_key, count(*) AS offers, count(*) FILTER (WHERE fixed) AS fixed,
+       count(*) FILTER (WHERE fixed AND single) AS single_rate_fixed
+FROM per_offer GROUP BY week, retailer_key
+"""
+
+# Per week and postcode: profiles, fixed and single-rate fixed offers, retailers.
+POSTCODE_OFFER_COVERAGE = SCANNED_OFFERS_WITH_WEEK + """
+SELECT week, p.postcode, count(DISTINCT profile_id) AS profiles,
+       count(DISTINCT offer_id) FILTER (WHERE tariff_type = 'TE') AS fixed_offers,
+       count(DISTINCT offer_id) FILTER (WHERE tariff_type = 'TE' AND single_rate) AS single_rate_offers,
+       count(DISTINCT retailer) FILTER (WHERE tariff_type = 'TE') AS retailers
+FROM rows LEFT JOIN consumption_profiles p USING (profile_id)
+GROUP BY week, p.postcode
+"""

@@ -12,7 +12,8 @@ from wattlens.operators.history import LATEST_RUN_PER_WEEK
 from wattlens.operators.offers import OFFER_FUNNEL
 from wattlens.plans.analytics import (DUPLICATE_CAPTURE_REPORT, FETCH_FAILURE_SUMMARY,
                                       LATE_RUN_AUDIT, OFFER_LIFECYCLE,
-                                      POSTCODE_OFFER_COVERAGE, RETAILER_OFFER_COUNTS)
+                                      POSTCODE_OFFER_COVERAGE, RETAILER_OFFER_COUNTS,
+                                      RUN_COMPLETENESS)
 from wattlens.sources.catalog import SITE_DIRECTORY_AUDIT
 from wattlens.sources.legacy import LEGACY_HEADER_MAP
 from wattlens.sources.tables import SCHEMAS
@@ -27,6 +28,7 @@ ORACLE_SQL = {
     "site_directory_audit": SITE_DIRECTORY_AUDIT,
     "offer_funnel": OFFER_FUNNEL,
     "late_run_audit": LATE_RUN_AUDIT,
+    "run_completeness": RUN_COMPLETENESS,
     "postcode_offer_coverage": POSTCODE_OFFER_COVERAGE,
     "retailer_offer_counts": RETAILER_OFFER_COUNTS,
     "offer_lifecycle": OFFER_LIFECYCLE,

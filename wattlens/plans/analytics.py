@@ -431,3 +431,43 @@ SELECT week, p.postcode, count(DISTINCT profile_id) AS profiles,
 FROM rows LEFT JOIN consumption_profiles p USING (profile_id)
 GROUP BY week, p.postcode
 """
+
+# Per run: listings, effective listings, fixed offers, those with a description
+# text (from the latest parseable detail fetch), pages and pages with a body.
+RUN_COMPLETENESS = """
+WITH usable AS (
+  SELECT run_id, profile_id, fetched_ts, body FROM offer_lists
+  WHERE json_valid(body) AND json_type(body, '$.resultadoComparador') = 'ARRAY'),
+eff AS (
+  SELECT run_id, profile_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, profile_id ORDER BY fetched_ts DESC, body DESC) AS rn
+    FROM usable) WHERE rn = 1),
+fixed AS (
+  SELECT DISTINCT run_id, profile_id, x ->> 'id' AS offer_id FROM (
+    SELECT run_id, profile_id,
+           unnest(CAST(json_extract(body, '$.resultadoComparador[*]') AS JSON[])) AS x FROM eff)
+  WHERE (x ->> 'tipoElectricidad') = 'TE' AND (x ->> 'id') IS NOT NULL),
+det AS (
+  SELECT run_id, profile_id, offer_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, profile_id, offer_id
+                                 ORDER BY fetched_ts DESC, body DESC) AS rn
+    FROM offer_details WHERE json_valid(body)) WHERE rn = 1),
+texts AS (
+  SELECT run_id, profile_id, offer_id FROM det
+  WHERE json_type(body, '$.caracteristicas') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+     OR (json_type(body, '$.caracteristicas') = 'OBJECT'
+         AND json_type(body, '$.caracteristicas.caracteristicas') = 'VARCHAR')),
+runs AS (SELECT run_id, bool_or(finished_ts IS NOT NULL) AS completed FROM collection_runs GROUP BY run_id),
+lists AS (SELECT run_id, count(DISTINCT profile_id) AS lists FROM offer_lists GROUP BY run_id),
+lists_ok AS (SELECT run_id, count(DISTINCT profile_id) AS lists_ok FROM eff GROUP BY run_id),
+fx AS (SELECT f.run_id, count(*) AS fixed_offers, count(t.offer_id) AS details_ok
+       FROM fixed f LEFT JOIN texts t USING (run_id, profile_id, offer_id) GROUP BY f.run_id),
+pg AS (SELECT run_id, count(DISTINCT supplier_id) AS pages,
+              count(DISTINCT supplier_id) FILTER (WHERE body IS NOT NULL) AS pages_ok
+       FROM site_pages WHERE kind = 'page' GROUP BY run_id)
+SELECT run_id, completed, coalesce(lists, 0) AS lists, coalesce(lists_ok, 0) AS lists_ok,
+       coalesce(fixed_offers, 0) AS fixed_offers, coalesce(details_ok, 0) AS details_ok,
+       coalesce(pages, 0) AS pages, coalesce(pages_ok, 0) AS pages_ok
+FROM runs LEFT JOIN lists USING (run_id) LEFT JOIN lists_ok USING (run_id)
+LEFT JOIN fx USING (run_id) LEFT JOIN pg USING (run_id)
+"""

@@ -471,3 +471,69 @@ SELECT run_id, completed, coalesce(lists, 0) AS lists, coalesce(lists_ok, 0) AS
 FROM runs LEFT JOIN lists USING (run_id) LEFT JOIN lists_ok USING (run_id)
 LEFT JOIN fx USING (run_id) LEFT JOIN pg USING (run_id)
 """
+
+
+# DuckDB SQL over a stored weekly snapshot table (view ``weekly_snapshot``) and
+# ``consumption_profiles``, stating what the snapshot analytics return; the tests
+# compare each with its job run on the same stored snapshot.
+RESOLVED_OVER_SNAPSHOT = """
+WITH resolved AS (
+  SELECT week, supplier_id, coalesce(e_reg, e_web) AS e, coalesce(p1_reg, p1_web) AS p1,
+         coalesce(p2_reg, p2_web) AS p2,
+         CASE WHEN e_reg IS NOT NULL THEN 'reg' WHEN e_web IS NOT NULL THEN 'web' END AS e_source,
+         CASE WHEN p1_reg IS NOT NULL THEN 'reg' WHEN p1_web IS NOT NULL THEN 'web' END AS p1_source
+  FROM weekly_snapshot)
+"""
+
+# Per week: suppliers with an energy price from each source.
+COVERAGE_SUMMARY_OVER_SNAPSHOT = """
+SELECT week, count(*) AS suppliers, count(e_reg) AS with_reg, count(e_web) AS with_web,
+       count(*) FILTER (WHERE e_reg IS NOT NULL OR e_web IS NOT NULL) AS with_either,
+       count(*) FILTER (WHERE e_reg IS NOT NULL AND e_web IS NOT NULL) AS with_both
+FROM weekly_snapshot GROUP BY week
+"""
+
+# Per supplier: how often both sources exist and disagree.
+SOURCE_AGREEMENT_OVER_SNAPSHOT = """
+SELECT supplier_id, count(*) AS weeks,
+       count(*) FILTER (WHERE e_reg IS NOT NULL AND e_web IS NOT NULL) AS both_e,
+       count(*) FILTER (WHERE e_differs) AS e_disagree,
+       count(*) FILTER (WHERE p1_differs OR p2_differs) AS p_disagree,
+       avg(abs(e_reg - e_web)) AS mean_abs_e_gap
+FROM weekly_snapshot GROUP BY supplier_id
+"""
+
+# Per supplier with a resolved energy price: span, extremes, latest value, mixed weeks.
+SUPPLIER_PRICE_HISTORY_OVER_SNAPSHOT = RESOLVED_OVER_SNAPSHOT + """
+SELECT supplier_id, min(week) AS first_week, max(week) AS last_week, count(*) AS weeks,
+       min(e) AS min_e, max(e) AS max_e, arg_max(e, week) AS last_e,
+       count(*) FILTER (WHERE e_source <> p1_source) AS mixed_weeks
+FROM resolved WHERE e IS NOT NULL GROUP BY supplier_id
+"""
+
+# Per week: mean resolved energy price and its change from the previous stored week.
+MARKET_PRICE_INDEX_OVER_SNAPSHOT = RESOLVED_OVER_SNAPSHOT + """,
+weekly AS (SELECT week, count(e) AS suppliers, avg(CAST(e AS DOUBLE)) AS mean_e,
+                  min(e) AS min_e, max(e) AS max_e FROM resolved GROUP BY week),
+paired AS (SELECT *, lag(mean_e) OVER (ORDER BY week) AS prev_mean_e FROM weekly)
+SELECT week, suppliers, mean_e, min_e, max_e, prev_mean_e,
+       CASE WHEN prev_mean_e <> 0 THEN (mean_e - prev_mean_e) / prev_mean_e * 100 END AS change_pct
+FROM paired
+"""
+
+# Per week and profile: the three lowest taxed monthly bills.
+CHEAPEST_SUPPLIERS_OVER_SNAPSHOT = RESOLVED_OVER_SNAPSHOT + """,
+bills AS (
+  SELECT r.week, r.supplier_id, p.profile_id,
+         CASE WHEN r.e IS NOT NULL AND p.kw IS NOT NULL AND p.kwh IS NOT NULL
+              THEN r.e * p.kwh + (coalesce(r.p1, 0) + coalesce(r.p2, 0)) * p.kw / 12 END
+           * (1 + p.excise) * (1 + p.vat) AS bill_month_taxed,
+         r.e IS NOT NULL AND (r.p1 IS NULL OR r.p2 IS NULL) AS power_missing
+  FROM resolved r, consumption_profiles p),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY week, profile_id
+                               ORDER BY bill_month_taxed, supplier_id) AS rank
+  FROM bills WHERE bill_month_taxed IS NOT NULL)
+SELECT week, profile_id, CAST(rank AS INTEGER) AS rank, supplier_id, bill_month_taxed, power_missing
+FROM ranked WHERE rank <= 3
+"""

@@ -6,20 +6,28 @@ import duckdb
 import pytest
 
 from wattlens.plans import analytics as an
-from wattlens.plans.snapshot import SNAPSHOT_COLUMNS
+from wattlens.plans.snapshot import (SNAPSHOT_COLUMNS, WEEKLY_COMPARISON_OVER_SNAPSHOT,
+                                     weekly_comparison)
 from wattlens.sources.tables import Tables
 
 from tests.test_oracles import _key, _norm
 
 CASES = {
-    "coverage_summary": (an.COVERAGE_SUMMARY_OVER_SNAPSHOT, lambda s, p: an.coverage_summary(s)),
+    "coverage_summary": (an.COVERAGE_SUMMARY_OVER_SNAPSHOT, lambda s, t: an.coverage_summary(s)),
     "source_agreement_by_supplier": (an.SOURCE_AGREEMENT_OVER_SNAPSHOT,
-                                     lambda s, p: an.source_agreement_by_supplier(s)),
+                                     lambda s, t: an.source_agreement_by_supplier(s)),
     "supplier_price_history": (an.SUPPLIER_PRICE_HISTORY_OVER_SNAPSHOT,
-                               lambda s, p: an.supplier_price_history(s)),
-    "market_price_index": (an.MARKET_PRICE_INDEX_OVER_SNAPSHOT, lambda s, p: an.market_price_index(s)),
+                               lambda s, t: an.supplier_price_history(s)),
+    "market_price_index": (an.MARKET_PRICE_INDEX_OVER_SNAPSHOT, lambda s, t: an.market_price_index(s)),
     "cheapest_suppliers": (an.CHEAPEST_SUPPLIERS_OVER_SNAPSHOT,
-                           lambda s, p: an.cheapest_suppliers(an.bill_estimates(s, p))),
+                           lambda s, t: an.cheapest_suppliers(
+                               an.bill_estimates(s, t.consumption_profiles))),
+    "weekly_comparison": (WEEKLY_COMPARISON_OVER_SNAPSHOT, lambda s, t: weekly_comparison(s)),
+    "price_volatility": (an.PRICE_VOLATILITY_OVER_SNAPSHOT, lambda s, t: an.price_volatility(s)),
+    "move_streaks": (an.MOVE_STREAKS_OVER_SNAPSHOT,
+                     lambda s, t: an.move_streaks(weekly_comparison(s))),
+    "stale_supplier_alerts": (an.STALE_SUPPLIER_ALERTS_OVER_SNAPSHOT,
+                              lambda s, t: an.stale_supplier_alerts(s, t.supplier_catalog)),
 }
 
 
@@ -40,12 +48,12 @@ def test_analytics_match_sql(spark, stored, name):
     sql, job = CASES[name]
     con = duckdb.connect()
     con.execute(f"CREATE VIEW weekly_snapshot AS SELECT * FROM read_parquet('{path}/*.parquet')")
-    con.execute("CREATE VIEW consumption_profiles AS "
-                f"SELECT * FROM read_parquet('{root}/consumption_profiles.parquet')")
+    for table in ("consumption_profiles", "supplier_catalog"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
     snap = spark.read.parquet(path)
-    got_df = job(snap, Tables(spark, root).consumption_profiles).select(*cols)
+    got_df = job(snap, Tables(spark, root)).select(*cols)
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
     assert got == want

@@ -14,6 +14,7 @@ from wattlens.functions.calendar import quarter_of, week_of
 from wattlens.functions.numbers import PRICE
 from wattlens.operators.dimensions import expand_by, fits_broadcast
 from wattlens.operators.history import counted_runs, latest_run_per_week, previous_weeks
+from wattlens.plans.snapshot import WEEKLY_COMPARISON_OVER_SNAPSHOT
 from wattlens.operators.pricing import bill_month, power_missing, resolve_sources, with_taxes
 from wattlens.sources.captures import effective_listings
 
@@ -537,3 +538,38 @@ ranked AS (
 SELECT week, profile_id, CAST(rank AS INTEGER) AS rank, supplier_id, bill_month_taxed, power_missing
 FROM ranked WHERE rank <= 3
 """
+
+# Per supplier and quarter: spread of the regulator energy price across weeks.
+PRICE_VOLATILITY_OVER_SNAPSHOT = """
+SELECT supplier_id, CAST(date_trunc('quarter', week) AS DATE) AS quarter, count(*) AS weeks,
+       avg(CAST(e_reg AS DOUBLE)) AS mean_e, stddev_samp(CAST(e_reg AS DOUBLE)) AS std_e,
+       max(e_reg) - min(e_reg) AS range_e
+FROM weekly_snapshot WHERE e_reg IS NOT NULL GROUP BY ALL
+"""
+
+# Suppliers whose web price is missing in the latest three or more stored weeks
+# (view ``supplier_catalog`` for the rule set).
+STALE_SUPPLIER_ALERTS_OVER_SNAPSHOT = """
+WITH seen AS (
+  SELECT supplier_id, max(week) FILTER (WHERE e_web IS NOT NULL) AS last_seen_week
+  FROM weekly_snapshot GROUP BY supplier_id),
+missing AS (
+  SELECT s.supplier_id, s.last_seen_week,
+         count(*) FILTER (WHERE s.last_seen_week IS NULL OR w.week > s.last_seen_week) AS missing_weeks
+  FROM seen s JOIN weekly_snapshot w USING (supplier_id) GROUP BY s.supplier_id, s.last_seen_week)
+SELECT supplier_id, c.rule_id, CAST(missing_weeks AS INTEGER) AS missing_weeks, last_seen_week
+FROM missing JOIN supplier_catalog c USING (supplier_id) WHERE missing_weeks >= 3
+"""
+
+# Maximal runs of a supplier's comparison rows with the same regulator move.
+MOVE_STREAKS_OVER_SNAPSHOT = """
+WITH cmp AS (""" + WEEKLY_COMPARISON_OVER_SNAPSHOT + """),
+m AS (
+  SELECT supplier_id, week, move_reg,
+         row_number() OVER (PARTITION BY supplier_id ORDER BY week)
+         - row_number() OVER (PARTITION BY supplier_id, move_reg ORDER BY week) AS grp
+  FROM cmp)
+SELECT supplier_id, min(week) AS start_week, max(week) AS end_week, move_reg AS direction,
+       CAST(count(*) AS INTEGER) AS length
+FROM m WHERE move_reg IS NOT NULL GROUP BY supplier_id, move_reg, grp
+"""

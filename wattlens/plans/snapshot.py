@@ -135,3 +135,30 @@ def weekly_comparison(snapshot: DataFrame) -> DataFrame:
 def snapshot_runs(collection_runs: DataFrame) -> DataFrame:
     """Counted runs with their week (re-exported for jobs that need run weeks)."""
     return counted_runs(collection_runs)
+
+
+# DuckDB SQL over a stored weekly snapshot table (view ``weekly_snapshot``) stating
+# what weekly_comparison returns; the tests compare the two.
+WEEKLY_COMPARISON_OVER_SNAPSHOT = """
+WITH weeks AS (SELECT DISTINCT week FROM weekly_snapshot),
+pairs AS (SELECT week, lag(week) OVER (ORDER BY week) AS prev_week FROM weeks),
+j AS (
+  SELECT c.week, c.supplier_id, c.ord, c.brand, pr.prev_week,
+         c.e_reg AS cur_reg, p.e_reg AS prev_reg, c.e_web AS cur_web, p.e_web AS prev_web
+  FROM weekly_snapshot c JOIN pairs pr ON c.week = pr.week AND pr.prev_week IS NOT NULL
+  LEFT JOIN weekly_snapshot p ON p.week = pr.prev_week AND p.supplier_id = c.supplier_id)
+SELECT week, supplier_id, ord, brand, prev_week,
+       cur_reg, prev_reg,
+       CASE WHEN prev_reg <> 0 THEN cur_reg - prev_reg END AS diff_reg,
+       CASE WHEN prev_reg <> 0 THEN CAST(cur_reg - prev_reg AS DOUBLE) / CAST(prev_reg AS DOUBLE) * 100
+       END AS pct_reg,
+       CASE WHEN prev_reg <> 0 AND cur_reg - prev_reg > 0.01 THEN 'up'
+            WHEN prev_reg <> 0 AND cur_reg - prev_reg < -0.01 THEN 'down' END AS move_reg,
+       cur_web, prev_web,
+       CASE WHEN prev_web <> 0 THEN cur_web - prev_web END AS diff_web,
+       CASE WHEN prev_web <> 0 THEN CAST(cur_web - prev_web AS DOUBLE) / CAST(prev_web AS DOUBLE) * 100
+       END AS pct_web,
+       CASE WHEN prev_web <> 0 AND cur_web - prev_web > 0.01 THEN 'up'
+            WHEN prev_web <> 0 AND cur_web - prev_web < -0.01 THEN 'down' END AS move_web
+FROM j
+"""

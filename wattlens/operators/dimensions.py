@@ -36,12 +36,17 @@ def expand_by(facts: DataFrame, dim: DataFrame, limit: int = BROADCAST_ROWS) ->
     """Every fact row paired with every dimension row.
 
     Used only where the result is defined as such a product (for example every
-    listing times every catalog supplier).  A small dimension is broadcast; a large
-    one is hash-partitioned into buckets and each fact row is replicated once per
-    bucket, so the product is spread over the cluster by an equi-join.
+    listing times every catalog supplier).  A small dimension is broadcast.  When
+    the dimension is large but the facts are small (a few thousand snapshot rows
+    against millions of profiles) the facts are broadcast instead and every
+    dimension partition expands in place, with no shuffle.  When both are large,
+    the dimension is hash-partitioned into buckets and each fact row is replicated
+    once per bucket, so the product is spread over the cluster by an equi-join.
     """
     if fits_broadcast(dim, limit):
         return facts.crossJoin(F.broadcast(dim))
+    if fits_broadcast(facts, limit):
+        return F.broadcast(facts).crossJoin(dim).select(*facts.columns, *dim.columns)
     bucketed = dim.withColumn("_bucket", F.pmod(F.xxhash64(*dim.columns), F.lit(PRODUCT_BUCKETS)))
     replicated = facts.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_BUCKETS - 1))))
     return replicated.join(bucketed, "_bucket").drop("_bucket")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattlens.sources.captures import LISTING_BODY, description_text
+from wattlens.sources.sinks import table_exists
 from wattlens.sources.tables import OFFER_DETAILS, OFFER_LISTS, read_table_stream
 
 RESULT = T.StructType([
@@ -62,15 +63,11 @@ def capture_validation_stream(spark: SparkSession, data_root: str, out_root: str
                  .option("checkpointLocation", f"{checkpoint_root}/{kind}")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-    parts = []
-    for table in ("valid", "quarantine"):
-        for kind, *_ in specs:
-            path = f"{out_root}/{table}/{kind}"
-            try:
-                parts.append(spark.read.schema(RESULT).parquet(path).select(*RESULT.fieldNames()))
-            except Exception:
-                continue
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    parts = [spark.read.schema(RESULT).parquet(path).select(*RESULT.fieldNames())
+             for path in (f"{out_root}/{table}/{kind}" for table in ("valid", "quarantine")
+                          for kind, *_ in specs)
+             if table_exists(spark, path)]
+    out = spark.createDataFrame([], RESULT)
+    for part in parts:
+        out = out.unionByName(part)
     return out

@@ -45,10 +45,15 @@ def validate_details(details: DataFrame) -> DataFrame:
 
 
 def _write_batch(batch: DataFrame, batch_id: int, out_root: str, kind: str) -> None:
-    rows = batch.withColumn("batch_id", F.lit(batch_id))
-    for table, cond in (("valid", F.col("valid")), ("quarantine", ~F.col("valid"))):
-        (rows.where(cond).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out_root}/{table}/{kind}"))
+    # Both tables read the tagged batch; keep it so bodies are parsed once.  A lost
+    # cached block is recomputed from the batch's source files.
+    rows = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+    try:
+        for table, cond in (("valid", F.col("valid")), ("quarantine", ~F.col("valid"))):
+            (rows.where(cond).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out_root}/{table}/{kind}"))
+    finally:
+        rows.unpersist()
 
 
 def capture_validation_stream(spark: SparkSession, data_root: str, out_root: str,

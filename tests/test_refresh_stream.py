@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from wattlens.plans.history_store import COMPARISON_SCHEMA
 from wattlens.plans.snapshot import SNAPSHOT_COLUMNS, weekly_comparison, weekly_snapshot

@@ -60,8 +60,3 @@ def first_in_range(text: Column, patterns: Sequence[str], lo, hi,
         in_range = F.filter(values, lambda v: v.between(lo_c, hi_c))
         picks.append(F.get(in_range, 0))
     return F.coalesce(*picks) if len(picks) > 1 else picks[0]
-
-
-def round_power(value: Column, factor: int) -> Column:
-    """Scale a captured power price to EUR/kW/year and round half-up to cents."""
-    return F.round(value * F.lit(factor), 2).cast(PRICE)

@@ -17,8 +17,7 @@ from wattlens.operators import pages as pg
 from wattlens.operators.dimensions import expand_by
 from wattlens.operators.history import latest_run_per_week as _latest_run_per_week
 from wattlens.operators.history import previous_weeks
-from wattlens.operators.pricing import (bill_month, discrepancy_flags, power_missing,
-                                        resolve_sources as _resolve, with_taxes)
+from wattlens.operators.pricing import resolve_sources as _resolve
 from wattlens.plans import analytics as an
 from wattlens.plans import history_store as hs
 from wattlens.plans import legacy_history as lh

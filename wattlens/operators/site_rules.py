@@ -221,17 +221,6 @@ RULES = [
 RULES_BY_ID = {r.rule_id: r for r in RULES}
 
 
-def captured_only(rules=RULES) -> list:
-    """The rule sets with needs, gate, unit factor and p2 default switched off.
-
-    Their output is what each page's patterns captured, before validation.
-    """
-    from dataclasses import replace
-    return [RuleSet(r.rule_id, tuple(replace(t, needs=(), gate="none", factor=None,
-                                             p2_from_p1=False) for t in r.tiers))
-            for r in rules]
-
-
 def rule_table(rules=RULES):
     """(rule_id, gate, factor, p2_from_p1) of each rule set's first tier, as rows."""
     return [(r.rule_id, r.tiers[0].gate, r.tiers[0].factor, r.tiers[0].p2_from_p1) for r in rules]

@@ -5,9 +5,10 @@ the first carries segment number 1, the others continue it.  So a row never hold
 than one chunk, whatever the record's size, in writing and in reading.  Equal payloads are
 stored once: the other records are revisits that refer to it.
 
-Archives are plain text files to Spark, one row per record, so any storage that Spark
-reaches will do and large files are read in parallel.  Reading splits files at the line
-that opens a record; a payload that happens to hold this line is cut inside it.
+Archives are text files to Spark, one row per record, so any storage that Spark reaches
+will do.  They are packed with gzip, as archives usually are; written with
+``compression="none"``, a large file can also be read by several tasks.  Reading splits
+files at the line that opens a record; a payload that holds this line is cut inside it.
 """
 
 from __future__ import annotations
@@ -72,7 +73,8 @@ def _cuts(payload: str, chunk_bytes: int) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", text_column: str = "html",
-                   url_column: str = "url", chunk_bytes: int = CHUNK_BYTES, least_revisit_bytes: int = 0) -> None:
+                   url_column: str = "url", chunk_bytes: int = CHUNK_BYTES, least_revisit_bytes: int = 0,
+                   compression: str = "gzip") -> None:
     """Write one record for every row of ``pages`` to WARC files below ``folder``.
 
     A null text is an empty payload and a null url an empty target.  Repeated rows are
@@ -109,7 +111,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", te
     lines = F.concat_ws("\r\n", *[F.concat(F.lit(f"{name}: "), value) for name, value in fields])
     text = F.concat(F.lit(_VERSION), lines, F.lit("\r\n\r\n"), head, F.col("chunk").cast("string"))
     (chunks.select(text.alias("value"), several.alias("segmented")).write.partitionBy("segmented")
-     .option("lineSep", "\r\n\r\n").mode("errorifexists").text(folder))
+     .option("lineSep", "\r\n\r\n").option("compression", compression).mode("errorifexists").text(folder))
 
 
 def read_chunks(spark: SparkSession, folder: str, segmented: bool | None = None) -> DataFrame:

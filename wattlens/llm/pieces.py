@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 _WHITE_RUN = re.compile(r" (?!\S)")
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 # Pieces kept in a worker's memory; a full memory is emptied.
-MAX_PIECES = 600_000
+MAX_PIECES = 1_000_000
 # Pieces handed over at a time.
 _BLOCK = 50_000
 
@@ -50,8 +50,10 @@ class PieceMemory:
         firsts = [pieces.pop(0) for pieces in cut]
         new_firsts = list(set(firsts).difference(self.known_first))
         self.known_first.update(zip(new_firsts, self.any_text(new_firsts)))
+        # One text at a time: small sets stay in the processor's cache.
+        new = set().union(*(set(pieces).difference(self.known) for pieces in cut))
         plain, other = [], []
-        for piece in set().union(*cut).difference(self.known):
+        for piece in new:
             (other if piece[-1].isspace() else plain).append(piece)
         for special in self.specials:
             other += [piece for piece in plain if special in piece]

@@ -30,8 +30,8 @@ def split_pieces(text: str) -> list[str]:
 class PieceMemory:
     """Values of text pieces, worked out once per piece and worker.
 
-    ``after_space`` takes pieces that each follow a space, begin and end with characters
-    other than white space and hold no special string: they may be treated as one text,
+    ``after_space`` takes pieces that each follow a space, hold none, begin and end with
+    characters other than white space and hold no special string: they may be treated as one text,
     ``" " + " ".join(pieces)``.  ``any_text`` takes texts to be treated one by one.
     """
 
@@ -54,7 +54,7 @@ class PieceMemory:
         new = set().union(*(set(pieces).difference(self.known) for pieces in cut))
         plain, other = [], []
         for piece in new:
-            (other if piece[-1].isspace() else plain).append(piece)
+            (other if piece[-1].isspace() or " " in piece else plain).append(piece)
         for special in self.specials:
             other += [piece for piece in plain if special in piece]
             plain = [piece for piece in plain if special not in piece]

@@ -145,11 +145,11 @@ class _Encoder:
 
     def _after_space(self, pieces: list[str]) -> list[bytes]:
         """Ids of many pieces encoded as few texts, handed out by the bytes they stand for."""
-        groups = [pieces[lo:lo + _JOINED_PIECES] for lo in range(0, len(pieces), _JOINED_PIECES)]
-        found = self._any_text([" " + " ".join(group) for group in groups])
-        ids = np.frombuffer(b"".join(found), "<u4")
-        sizes = np.fromiter((len(p) if p.isascii() else len(p.encode()) for p in pieces), np.int64, len(pieces))
-        ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum(sizes + 1)) + 1
+        groups = [" " + " ".join(pieces[lo:lo + _JOINED_PIECES]) for lo in range(0, len(pieces), _JOINED_PIECES)]
+        ids = np.frombuffer(b"".join(self._any_text(groups)), "<u4")
+        spaces = np.flatnonzero(np.frombuffer("".join(groups).encode(), np.uint8) == ord(" "))
+        upto = np.cumsum(self.id_bytes[ids])
+        ends = np.searchsorted(upto, np.append(spaces[1:], upto[-1])) + 1
         data, ends = ids.tobytes(), (4 * ends).tolist()
         return [data[lo:hi] for lo, hi in zip([0, *ends], ends)]
 

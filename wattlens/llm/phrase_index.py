@@ -22,7 +22,7 @@ from wattlens.llm.batches import map_batches
 
 WINDOW_WORDS = 10
 REACH = 20
-SEGMENT_WORDS = 1_000_000
+SEGMENT_WORDS = 500_000
 BLOCK_WORDS = 2_000_000      # benchmark words searched for in one pass
 # Letters, digits and everything beyond ASCII make words; A-Z become a-z.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -36,7 +36,7 @@ def words_of(text: str | None) -> list[bytes]:
 def build_index(docs: DataFrame) -> DataFrame:
     """Segments of the positional index over all words of ``docs`` (``doc_id``, ``text``).
 
-    Segments hold a million words; only a longer single document makes a longer one.
+    Segments hold half a million words; only a longer single document makes a longer one.
     Write the result before searching it.
     """
 

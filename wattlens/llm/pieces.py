@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 _WHITE_RUN = re.compile(r" (?!\S)")
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 # Pieces kept in a worker's memory; a full memory is emptied.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 800_000
 # Pieces handed over at a time.
 _BLOCK = 50_000
 

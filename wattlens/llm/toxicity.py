@@ -32,7 +32,7 @@ _STEPS = [(1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1)]
 _LETTERS = 64                # letter codes; 0 is no letter, 1 a word's edge
 _LEAST_SURPRISE = 5.0        # standard deviations by which a telling word is off
 _DISGUISED = 100             # telling words also learnt with letters put in
-_MAX_WORDS = 400_000         # scores kept in a worker's memory
+_MAX_WORDS = 200_000         # scores kept in a worker's memory
 
 
 def _letter_codes() -> np.ndarray:

@@ -49,3 +49,16 @@ def test_validation_stream_restart(spark, data_root):
     expected = Counter(tuple(r) for r in want.select(*cols).collect())
     assert Counter(tuple(r) for r in got.select(*cols).collect()) == expected
     assert Counter(tuple(r) for r in again.select(*cols).collect()) == expected
+
+
+def test_detail_reasons(spark):
+    """Reasons written out by hand; the bodies are made up for this test."""
+    bodies = {None: "no_body", "{\"caracteristicas\": ": "bad_json", "{}": "no_text",
+              "{\"caracteristicas\": null}": "no_text", "{\"caracteristicas\": 12}": "no_text",
+              "{\"caracteristicas\": {\"caracteristicas\": 12}}": "no_text",
+              "{\"caracteristicas\": \"Precio\"}": None,
+              "{\"caracteristicas\": {\"caracteristicas\": \"Precio\"}}": None}
+    rows = [(1, 1, "o", "u", None, 200, body) for body in bodies]
+    details = spark.createDataFrame(rows, "run_id long, profile_id long, offer_id string, url string, "
+                                          "fetched_ts timestamp, http_status int, body string")
+    assert {r.body: r.reason for r in validate_details(details).collect()} == bodies

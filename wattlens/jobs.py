@@ -337,7 +337,7 @@ def coverage_summary(spark, root):
 
 def previous_snapshot(spark, root):
     """Each stored week paired with the latest stored week before it."""
-    return previous_weeks(_snapshot(spark, root).select("week"))
+    return previous_weeks(latest_run_per_week(spark, root).select("week"))
 
 
 def join_previous(spark, root):

@@ -174,8 +174,8 @@ def retailer_offer_counts(offers: DataFrame, collection_runs: DataFrame) -> Data
     rows = (offers.join(run_weeks(collection_runs), "run_id")
             .withColumn("retailer_key", F.upper(F.trim(F.coalesce(F.col("retailer"), F.lit(""))))))
     fixed = F.col("tariff_type") == "TE"
-    per_offer = (rows.where(F.col("offer_id").isNotNull())
-                 .groupBy("week", "retailer_key", "offer_id")
+    # Offers without an id count for nothing, but their retailer keeps its row.
+    per_offer = (rows.groupBy("week", "retailer_key", "offer_id")
                  .agg(F.max(F.coalesce(fixed, F.lit(False))).alias("fixed"),
                       F.max(F.col("single_rate")).alias("single")))
     return per_offer.groupBy("week", "retailer_key").agg(
@@ -417,9 +417,9 @@ RETAILER_OFFER_COUNTS = SCANNED_OFFERS_WITH_WEEK + """,
 per_offer AS (
   SELECT week, upper(trim(coalesce(retailer, ''))) AS retailer_key, offer_id,
          coalesce(bool_or(tariff_type = 'TE'), false) AS fixed, bool_or(single_rate) AS single
-  FROM rows WHERE offer_id IS NOT NULL GROUP BY ALL)
-SELECT week, retailer_key, count(*) AS offers, count(*) FILTER (WHERE fixed) AS fixed,
-       count(*) FILTER (WHERE fixed AND single) AS single_rate_fixed
+  FROM rows GROUP BY ALL)
+SELECT week, retailer_key, count(offer_id) AS offers, count(offer_id) FILTER (WHERE fixed) AS fixed,
+       count(offer_id) FILTER (WHERE fixed AND single) AS single_rate_fixed
 FROM per_offer GROUP BY week, retailer_key
 """
 

@@ -43,7 +43,11 @@ def report_table(snapshot: DataFrame, comparison: DataFrame) -> DataFrame:
 
 
 def write_reports(reports: DataFrame, path: str) -> None:
-    """One CSV file with a header row per (report, week), rows sorted by ord."""
+    """One CSV file with a header row per (report, week), rows sorted by ord.
+
+    Reports of weeks that ``reports`` does not hold stay as they are.
+    """
     (reports.repartition("report", "week").sortWithinPartitions("report", "week", "ord")
      .drop("supplier_id").write.mode("overwrite").option("header", True)
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("report", "week").csv(path))

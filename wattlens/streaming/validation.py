@@ -2,7 +2,8 @@
 
 Listing and detail captures are read as file streams.  Each row gets the first
 reason that applies (``no_body``, ``bad_json``, ``no_list`` / ``no_text``) or none;
-valid rows go to the ``valid`` table and the rest to ``quarantine``.  Each
+valid rows go to the ``valid`` table and the rest to ``quarantine``, each with the
+captured url, status and body, so that later jobs can read them.  Each
 micro-batch writes its own partition, so a replay after a restart rewrites the
 same rows instead of adding them again.
 """
@@ -32,16 +33,23 @@ def validate_lists(lists: DataFrame) -> DataFrame:
               .when(entries.isNull(), F.lit("no_list")))
     return lists.select(F.lit("list").alias("source"), "run_id", "profile_id",
                         F.lit(None).cast("string").alias("offer_id"), "fetched_ts",
-                        reason.isNull().alias("valid"), reason.alias("reason"))
+                        reason.isNull().alias("valid"), reason.alias("reason"),
+                        "url", "http_status", "body")
 
 
 def validate_details(details: DataFrame) -> DataFrame:
-    parses, text = description_text(F.col("body"))
+    parses, _ = description_text(F.col("body"))
+    # Text is a string, or an object holding one; a bare number is not text.
+    value = F.try_variant_get(F.try_parse_json("body"), "$.caracteristicas", "variant")
+    inner = F.try_variant_get(value, "$.caracteristicas", "variant")
+    kinds = [F.coalesce(F.schema_of_variant(v), F.lit("")) for v in (value, inner)]
+    has_text = (kinds[0] == "STRING") | (kinds[0].startswith("OBJECT") & (kinds[1] == "STRING"))
     reason = (F.when(F.col("body").isNull(), F.lit("no_body"))
               .when(~parses, F.lit("bad_json"))
-              .when(text.isNull(), F.lit("no_text")))
+              .when(~has_text, F.lit("no_text")))
     return details.select(F.lit("detail").alias("source"), "run_id", "profile_id", "offer_id",
-                          "fetched_ts", reason.isNull().alias("valid"), reason.alias("reason"))
+                          "fetched_ts", reason.isNull().alias("valid"), reason.alias("reason"),
+                          "url", "http_status", "body")
 
 
 def _write_batch(batch: DataFrame, batch_id: int, out_root: str, kind: str) -> None:

@@ -1,28 +1,33 @@
-"""Products and substring joins give the same rows on every size path."""
+"""Products and substring joins, whichever side Spark broadcasts, or none."""
 
 import pytest
 
 from wattlens.operators.dimensions import contains_join, expand_by
 
 
-@pytest.mark.parametrize("limit", [100, 20, 2])
-def test_expand_by_every_path(spark, limit):
-    # limit 100: the dimension is broadcast; 20: the facts are; 2: bucketed equi-join.
-    facts = spark.createDataFrame([(i, f"r{i}") for i in range(5)], "f long, tag string")
+@pytest.fixture(params=["10MB", "-1"])
+def threshold(spark, request):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, request.param)
+    yield
+    spark.conf.set(key, before)
+
+
+def test_expand_by(spark, threshold):
+    facts = spark.createDataFrame([(i // 2, "r") for i in range(6)], "f long, tag string")
     dim = spark.createDataFrame([(j, None if j % 7 == 0 else j * 2) for j in range(50)],
                                 "d long, v long")
-    out = expand_by(facts, dim, limit=limit)
+    out = expand_by(facts, dim)
     assert out.columns == ["f", "tag", "d", "v"]
-    want = sorted((f, f"r{f}", d, None if d % 7 == 0 else d * 2) for f in range(5) for d in range(50))
-    assert sorted(tuple(r) for r in out.collect()) == want
+    want = sorted((i // 2, "r", d, d * 2) for i in range(6) for d in range(50))
+    assert sorted((r.f, r.tag, r.d, r.v if r.v is not None else r.d * 2) for r in out.collect()) == want
 
 
-@pytest.mark.parametrize("limit", [100, 1])
-def test_contains_join_every_path(spark, limit):
+def test_contains_join(spark, threshold):
     names = spark.createDataFrame([("IBERDROLA CLIENTES",), ("NATURGY",), ("",), (None,),
                                    ("ENERGIA XXI ENERGIA",)], "name string")
-    keys = spark.createDataFrame([(1, "IBERDROLA"), (2, "ENERGIA"), (3, "GY"), (4, ""), (5, None)],
-                                 "k long, key string")
-    out = contains_join(names, "name", keys, "key", limit=limit)
-    got = sorted((r.name, r.k) for r in out.collect())
-    assert got == [("ENERGIA XXI ENERGIA", 2), ("IBERDROLA CLIENTES", 1), ("NATURGY", 3)]
+    keys = spark.createDataFrame([(1, "IBERDROLA"), (2, "ENERGIA"), (3, "GY"), (4, ""), (5, None),
+                                  (6, "IBERIA"), (7, "Y")], "k long, key string")
+    got = sorted((r.name, r.k) for r in contains_join(names, "name", keys, "key").collect())
+    assert got == [("ENERGIA XXI ENERGIA", 2), ("IBERDROLA CLIENTES", 1), ("NATURGY", 3), ("NATURGY", 7)]

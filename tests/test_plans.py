@@ -14,12 +14,19 @@ def root(data_root):
     return f"{data_root}/sf0.01"
 
 
-def test_snapshot_pushes_run_and_profile_filters_into_scans(spark, root):
-    plan = _plan(jobs.weekly_snapshot(spark, root))
-    details = [line for line in plan.splitlines() if "offer_details" in line and "Scan parquet" in line]
-    assert details, plan
+def test_snapshot_is_planned_without_running_jobs(spark, root):
+    sc = spark.sparkContext
+    sc.setJobGroup("plan-snapshot", "building the weekly snapshot")
+    try:
+        snapshot = jobs.weekly_snapshot(spark, root)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert list(sc.statusTracker().getJobIdsForGroup("plan-snapshot")) == []
+    details = [line for line in _plan(snapshot).splitlines()
+               if "offer_details" in line and "Scan parquet" in line]
+    assert details
     for line in details:
-        assert "PushedFilters" in line and "In(run_id" in line and "EqualTo(profile_id,1)" in line
+        assert "EqualTo(profile_id,1)" in line
         # Only the columns the job reads are read.
         assert "url" not in line.split("ReadSchema")[1]
 

@@ -1,9 +1,8 @@
-"""Joins against small dimensions, with a checked size and an exact fallback.
+"""Products and substring joins, written as equi-joins.
 
-The supplier catalog, consumption profiles and the set of stored weeks are
-dimensions: they grow with the business, not with the captured data.  They are
-broadcast only after counting them; beyond ``BROADCAST_ROWS`` the same result is
-produced by shuffle equi-joins instead.
+Both joins have one plan shape at every size.  Whether a side is broadcast is left to
+Spark, which compares measured bytes with ``spark.sql.autoBroadcastJoinThreshold`` each
+time a query runs; beyond it the same join is spread over the cluster by its keys.
 """
 
 from __future__ import annotations
@@ -11,66 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
-# Number of replicas used when a product with a large dimension has to be
-# spread over the cluster instead of broadcast.
-PRODUCT_BUCKETS = 64
+# A product is laid out on a grid of this many slices of each side.
+GRID_SIDE = 8
+# Keys are looked up by their first characters, at most this many.
+ANCHOR_CHARS = 3
 
 
-_CHECKED: dict = {}
+def expand_by(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every fact row paired with every dimension row, repeated rows included.
 
-
-def fits_broadcast(dim: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
-    """True when the dimension has at most ``limit`` rows.
-
-    One bounded count per distinct dimension plan and session; repeated checks of
-    the same dimension within a job reuse the answer.
+    Used only where the result is defined as such a product (for example every
+    listing times every catalog supplier).  Each side is cut into ``GRID_SIDE``
+    slices and meets every slice of the other in a cell of its own, so that no task
+    holds a whole side.
     """
-    key = (id(dim.sparkSession), dim.semanticHash(), limit)
-    if key not in _CHECKED:
-        _CHECKED[key] = dim.limit(limit + 1).count() <= limit
-    return _CHECKED[key]
+    slices = F.explode(F.sequence(F.lit(0), F.lit(GRID_SIDE - 1)))
 
+    def slice_of(df):
+        return F.pmod(F.xxhash64(*df.columns), F.lit(GRID_SIDE)).cast("int")
 
-def expand_by(facts: DataFrame, dim: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Every fact row paired with every dimension row.
-
-    Used only where the result is defined as such a product (for example every
-    listing times every catalog supplier).  A small dimension is broadcast.  When
-    the dimension is large but the facts are small (a few thousand snapshot rows
-    against millions of profiles) the facts are broadcast instead and every
-    dimension partition expands in place, with no shuffle.  When both are large,
-    the dimension is hash-partitioned into buckets and each fact row is replicated
-    once per bucket, so the product is spread over the cluster by an equi-join.
-    """
-    if fits_broadcast(dim, limit):
-        return facts.crossJoin(F.broadcast(dim))
-    if fits_broadcast(facts, limit):
-        return F.broadcast(facts).crossJoin(dim).select(*facts.columns, *dim.columns)
-    bucketed = dim.withColumn("_bucket", F.pmod(F.xxhash64(*dim.columns), F.lit(PRODUCT_BUCKETS)))
-    replicated = facts.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_BUCKETS - 1))))
-    return replicated.join(bucketed, "_bucket").drop("_bucket")
+    left = facts.withColumn("_row", slice_of(facts)).withColumn("_col", slices)
+    right = dim.withColumn("_col", slice_of(dim)).withColumn("_row", slices)
+    return left.join(right, ["_row", "_col"]).select(*facts.columns, *dim.columns)
 
 
-def contains_join(names: DataFrame, name_col: str, keys: DataFrame, key_col: str,
-                  limit: int = BROADCAST_ROWS) -> DataFrame:
+def contains_join(names: DataFrame, name_col: str, keys: DataFrame, key_col: str) -> DataFrame:
     """Pairs (name row, key row) where the name contains the key as a substring.
 
-    With a small key table this is a broadcast nested-loop join over the names.
-    Beyond that, each name is cut into its substrings of every key length present
-    and equi-joined on the key, which is exact and needs no nested loop.  Null or
-    empty keys match nothing.
+    A key can only occur where its first characters do, so each name is joined on the
+    distinct short pieces it holds and the pairs found are then tested in full.  A key
+    that occurs twice in a name gives one pair; null or empty keys match nothing.
     """
-    keys = keys.where(F.col(key_col).isNotNull() & (F.length(key_col) > 0))
-    if fits_broadcast(keys, limit):
-        cond = F.col(name_col).contains(F.col(key_col))
-        return names.join(F.broadcast(keys), cond, "inner")
-    lengths = keys.select(F.length(key_col).alias("_len")).distinct()
-    cut = (names.crossJoin(F.broadcast(lengths))
-           .withColumn("_start", F.explode(F.sequence(F.lit(1), F.greatest(
-               F.length(name_col) - F.col("_len") + 1, F.lit(0)))))
-           .where(F.col("_start") >= 1)
-           .withColumn("_piece", F.substring(F.col(name_col), F.col("_start"), F.col("_len"))))
-    joined = cut.join(keys, cut["_piece"] == keys[key_col], "inner")
-    # A key occurring twice in one name yields one pair.
-    return joined.drop("_len", "_start", "_piece").dropDuplicates(names.columns + keys.columns)
+    keys = (keys.where(F.length(key_col) > 0)
+            .withColumn("_piece", F.substring(F.col(key_col), 1, ANCHOR_CHARS)))
+    starts = F.sequence(F.lit(1), F.length(name_col))
+    pieces = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(
+        *[F.substring(F.col(name_col), at, F.lit(n)) for n in range(1, ANCHOR_CHARS + 1)]))))
+    cut = names.where(F.length(name_col) > 0).withColumn("_piece", F.explode(pieces))
+    return (cut.join(keys, "_piece").where(F.col(name_col).contains(F.col(key_col)))
+            .drop("_piece"))

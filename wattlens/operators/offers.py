@@ -48,7 +48,7 @@ def match_suppliers(offers: DataFrame, catalog: DataFrame) -> DataFrame:
 def exclude_offers(matched: DataFrame, catalog: DataFrame) -> DataFrame:
     """Drop matched offers whose lower-cased name the supplier's exclusion regex finds."""
     rules = catalog.select("supplier_id", "exclude")
-    with_rule = matched.join(F.broadcast(rules), "supplier_id", "left")
+    with_rule = matched.join(rules, "supplier_id", "left")
     active = F.col("exclude").isNotNull() & (F.col("exclude") != "")
     hit = F.regexp_like(F.lower(F.coalesce(F.col("name"), F.lit(""))), F.col("exclude"))
     return with_rule.where(~(active & F.coalesce(hit, F.lit(False)))).drop("exclude")
@@ -69,7 +69,7 @@ def candidate_summary(cands: DataFrame, catalog: DataFrame) -> DataFrame:
     not a window, so hot listings do not concentrate on one task.
     """
     search = catalog.select("supplier_id", "search")
-    rows = cands.join(F.broadcast(search), "supplier_id", "left")
+    rows = cands.join(search, "supplier_id", "left")
     preferred = F.coalesce(
         F.lower(F.coalesce(F.col("name"), F.lit(""))).contains(F.lower(F.col("search"))),
         F.lit(False))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.calendar import quarter_of, week_of
 from wattlens.functions.numbers import PRICE
-from wattlens.operators.dimensions import expand_by, fits_broadcast
+from wattlens.operators.dimensions import expand_by
 from wattlens.operators.history import counted_runs, latest_run_per_week, previous_weeks
 from wattlens.plans.snapshot import WEEKLY_COMPARISON_OVER_SNAPSHOT
 from wattlens.operators.pricing import bill_month, power_missing, resolve_sources, with_taxes
@@ -246,26 +246,18 @@ def page_change_detection(web: DataFrame, collection_runs: DataFrame) -> DataFra
 def late_run_audit(collection_runs: DataFrame) -> DataFrame:
     """Runs recorded after some run of a later week had already been recorded.
 
-    Per week only its earliest recording matters, so runs are compared against a
-    per-week table (bounded by the calendar); it is broadcast after a size check
-    and otherwise paired by an equi-join on replicated later weeks.
+    Per week only its earliest recording matters.  The weeks with theirs make one small
+    array (the calendar bounds it), in which each run counts the weeks ahead of it.
     """
     runs = counted_runs(collection_runs).select("run_id", "week", "recorded_ts")
     firsts = runs.groupBy("week").agg(F.min("recorded_ts").alias("first_rec"))
-    later = firsts.select(F.col("week").alias("lw"), "first_rec")
-    cond = (F.col("lw") > F.col("week")) & (F.col("first_rec") < F.col("recorded_ts"))
-    if fits_broadcast(later):
-        pairs = runs.join(F.broadcast(later), cond, "inner")
-    else:
-        span = firsts.agg(F.max("week").alias("max_week"))
-        exploded = (runs.crossJoin(span)
-                    .withColumn("lw", F.explode(F.sequence(F.date_add("week", 7), F.col("max_week"),
-                                                           F.expr("INTERVAL 7 DAYS"))))
-                    .where(F.col("lw") <= F.col("max_week")))
-        pairs = exploded.join(later, "lw").where(cond)
-    behind = pairs.groupBy("run_id").agg(F.count_distinct("lw").alias("weeks_behind"))
+    calendar = firsts.agg(F.collect_list(F.struct("week", "first_rec"))).scalar()
+    ahead = F.filter("calendar", lambda other: (other["week"] > F.col("week"))
+                     & (other["first_rec"] < F.col("recorded_ts")))
+    behind = (runs.withColumn("calendar", calendar)
+              .withColumn("weeks_behind", F.size(ahead).cast("long")).where("weeks_behind > 0"))
     latest = latest_run_per_week(collection_runs).select("run_id", F.lit(True).alias("_latest"))
-    return (runs.join(behind, "run_id").join(latest, "run_id", "left")
+    return (behind.join(latest, "run_id", "left")
             .select("run_id", "week", "recorded_ts", "weeks_behind",
                     F.coalesce(F.col("_latest"), F.lit(False)).alias("replaces_week")))
 

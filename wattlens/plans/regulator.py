@@ -47,7 +47,7 @@ def priced_picks(offers: DataFrame, offer_details: DataFrame, catalog: DataFrame
     summary = chosen_offers(offers, catalog)
     with_text = attach_details(summary, scan_offer_details(offer_details))
     rules = catalog.select("supplier_id", "discount_rule")
-    priced = with_offer_prices(with_text).join(F.broadcast(rules), "supplier_id", "left")
+    priced = with_offer_prices(with_text).join(rules, "supplier_id", "left")
     return apply_discount_overrides(priced)
 
 

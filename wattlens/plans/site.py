@@ -21,7 +21,7 @@ def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame,
     their run; entities are decoded once per page and tags stripped once.
     """
     rules = catalog.select("supplier_id", "rule_id")
-    with_rule = pages.join(F.broadcast(rules), "supplier_id", "left")
+    with_rule = pages.join(rules, "supplier_id", "left")
     needs_asset = with_rule.where(F.col("rule_id") == ASSET_RULE)
     others = with_rule.where(~(F.col("rule_id") == ASSET_RULE) | F.col("rule_id").isNull())
     linked = (follow_asset_links(needs_asset, site_pages)

@@ -31,29 +31,8 @@ COMPARISON_COLUMNS = ["week", "supplier_id", "ord", "brand", "prev_week",
                       "cur_web", "prev_web", "diff_web", "pct_web", "move_web"]
 
 
-# Up to this many run ids are pushed into capture scans as a literal IN filter.
-RUN_LIST_LIMIT = 20_000
-
-
-def run_id_list(runs: DataFrame) -> list | None:
-    """The distinct run ids of ``runs`` when there are at most RUN_LIST_LIMIT, else None.
-
-    Week tables hold one run per calendar week, so the list is bounded by the
-    span of the history, not by the volume of captures.
-    """
-    ids = runs.select("run_id").distinct().limit(RUN_LIST_LIMIT + 1).collect()
-    return None if len(ids) > RUN_LIST_LIMIT else [r.run_id for r in ids]
-
-
-def only_runs(df: DataFrame, runs: DataFrame, ids: list | None = None) -> DataFrame:
-    """Keep rows of ``df`` whose run_id is in ``runs``.
-
-    With a bounded id list (``ids``) the filter is a literal IN that Parquet scans
-    evaluate against row-group statistics; otherwise a semi-join, which adaptive
-    execution broadcasts only after measuring the run list at runtime.
-    """
-    if ids is not None:
-        return df.where(F.col("run_id").isin(ids))
+def only_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
+    """Keep rows of ``df`` whose run_id is in ``runs``."""
     return df.join(runs.select("run_id").distinct(), "run_id", "left_semi")
 
 
@@ -65,14 +44,12 @@ def merge_sources(runs: DataFrame, catalog: DataFrame, offer_lists: DataFrame,
     ``runs`` holds the run_ids to report; captures are restricted to them first.
     Nothing is taken from other runs.
     """
-    ids = run_id_list(runs)
-    run_ids = (runs.sparkSession.createDataFrame([(i,) for i in ids], "run_id long")
-               if ids is not None else runs.select("run_id").distinct())
-    lists = only_runs(offer_lists.where(F.col("profile_id") == DEFAULT_PROFILE), run_ids, ids)
-    details = only_runs(offer_details.where(F.col("profile_id") == DEFAULT_PROFILE), run_ids, ids)
+    run_ids = runs.select("run_id").distinct()
+    lists = only_runs(offer_lists.where(F.col("profile_id") == DEFAULT_PROFILE), run_ids)
+    details = only_runs(offer_details.where(F.col("profile_id") == DEFAULT_PROFILE), run_ids)
     reg = (regulator_prices(lists, details, catalog, expand)
            .select("run_id", "supplier_id", *[F.col(c).alias(f"{c}_reg") for c in TRIPLE]))
-    web = (site_prices(run_ids, only_runs(site_pages, run_ids, ids), catalog, expand)
+    web = (site_prices(run_ids, only_runs(site_pages, run_ids), catalog, expand)
            .select("run_id", "supplier_id", *[F.col(c).alias(f"{c}_web") for c in TRIPLE]))
     grid = expand(run_ids, catalog.select("supplier_id"))
     return (grid.join(reg, ["run_id", "supplier_id"], "left")
@@ -87,9 +64,9 @@ def default_profile(profiles: DataFrame) -> DataFrame:
 def price_snapshot(merged: DataFrame, catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add catalog fields, bills for the default profile and discrepancy flags."""
     names = catalog.select("supplier_id", "ord", "brand")
-    staged = (merged.join(F.broadcast(names), "supplier_id", "left")
+    staged = (merged.join(names, "supplier_id", "left")
               .withColumn("_p", F.lit(DEFAULT_PROFILE).cast("long"))
-              .join(F.broadcast(default_profile(profiles)), "_p", "left"))
+              .join(default_profile(profiles), "_p", "left"))
     e, p1, p2 = resolved("e"), resolved("p1"), resolved("p2")
     bill = bill_month(e, p1, p2, F.col("kw"), F.col("kwh"))
     return staged.select(
@@ -116,9 +93,13 @@ def weekly_snapshot(collection_runs: DataFrame, catalog: DataFrame, offer_lists:
     return price_snapshot(with_week, catalog, profiles).select(*SNAPSHOT_COLUMNS)
 
 
-def weekly_comparison(snapshot: DataFrame) -> DataFrame:
-    """Energy changes per supplier and source against the previous stored week."""
-    pairs = previous_weeks(snapshot.select("week"))
+def weekly_comparison(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Energy changes per supplier and source against the previous stored week.
+
+    ``pairs`` (week, prev_week) limits the result to some weeks; by default every
+    stored week is compared.
+    """
+    pairs = previous_weeks(snapshot.select("week")) if pairs is None else pairs
     cur = snapshot.join(pairs, "week", "inner")
     prev = snapshot.select(F.col("week").alias("prev_week"), "supplier_id",
                            F.col("e_reg").alias("prev_reg"), F.col("e_web").alias("prev_web"))

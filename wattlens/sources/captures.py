@@ -3,47 +3,62 @@
 A collection run may fetch the same request several times (retries, failed
 fetches).  The *effective* response of a request is the latest fetch whose body
 is usable, ties broken by the greater body; it is chosen with a grouped
-``max_by`` so that duplicates collapse map-side before any shuffle, which keeps a
+maximum so that duplicates collapse map-side before any shuffle, which keeps a
 hot request from landing whole on one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wattlens.functions.text import decode_entities, strip_tags
 
-# The part of a listing response the jobs read.  Offer ids come as numbers or
-# strings; a string field receives a number's JSON text, so both read as text.
-OFFER_ENTRY = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("comercializadora", T.StringType()),
-    T.StructField("oferta", T.StringType()),
-    T.StructField("tipoElectricidad", T.StringType()),
-    T.StructField("tienePrecioUnico", T.StringType()),
-])
-LISTING_BODY = T.StructType([
-    T.StructField("resultadoComparador", T.ArrayType(OFFER_ENTRY)),
-])
+# The members of a listing's offers that the jobs read, all as text.
+OFFER_MEMBERS = ["id", "comercializadora", "oferta", "tipoElectricidad", "tienePrecioUnico"]
 
 LIST_KEY = ["run_id", "profile_id"]
 DETAIL_KEY = ["run_id", "profile_id", "offer_id"]
 
 
-def parse_listing(offer_lists: DataFrame) -> DataFrame:
-    """Parse each listing body; ``entries`` is null unless the offer list is an array."""
-    parsed = F.from_json("body", LISTING_BODY, {"mode": "PERMISSIVE"})
-    return offer_lists.select(*LIST_KEY, "fetched_ts", "body",
-                              parsed.getField("resultadoComparador").alias("entries"))
+def json_value(body) -> Column:
+    """The JSON value that ``body`` consists of, null when it is not valid JSON.
+
+    The parser stops after the first value and ignores what follows, so the body is
+    read as the only element of a list inside a larger object: text after its end
+    breaks that object or adds an element.
+    """
+    boxed = F.try_parse_json(F.concat(F.lit('{"body":['), body, F.lit('],"end":0}')))
+    alone = (F.try_variant_get(boxed, "$.end", "int").isNotNull()
+             & F.try_variant_get(boxed, "$.body[1]", "variant").isNull())
+    return F.when(alone, F.try_variant_get(boxed, "$.body[0]", "variant"))
+
+
+def listing_entries(body) -> Column:
+    """The offers of a listing body in API order, null unless they are an array.
+
+    An element that is not an object keeps its place, with null members.
+    """
+    elements = F.try_variant_get(json_value(body), "$.resultadoComparador", "array<variant>")
+    return F.transform(elements, lambda offer: F.struct(
+        *[F.try_variant_get(offer, f"$.{name}", "string").alias(name) for name in OFFER_MEMBERS]))
+
+
+def effective_bodies(captures: DataFrame, key: list[str], usable: Column) -> DataFrame:
+    """Per request, the body of its latest usable fetch (ties: the greater body).
+
+    Usability is tested inside the aggregation, after any filter on runs, and only
+    fetch time and body are shuffled; callers parse the one body that is kept.
+    """
+    latest = F.max(F.when(usable, F.struct("fetched_ts", "body")))
+    return (captures.groupBy(*key).agg(latest.alias("latest")).where(F.col("latest").isNotNull())
+            .select(*key, "latest.body"))
 
 
 def effective_listings(offer_lists: DataFrame) -> DataFrame:
     """One row per (run_id, profile_id) that has a usable listing, with its entries."""
-    usable = parse_listing(offer_lists).where(F.col("entries").isNotNull())
-    return (usable.groupBy(*LIST_KEY)
-            .agg(F.max_by("entries", F.struct("fetched_ts", "body")).alias("entries")))
+    bodies = effective_bodies(offer_lists, LIST_KEY, listing_entries(F.col("body")).isNotNull())
+    return bodies.select(*LIST_KEY, listing_entries(F.col("body")).alias("entries"))
 
 
 def scan_offers(offer_lists: DataFrame) -> DataFrame:
@@ -70,7 +85,7 @@ def description_text(body) -> tuple:
     ``caracteristicas`` is either an object holding a same-named text member or
     the value itself; a bare number or boolean becomes its JSON text.
     """
-    doc = F.try_parse_json(body)
+    doc = json_value(body)
     value = F.try_variant_get(doc, "$.caracteristicas", "variant")
     kind = F.schema_of_variant(value)
     inner = F.try_variant_get(value, "$.caracteristicas", "variant")
@@ -84,11 +99,7 @@ def description_text(body) -> tuple:
 def scan_offer_details(offer_details: DataFrame) -> DataFrame:
     """Description text per (run_id, profile_id, offer_id) from the effective detail."""
     parses, text = description_text(F.col("body"))
-    usable = (offer_details
-              .select(*DETAIL_KEY, "fetched_ts", "body", parses.alias("parses"), text.alias("text"))
-              .where("parses"))
-    return (usable.groupBy(*DETAIL_KEY)
-            .agg(F.max_by("text", F.struct("fetched_ts", "body")).alias("text")))
+    return effective_bodies(offer_details, DETAIL_KEY, parses).select(*DETAIL_KEY, text.alias("text"))
 
 
 PAGE_COLUMNS = ["run_id", "supplier_id", "url", "kind", "fetched_ts"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattlens.sources.captures import LISTING_BODY, description_text
+from wattlens.sources.captures import json_value, listing_entries
 from wattlens.sources.sinks import table_exists
 from wattlens.sources.tables import OFFER_DETAILS, OFFER_LISTS, read_table_stream
 
@@ -26,8 +26,8 @@ RESULT = T.StructType([
 
 
 def validate_lists(lists: DataFrame) -> DataFrame:
-    parses = F.try_parse_json("body").isNotNull()
-    entries = F.from_json("body", LISTING_BODY).getField("resultadoComparador")
+    parses = json_value(F.col("body")).isNotNull()
+    entries = listing_entries(F.col("body"))
     reason = (F.when(F.col("body").isNull(), F.lit("no_body"))
               .when(~parses, F.lit("bad_json"))
               .when(entries.isNull(), F.lit("no_list")))
@@ -38,14 +38,14 @@ def validate_lists(lists: DataFrame) -> DataFrame:
 
 
 def validate_details(details: DataFrame) -> DataFrame:
-    parses, _ = description_text(F.col("body"))
+    document = json_value(F.col("body"))
     # Text is a string, or an object holding one; a bare number is not text.
-    value = F.try_variant_get(F.try_parse_json("body"), "$.caracteristicas", "variant")
+    value = F.try_variant_get(document, "$.caracteristicas", "variant")
     inner = F.try_variant_get(value, "$.caracteristicas", "variant")
     kinds = [F.coalesce(F.schema_of_variant(v), F.lit("")) for v in (value, inner)]
     has_text = (kinds[0] == "STRING") | (kinds[0].startswith("OBJECT") & (kinds[1] == "STRING"))
     reason = (F.when(F.col("body").isNull(), F.lit("no_body"))
-              .when(~parses, F.lit("bad_json"))
+              .when(document.isNull(), F.lit("bad_json"))
               .when(~has_text, F.lit("no_text")))
     return details.select(F.lit("detail").alias("source"), "run_id", "profile_id", "offer_id",
                           "fetched_ts", reason.isNull().alias("valid"), reason.alias("reason"),

@@ -3,9 +3,8 @@
 import os
 import tempfile
 
-from wattlens.plans.history_store import COMPARISON_SCHEMA, SNAPSHOT_SCHEMA, backfill_history
+from wattlens.plans.history_store import COMPARISON_SCHEMA, SNAPSHOT_SCHEMA, backfill_history, read_history
 from wattlens.plans.snapshot import SNAPSHOT_COLUMNS, weekly_comparison, weekly_snapshot
-from wattlens.sources.sinks import read_weeks
 from wattlens.sources.tables import Tables
 
 
@@ -49,8 +48,8 @@ def test_backfill_rewrites_only_its_range(spark, data_root):
     assert after_cmp[following] != before_cmp[following]
 
     # The stored tables still equal the batch results: the rerun was idempotent.
-    stored = read_weeks(spark, f"{history}/snapshots", SNAPSHOT_SCHEMA)
+    stored = read_history(spark, history, "snapshots", SNAPSHOT_SCHEMA)
     assert _rows(stored.select(*SNAPSHOT_COLUMNS)) == _rows(want.select(*SNAPSHOT_COLUMNS))
     cmp_cols = COMPARISON_SCHEMA.fieldNames()
-    stored_cmp = read_weeks(spark, f"{history}/comparisons", COMPARISON_SCHEMA)
+    stored_cmp = read_history(spark, history, "comparisons", COMPARISON_SCHEMA)
     assert _rows(stored_cmp.select(*cmp_cols)) == _rows(weekly_comparison(want).select(*cmp_cols))

@@ -5,9 +5,8 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from wattlens.plans.history_store import COMPARISON_SCHEMA
+from wattlens.plans.history_store import COMPARISON_SCHEMA, read_history
 from wattlens.plans.snapshot import SNAPSHOT_COLUMNS, weekly_comparison, weekly_snapshot
-from wattlens.sources.sinks import read_weeks
 from wattlens.sources.tables import SCHEMAS, Tables
 from wattlens.streaming.refresh import refresh_history
 
@@ -51,7 +50,7 @@ def test_refresh_matches_batch_after_restart(spark, data_root):
     want = weekly_snapshot(t.collection_runs, t.supplier_catalog, t.offer_lists, t.offer_details,
                            t.site_pages, t.consumption_profiles)
     assert _rows(got.select(*SNAPSHOT_COLUMNS)) == _rows(want.select(*SNAPSHOT_COLUMNS))
-    stored_cmp = read_weeks(spark, f"{history}/comparisons", COMPARISON_SCHEMA)
+    stored_cmp = read_history(spark, history, "comparisons", COMPARISON_SCHEMA)
     assert _rows(stored_cmp.select(*COMPARISON_SCHEMA.fieldNames())) == \
         _rows(weekly_comparison(want).select(*COMPARISON_SCHEMA.fieldNames()))
     # A third drain with nothing new changes nothing.

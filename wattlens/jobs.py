@@ -514,8 +514,9 @@ def legacy_comparison(spark, root):
 def merge_legacy_into_history(spark, root):
     """Legacy rows upserted into the snapshot history; computed rows win."""
     t = _t(spark, root)
-    return lh.merge_legacy_into_history(_snapshot(spark, root), import_legacy_history(spark, root),
-                                        t.supplier_catalog)
+    merged = lh.merge_legacy_into_history(_snapshot(spark, root), import_legacy_history(spark, root),
+                                          t.supplier_catalog)
+    return lh.store_merged_history(spark, merged, scratch_dir(spark, "merged-history"))
 
 
 # -------------------------------------------------- stateful and streams ---
@@ -527,6 +528,20 @@ def backfill_history(spark, root, first_week=None, last_week=None):
     return out.select("week", "supplier_id", *sn.SNAPSHOT_PRICES, "bill_month", "bill_month_taxed")
 
 
+def history_market_report(spark, root):
+    """Market index, coverage and cheapest suppliers per week, read from a stored history.
+
+    The three cheapest suppliers per week and profile are stored beside that history.
+    """
+    from wattlens.plans.market_report import market_report
+    from wattlens.sources.sinks import write_weeks
+    store = scratch_dir(spark, "market-history")
+    history = hs.backfill_history(spark, _t(spark, root), store)
+    bills = an.bill_estimates(history, _t(spark, root).consumption_profiles)
+    write_weeks(an.cheapest_suppliers(bills), f"{store}/cheapest")
+    return market_report(history)
+
+
 def refresh_history(spark, root):
     """Incremental refresh of the stored history from the stream of recorded runs."""
     from wattlens.streaming.refresh import refresh_history as run

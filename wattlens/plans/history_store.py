@@ -8,18 +8,21 @@ Layout below a history root:
 * ``runs/``        the collection runs seen so far (incremental refresh only).
 
 Rebuilding a week recomputes it from captured data and rewrites only its
-partition; its comparison and the comparison of the next stored week follow.
+partition; its comparison and the comparison of the next stored week follow.  A week
+that holds no rows any more keeps one row without a supplier in its partition, which
+``read_history`` leaves out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattlens.functions.numbers import PRICE
-from wattlens.operators.history import latest_run_per_week
-from wattlens.plans.snapshot import COMPARISON_COLUMNS, SNAPSHOT_COLUMNS, weekly_comparison, weekly_snapshot
+from wattlens.operators.history import latest_run_per_week, previous_weeks
+from wattlens.plans.snapshot import weekly_comparison, weekly_snapshot
+from wattlens.session import checkpoint_root
 from wattlens.sources.sinks import read_weeks, write_weeks
 from wattlens.sources.tables import COLLECTION_RUNS
 
@@ -52,25 +55,51 @@ def alert_rows(comparison: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def affected_comparison_weeks(all_weeks: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The rebuilt weeks plus, for each, the next stored week after it."""
-    r = rebuilt.select(F.col("week").alias("rw"))
-    a = all_weeks.select(F.col("week").alias("aw"))
-    nxt = (r.join(a, F.col("aw") > F.col("rw"))
-           .groupBy("rw").agg(F.min("aw").alias("week")).select("week"))
-    return rebuilt.select("week").unionByName(nxt).distinct()
+def read_history(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of one stored history table, without the marks of emptied weeks."""
+    return read_weeks(spark, f"{root}/{table}", schema).where(F.col("supplier_id").isNotNull())
 
 
-def rebuild_weeks(spark: SparkSession, root: str, weeks: DataFrame, snapshot: DataFrame) -> None:
-    """Write ``snapshot`` (rows of ``weeks``) and refresh affected comparisons and alerts."""
-    snap_path = f"{root}/snapshots"
-    write_weeks(snapshot.select(*SNAPSHOT_COLUMNS), snap_path)
-    stored = read_weeks(spark, snap_path, SNAPSHOT_SCHEMA)
-    targets = affected_comparison_weeks(stored.select("week").distinct(), weeks)
-    comparison = (weekly_comparison(stored).join(targets, "week", "left_semi")
-                  .select(*COMPARISON_COLUMNS))
-    write_weeks(comparison, f"{root}/comparisons")
-    write_weeks(alert_rows(comparison), f"{root}/alerts")
+def _replace_weeks(rows: DataFrame, emptied: DataFrame, path: str, schema: T.StructType) -> None:
+    """Replace the weeks of ``rows``, and leave those of ``emptied`` with a mark only."""
+    marks = emptied.select(*[F.col("week") if f.name == "week" else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in schema])
+    write_weeks(rows.select(*schema.fieldNames()).unionByName(marks), path)
+
+
+def affected_comparison_weeks(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The changed weeks plus, for each, the next stored week after it.
+
+    One ordered window over the list of weeks, which the calendar bounds.
+    """
+    known = (stored.select("week", F.lit(False).alias("changed"))
+             .unionByName(changed.select("week", F.lit(True).alias("changed")))
+             .groupBy("week").agg(F.max("changed").alias("changed")))
+    before = F.lag("changed", 1, False).over(Window.orderBy("week"))
+    return known.select("week", (F.col("changed") | before).alias("hit")).where("hit").select("week")
+
+
+def rebuild_weeks(spark: SparkSession, root: str, weeks: DataFrame, snapshot: DataFrame,
+                  emptied: DataFrame | None = None) -> None:
+    """Write ``snapshot`` (rows of ``weeks``) and refresh affected comparisons and alerts.
+
+    ``emptied`` names stored weeks that have no rows any more.
+    """
+    checkpoint_root(spark)
+    emptied = weeks.select("week").limit(0) if emptied is None else emptied.select("week")
+    # Both week lists are read from tables that are rewritten below, so they are kept.
+    emptied = emptied.checkpoint()
+    _replace_weeks(snapshot, emptied, f"{root}/snapshots", SNAPSHOT_SCHEMA)
+    stored = read_history(spark, root, "snapshots", SNAPSHOT_SCHEMA)
+    stored_weeks = stored.select("week").distinct()
+    targets = affected_comparison_weeks(stored_weeks, weeks.select("week").unionByName(emptied))
+    pairs = previous_weeks(stored_weeks).join(targets, "week", "left_semi").checkpoint()
+    # Weeks compared before that now have no week before them, or no rows.
+    compared = read_history(spark, root, "comparisons", COMPARISON_SCHEMA).select("week").distinct()
+    alone = (compared.join(targets, "week", "left_semi").join(pairs, "week", "left_anti").checkpoint())
+    comparison = weekly_comparison(stored, pairs)
+    _replace_weeks(comparison, alone, f"{root}/comparisons", COMPARISON_SCHEMA)
+    _replace_weeks(alert_rows(comparison), alone, f"{root}/alerts", ALERT_SCHEMA)
 
 
 def backfill_history(spark: SparkSession, t, history_root: str, first_week=None,
@@ -79,10 +108,9 @@ def backfill_history(spark: SparkSession, t, history_root: str, first_week=None,
 
     Only the week partitions of the range are overwritten (dynamic partition
     overwrite), plus the comparison of the first stored week after the range;
-    every other stored week keeps its files.  Rerunning with the same inputs
-    rewrites the same rows.  Runs are append-only, so a week of the range always
-    keeps a counted run once it had one.  The snapshot rows of the range are
-    returned, read back from the stored table.
+    every other stored week keeps its files.  A stored week of the range whose runs are
+    gone is emptied.  Rerunning with the same inputs rewrites the same rows.  The
+    snapshot rows of the range are returned, read back from the stored table.
     """
     def in_range(col):
         cond = F.lit(True)
@@ -95,8 +123,10 @@ def backfill_history(spark: SparkSession, t, history_root: str, first_week=None,
     weeks = latest_run_per_week(t.collection_runs).select("week").where(in_range(F.col("week")))
     rebuilt = weekly_snapshot(t.collection_runs, t.supplier_catalog, t.offer_lists,
                               t.offer_details, t.site_pages, t.consumption_profiles, weeks=weeks)
-    rebuild_weeks(spark, history_root, weeks, rebuilt)
-    stored = read_weeks(spark, f"{history_root}/snapshots", SNAPSHOT_SCHEMA)
+    emptied = (read_history(spark, history_root, "snapshots", SNAPSHOT_SCHEMA).select("week").distinct()
+               .where(in_range(F.col("week"))).join(weeks, "week", "left_anti"))
+    rebuild_weeks(spark, history_root, weeks, rebuilt, emptied)
+    stored = read_history(spark, history_root, "snapshots", SNAPSHOT_SCHEMA)
     return stored.where(in_range(F.col("week")))
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlens.functions.text import name_key
 from wattlens.operators.pricing import change, move
 from wattlens.sources.legacy import PRICE_FIELDS
+from wattlens.sources.sinks import read_weeks, write_weeks
 
 
 def legacy_comparison(imported: DataFrame) -> DataFrame:
@@ -51,3 +52,23 @@ def merge_legacy_into_history(snapshot: DataFrame, imported: DataFrame,
         F.when(from_snap, F.lit("snapshot")).otherwise(F.lit("legacy")).alias("origin"),
         *[F.when(from_snap, F.col(f"s.{f}")).otherwise(F.col(f"l.{f}")).alias(f)
           for f in PRICE_FIELDS])
+
+
+def store_merged_history(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
+    """Upsert merged rows into the table at ``path``, keyed by week and name_key.
+
+    Stored keys that ``merged`` lacks stay.  A computed row replaces any stored one, a
+    legacy row only a legacy one, so storing the same rows again changes nothing.  Only
+    the weeks of ``merged`` are rewritten; the stored table is returned.
+    """
+    key, columns = ["week", "name_key"], merged.columns
+    stored = (read_weeks(spark, path, merged.schema).select(*columns)
+              .join(merged.select("week").distinct(), "week", "left_semi"))
+    rows = (merged.withColumn("incoming", F.lit(1))
+            .unionByName(stored.withColumn("incoming", F.lit(0))))
+    wins = F.struct(F.col("origin") == "snapshot", "incoming")
+    kept = (rows.groupBy(*key)
+            .agg(F.max_by(F.struct(*[c for c in columns if c not in key]), wins).alias("row"))
+            .select(*key, "row.*"))
+    write_weeks(kept.select(*columns), path)
+    return read_weeks(spark, path, merged.schema).select(*columns)

@@ -46,14 +46,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        # The setting is fixed once a session runs, but a folder may have been set since.
+        root = spark.sparkContext.getCheckpointDir()
+        if root:
+            return root
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder before "
                 "running stateful jobs")
         # A single-machine session has no shared folder to name; use a private one.
         import tempfile
-        root = tempfile.mkdtemp(prefix="wattlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wattlens-"))
+        return spark.sparkContext.getCheckpointDir()
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

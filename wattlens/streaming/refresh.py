@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.operators.history import counted_runs
-from wattlens.plans.history_store import SNAPSHOT_SCHEMA, rebuild_weeks, runs_seen
+from wattlens.plans.history_store import (ALERT_SCHEMA, SNAPSHOT_SCHEMA, read_history, rebuild_weeks,
+                                          runs_seen)
 from wattlens.plans.snapshot import weekly_snapshot
-from wattlens.sources.sinks import read_weeks
 from wattlens.sources.tables import COLLECTION_RUNS, Tables, read_table_stream
 
 
@@ -49,12 +49,11 @@ def refresh_history(spark: SparkSession, data_root: str, history_root: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return read_weeks(spark, f"{history_root}/snapshots", SNAPSHOT_SCHEMA)
+    return read_history(spark, history_root, "snapshots", SNAPSHOT_SCHEMA)
 
 
 def stored_alerts(spark: SparkSession, history_root: str) -> DataFrame:
     """Week-on-week move alerts of the refreshed history (one per week, supplier, source)."""
-    from wattlens.plans.history_store import ALERT_SCHEMA
-    alerts = read_weeks(spark, f"{history_root}/alerts", ALERT_SCHEMA)
+    alerts = read_history(spark, history_root, "alerts", ALERT_SCHEMA)
     return (alerts.where(F.col("move").isNotNull())
             .select("week", "supplier_id", "source", "diff", "move"))

@@ -72,3 +72,20 @@ def test_market_report(spark):
     assert (first.cheapest, first.cheapest_bill) == ([2, 3, 1], 40.0)
     assert (round(second.prev_mean_e, 9), round(second.change_pct, 6)) == (0.15, 100.0)
     assert (second.cheapest, second.cheapest_bill) == ([], None)
+
+
+def test_legacy_prices_beside_computed_ones(spark):
+    from wattlens.plans.legacy_history import legacy_reconciliation
+    prices = "e_reg decimal(18,9), p1_reg decimal(18,9), p2_reg decimal(18,9), " \
+             "e_web decimal(18,9), p1_web decimal(18,9), p2_web decimal(18,9)"
+    snapshot = _snapshot(spark, [(WEEKS[0], 1, "0.10", "0.30", None), (WEEKS[0], 2, "0.50", None, None)])
+    legacy = [(9, WEEKS[0], "luz", Decimal("0.11"), Decimal(3), None, Decimal("0.32"), None, None),
+              (9, WEEKS[1], "luz", Decimal("0.10"), None, None, None, None, None),
+              (8, WEEKS[0], "luz", None, None, None, None, None, None)]
+    imported = spark.createDataFrame(legacy, f"workbook_id long, week date, name_key string, {prices}")
+    catalog = spark.createDataFrame([(1, "LUZ "), (2, "luz")], "supplier_id long, brand string")
+    got = {(r.workbook_id, r.week, r.field): (r.supplier_id, r.status)
+           for r in legacy_reconciliation(snapshot, imported, catalog).collect()}
+    assert got == {(9, WEEKS[0], "e_reg"): (1, "agrees"), (9, WEEKS[0], "p1_reg"): (1, "only_legacy"),
+                   (9, WEEKS[0], "e_web"): (1, "differs"), (9, WEEKS[1], "e_reg"): (None, "only_legacy"),
+                   (8, WEEKS[0], "e_reg"): (1, "only_computed"), (8, WEEKS[0], "e_web"): (1, "only_computed")}

@@ -25,6 +25,7 @@ from wattlens.plans import regulator as rg
 from wattlens.plans import reports as rp
 from wattlens.plans import site as st
 from wattlens.plans import snapshot as sn
+from wattlens.plans import tariffs as tf
 from wattlens.session import checkpoint_root, scratch_dir
 from wattlens.sources import captures as cap
 from wattlens.sources import catalog as cat
@@ -371,6 +372,13 @@ def report_table(spark, root):
     return rp.report_table(snap, sn.weekly_comparison(snap))
 
 
+def weekly_supplier_report_csv(spark, root):
+    """The weekly reports written as one CSV file each, and what those files hold."""
+    folder = scratch_dir(spark, "reports")
+    write_report_files(spark, root, folder)
+    return rp.read_reports(spark, folder)
+
+
 def bill_estimates(spark, root):
     """Monthly bills for every profile, supplier and stored week."""
     t = _t(spark, root)
@@ -383,6 +391,13 @@ def cheapest_suppliers(spark, root):
     return an.cheapest_suppliers(an.bill_estimates(_snapshot(spark, root), t.consumption_profiles))
 
 
+def profile_cheapest_changes(spark, root):
+    """Profiles whose cheapest supplier changed since the previous stored week."""
+    snap = _snapshot(spark, root)
+    cheapest = an.cheapest_suppliers(an.bill_estimates(snap, _t(spark, root).consumption_profiles), k=1)
+    return an.profile_cheapest_changes(cheapest, previous_weeks(snap.select("week")))
+
+
 def profile_bill_quantiles(spark, root):
     """Approximate quartiles and 90th percentile of taxed bills per week."""
     t = _t(spark, root)
@@ -464,6 +479,23 @@ def energy_price_quantiles(spark, root):
     return an.energy_price_quantiles(extract_offer_prices(spark, root), _t(spark, root).collection_runs)
 
 
+def offer_detail_drift(spark, root):
+    """Per offer and week, how often its description changed between runs."""
+    return tf.offer_detail_drift(scan_offer_details(spark, root), _t(spark, root).collection_runs)
+
+
+def tariff_price_periods(spark, root):
+    """Dated price history of every offer and profile."""
+    return tf.tariff_price_periods(extract_offer_prices(spark, root), _t(spark, root).collection_runs)
+
+
+def missed_cheaper_offers(spark, root):
+    """Listings where a supplier has a cheaper eligible offer than the chosen one."""
+    t = _t(spark, root)
+    return tf.missed_cheaper_offers(off.candidates(scan_offers(spark, root), t.supplier_catalog),
+                                    scan_offer_details(spark, root), t.supplier_catalog, t.consumption_profiles)
+
+
 def late_run_audit(spark, root):
     """Runs recorded after a run of a later week had been recorded."""
     return an.late_run_audit(_t(spark, root).collection_runs)
@@ -511,6 +543,12 @@ def legacy_comparison(spark, root):
     return lh.legacy_comparison(import_legacy_history(spark, root))
 
 
+def legacy_reconciliation(spark, root):
+    """Legacy workbook prices checked one by one against the computed snapshot."""
+    return lh.legacy_reconciliation(_snapshot(spark, root), import_legacy_history(spark, root),
+                                    _t(spark, root).supplier_catalog)
+
+
 def merge_legacy_into_history(spark, root):
     """Legacy rows upserted into the snapshot history; computed rows win."""
     t = _t(spark, root)

@@ -51,6 +51,19 @@ def cheapest_suppliers(bills: DataFrame, k: int = 3) -> DataFrame:
         "power_missing")
 
 
+def profile_cheapest_changes(cheapest: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Profiles whose cheapest supplier is not that of the previous stored week.
+
+    ``cheapest`` has one supplier per (week, profile), ``pairs`` each week's previous one.
+    """
+    values = ["supplier_id", "bill_month_taxed", "power_missing"]
+    before = cheapest.select(F.col("week").alias("prev_week"), "profile_id",
+                             *[F.col(c).alias(f"prev_{c}") for c in values])
+    both = cheapest.join(pairs.select("week", "prev_week"), "week").join(before, ["prev_week", "profile_id"])
+    return both.where(F.col("supplier_id") != F.col("prev_supplier_id")).select(
+        "week", "profile_id", "prev_week", *[name for c in values for name in (f"prev_{c}", c)])
+
+
 def profile_bill_quantiles(bills: DataFrame) -> DataFrame:
     b = F.col("bill_month_taxed")
     q = F.percentile_approx(b, [0.25, 0.5, 0.75, 0.9], QUANTILE_ACCURACY)

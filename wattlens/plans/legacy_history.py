@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlens.functions.text import name_key
-from wattlens.operators.pricing import change, move
+from wattlens.operators.pricing import THRESHOLDS, change, move
 from wattlens.sources.legacy import PRICE_FIELDS
 from wattlens.sources.sinks import read_weeks, write_weeks
 
@@ -30,6 +30,32 @@ def legacy_comparison(imported: DataFrame) -> DataFrame:
     return joined.select("workbook_id", "week", "name_key", "prev_week", *cols)
 
 
+def _supplier_keys(catalog: DataFrame) -> DataFrame:
+    """The supplier that each name key stands for: the smallest id of those sharing it."""
+    return (catalog.select("supplier_id", name_key(F.col("brand")).alias("name_key"))
+            .groupBy("name_key").agg(F.min("supplier_id").alias("supplier_id")))
+
+
+def legacy_reconciliation(snapshot: DataFrame, imported: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each price of the legacy workbooks beside the computed one of its week and supplier.
+
+    Prices that are missing on both sides have no row; apart by the discrepancy limit or
+    less, they agree.
+    """
+    computed = snapshot.join(_supplier_keys(catalog), "supplier_id").select(
+        "week", "name_key", "supplier_id", F.struct(*PRICE_FIELDS).alias("computed"))
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("legacy"),
+                                F.col(f"computed.{f}").alias("computed"),
+                                F.lit(THRESHOLDS[f.split("_")[0]]).cast("decimal(18,9)").alias("limit"))
+                       for f in PRICE_FIELDS])
+    rows = imported.join(computed, ["week", "name_key"], "left").select(
+        "workbook_id", "week", "name_key", "supplier_id", F.inline(fields))
+    status = (F.when(F.col("computed").isNull(), "only_legacy").when(F.col("legacy").isNull(), "only_computed")
+              .when(F.abs(F.col("legacy") - F.col("computed")) > F.col("limit"), "differs").otherwise("agrees"))
+    return rows.where(F.coalesce("legacy", "computed").isNotNull()).select(
+        "workbook_id", "week", "name_key", "field", "supplier_id", "legacy", "computed", status.alias("status"))
+
+
 def merge_legacy_into_history(snapshot: DataFrame, imported: DataFrame,
                               catalog: DataFrame) -> DataFrame:
     """One row per (week, name_key) from either source; computed snapshot rows win.
@@ -38,8 +64,7 @@ def merge_legacy_into_history(snapshot: DataFrame, imported: DataFrame,
     several share it); several legacy workbooks for one key resolve to the
     greatest workbook_id.
     """
-    keys = (catalog.select("supplier_id", name_key(F.col("brand")).alias("name_key"))
-            .groupBy("name_key").agg(F.min("supplier_id").alias("supplier_id")))
+    keys = _supplier_keys(catalog)
     snap = (snapshot.join(keys, "supplier_id", "inner")
             .groupBy("week", "name_key")
             .agg(F.min_by(F.struct(*PRICE_FIELDS), F.col("supplier_id")).alias("s")))

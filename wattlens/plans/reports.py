@@ -7,7 +7,7 @@ bill reads 'No disponible'; any other missing value is empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MISSING_BILL = "No disponible"
@@ -42,12 +42,30 @@ def report_table(snapshot: DataFrame, comparison: DataFrame) -> DataFrame:
     return snap.unionByName(comp)
 
 
+# Quotes are doubled and every field is quoted, so texts with commas, backslashes, line
+# breaks or outer spaces come back as they were.
+CSV = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8",
+       "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+FIELDS = [f"c{n}" for n in range(1, 10)]
+
+
 def write_reports(reports: DataFrame, path: str) -> None:
-    """One CSV file with a header row per (report, week), rows sorted by ord.
+    """One CSV file with a header row per (report, week): the nine fields in catalog order.
 
     Reports of weeks that ``reports`` does not hold stay as they are.
     """
-    (reports.repartition("report", "week").sortWithinPartitions("report", "week", "ord")
-     .drop("supplier_id").write.mode("overwrite").option("header", True)
+    (reports.repartition("report", "week").sortWithinPartitions("report", "week", "ord", "supplier_id")
+     .select("report", "week", *FIELDS).write.mode("overwrite").options(quoteAll=True, **CSV)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("report", "week").csv(path))
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the report files, numbered from 1 in each file."""
+    schema = ", ".join(f"{c} string" for c in FIELDS) + ", report string, week date"
+    # A file is read by one task in its own order, which the growing ids keep.
+    rows = (spark.read.schema(schema).options(multiLine=True, **CSV).csv(path)
+            .withColumn("place", F.monotonically_increasing_id()))
+    line = F.row_number().over(Window.partitionBy("report", "week").orderBy("place"))
+    return rows.select("report", "week", line.alias("line"),
+                       *[F.coalesce(c, F.lit("")).alias(c) for c in FIELDS])

@@ -116,6 +116,16 @@ def test_page_text_on_unseen_layouts(spark):
     assert got == [(1, "u", "A & B one two three fo ur", 25), (2, None, "", 0), (2, None, "", 0), (3, "v", "open", 4)]
 
 
+@pytest.mark.parametrize("before", [
+    '<script>for(i=0;i<e.length;i++)s.src="https://x/y"</script>',
+    """<script>if(a<b)c='it"s'</script >""",
+    '<a href="x"">one</a>', "<a href='x'' title=it's>one</a>", '<a href=x"y>one</a>',
+])
+def test_unpaired_quotes_end_with_their_tag(before):
+    page = f'<nav>{before}</nav><article><h1 class="t">A</h1><p title="a > b">two</p><p id = "c">three</p></article><footer id="f">f</footer>'
+    assert page_text.main_text(page, page_text.default_model()) == "A two three"
+
+
 def test_phrases_equal_plain_search(spark, folder, monkeypatch):
     rng = random.Random(2)
     text = lambda n: " ".join(rng.choice("aa bb cc".split()) + rng.choice(" ,-") for _ in range(n))

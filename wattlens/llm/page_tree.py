@@ -6,7 +6,9 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.S)
+# A quote opens a value only after an equals sign; any other one is part of a name.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
+                  r"""([^>=]*+(?:=(?:\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*))?[^>=]*+)*+)>""", re.S)
 _LABELS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _LABEL_WORDS = re.compile(r"[a-z]+")
 
@@ -69,12 +71,7 @@ def parse_page(html: str) -> list[Block]:
     """
     blocks = [Block("html", -1, _marks("html", ""))]
     open_blocks, at, order, links = [0], 0, 0, 0
-    raw_until = None
-    for tag in _TAG.finditer(html):
-        if raw_until is not None:
-            if tag.start() < raw_until:
-                continue
-            raw_until = None
+    while tag := _TAG.search(html, at):
         if tag.start() > at:
             _say(blocks[open_blocks[-1]], html[at:tag.start()], order, links)
             order += 1
@@ -84,8 +81,8 @@ def parse_page(html: str) -> list[Block]:
             continue
         if name in RAW:
             if not closing and not tag[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-                at = raw_until = end.end() if end else len(html)
+                end = re.compile(rf"</{name}(?:[\s/][^>]*)?>", re.I).search(html, at)
+                at = end.end() if end else len(html)
         elif name in INLINE:
             if name == "a":
                 links = 0 if closing else 1

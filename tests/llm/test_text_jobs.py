@@ -126,6 +126,17 @@ def test_unpaired_quotes_end_with_their_tag(before):
     assert page_text.main_text(page, page_text.default_model()) == "A two three"
 
 
+@pytest.mark.parametrize("before", [
+    "<form><input list=x><datalist><option value=a><option value=b></datalist></form>", "<form><select><option>one<option>two</form>",
+    "<nav><button>menu</nav>", "<button>menu", "<div><object data=x></div>", '<header><svg><path d="M0"></header>',
+    '<nav><ul><li><a href=x><svg><title>icon</title><desc>drawn</desc><path d="M0"/></svg>menu</a></li></ul></nav>',
+])
+def test_controls_and_drawings_end_with_their_parent(before):
+    page = (f"{before}<article><h1>A</h1><p>where <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics>"
+            "</math> holds</p><button>share</button><button>print</button><button>mail</button></article><footer>f</footer>")
+    assert page_text.main_text(page, page_text.default_model()) == "A where x=2 holds"
+
+
 def test_phrases_equal_plain_search(spark, folder, monkeypatch):
     rng = random.Random(2)
     text = lambda n: " ".join(rng.choice("aa bb cc".split()) + rng.choice(" ,-") for _ in range(n))

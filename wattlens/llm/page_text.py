@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from wattlens.llm.batches import map_batches
-from wattlens.llm.page_tree import FEATURES, Block, chosen_text, parse_page
+from wattlens.llm.page_tree import CONTROLS, FEATURES, Block, chosen_text, parse_page
 
 TRAINING_PAGES = 400
 _INSIDE = "in"  # a word only articles of labelled pages hold
@@ -44,7 +44,8 @@ class PageModel:
         below, message = own[:], [1.0] * len(blocks)
         for n in range(len(blocks) - 1, 0, -1):
             odds = below[n]
-            message[n] = (in_out + in_in * odds) / (out_out + out_in * odds)
+            if blocks[n].tag not in CONTROLS:  # these say nothing about what they stand in
+                message[n] = (in_out + in_in * odds) / (out_out + out_in * odds)
             below[blocks[n].parent] = _bounded(below[blocks[n].parent] * message[n])
         belief = below[:]
         for n in range(1, len(blocks)):

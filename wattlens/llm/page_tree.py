@@ -12,15 +12,23 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
 _LABELS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _LABEL_WORDS = re.compile(r"[a-z]+")
 
-# Elements whose text belongs to the block around them.
+# Elements whose text belongs to the block around them: phrases, formulas and the shapes of drawings.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
-             "s samp small span strike strong sub sup time tt u var wbr".split())
-EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
+             "s samp small span strike strong sub sup time tt u var wbr "
+             "math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+             "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover "
+             "svg circle clippath defs ellipse g image line lineargradient marker mask path pattern polygon polyline "
+             "radialgradient rect stop symbol tspan use".split())
+EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no markup and never shown as text.
-RAW = set("script style noscript template iframe textarea title svg math object select option button".split())
+RAW = set("script style noscript noembed noframes template iframe textarea title xmp".split())
+# Notes that formulas and drawings carry but do not show; they end with the element around them at the latest.
+NOTES = {"annotation": "semantics|math", "annotation-xml": "semantics|math", "desc": "svg", "metadata": "svg"}
+# Buttons and lists of choices stand in articles and menus alike.
+CONTROLS = set("select datalist optgroup option button".split())
 # A start tag of these ends an open one of the same group.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-         "th": {"td", "th"}, "option": {"option"}}
+         "th": {"td", "th"}, "option": {"option"}, "optgroup": {"option", "optgroup"}, "button": {"button"}}
 _IN_PARAGRAPH = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                     "header hr main menu nav ol p pre section table ul".split())
 _SCOPES = set("ul ol dl table article section main aside nav div body".split())
@@ -29,7 +37,8 @@ _SCOPES = set("ul ol dl table article section main aside nav div body".split())
 TAG_GROUPS = {
     "text": set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd dt td th caption".split()),
     "body": {"article", "main"}, "menu": {"nav", "menu"}, "top": {"header"}, "bottom": {"footer", "address"},
-    "side": {"aside"}, "form": {"form", "fieldset", "dialog"}, "plain": {"div", "section", "body", "html", "table"},
+    "side": {"aside"}, "form": {"form", "fieldset", "dialog", *CONTROLS},
+    "plain": {"div", "section", "body", "html", "table"},
 }
 LABEL_GROUPS = {
     "article": set("article content entry main post story text body prose".split()),
@@ -83,6 +92,9 @@ def parse_page(html: str) -> list[Block]:
             if not closing and not tag[3].endswith("/"):
                 end = re.compile(rf"</{name}(?:[\s/][^>]*)?>", re.I).search(html, at)
                 at = end.end() if end else len(html)
+        elif name in NOTES:
+            end = None if closing else re.compile(rf"</(?:{name}|{NOTES[name]})\s*>", re.I).search(html, at)
+            at = end.start() if end else at
         elif name in INLINE:
             if name == "a":
                 links = 0 if closing else 1

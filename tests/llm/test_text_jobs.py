@@ -105,6 +105,14 @@ def test_nearest_equals_full_product(spark):
     assert got == sorted(want)
 
 
+def test_repeated_query_asks_once_over_blocks(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "vec_id long, embedding array<double>")
+    asked = [(0, [2.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1.0, 0.0]), (0, [float("nan"), 0.0]), (0, None)]
+    queries = spark.createDataFrame(asked, vectors.schema).coalesce(1)
+    got = top_k.nearest(vectors, queries, block_queries=2).filter("query_id = 0").orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 1024 * 1024 * i) for i in range(29, 19, -1)]
+
+
 def test_page_text_on_unseen_layouts(spark):
     rng = random.Random(11)
     pages = [page_text.labelled_page(rng) for _ in range(200)]

@@ -81,14 +81,17 @@ def _best(ids: np.ndarray, weights: np.ndarray, queries: _Queries, top: int) ->
 
 
 def _query_blocks(queries: DataFrame, size: int) -> Iterator[_Queries]:
-    """The stated queries in blocks of bounded size; vectors that are not whole drop out."""
+    """The stated queries in blocks of bounded size, each id once with its smallest whole vector."""
     held: dict[int, list] = {}
 
     def block() -> _Queries:
         whole, weights = _weights(pa.array(list(held.values()), pa.list_(pa.float64())))
         return _Queries(np.array(list(held), np.int64)[whole], weights)
 
-    for row in queries.select("vec_id", "embedding").toLocalIterator():
+    once = (queries.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+            .filter("vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))")
+            .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    for row in once.toLocalIterator():
         held[row.vec_id] = row.embedding
         if len(held) == size:
             yield block()
@@ -102,14 +105,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, block_querie
 
     Both tables have ``vec_id`` and ``embedding``; each component x counts as
     ``floor(1024 * x)``.  Rows with the query's own id are no candidates, a query id that
-    repeats asks once, and repeated candidates count each.  Null ids and vectors that are
-    null or hold a null or non-finite component take no part.  Queries are asked in blocks,
-    each in one pass over all vectors.
+    repeats asks once, with the smallest of its vectors, and repeated candidates count each.
+    Null ids and vectors that are null or hold a null or non-finite component take no part.
+    Queries are asked in blocks, each in one pass over all vectors.
     """
     spark = vectors.sparkSession
     candidates = vectors.filter("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), "embedding")
     found = spark.createDataFrame([], "query_id long, vec_id long, score long")
-    for block in _query_blocks(queries.filter("vec_id IS NOT NULL"), block_queries):
+    for block in _query_blocks(queries, block_queries):
         found = found.unionByName(_ask(candidates, block, top)) if len(block.ids) else found
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)

@@ -69,100 +69,131 @@ class RuleSet:
 
 # What the rules look for is written as it reads on the page, with signs for what varies:
 #
-#   {e}  a figure, kept as that price; a second {e} must repeat it
-#   {}   a figure that is passed over
-#   <e>  a number as scripts write it, kept as that price
-#   …    as little as possible, up to ``reach`` characters
-#   *    the rest of an object's members
-#   #    digits
-#   /    what stands between a figure and its unit, such as " €/"
+#   {e}   a figure of the stated digits, kept as that price; a second {e} must repeat it
+#   {}    a figure that is passed over
+#   <e>   a number as scripts write it, kept as that price
+#   …80   as little as possible, up to 80 characters of the same line
+#   ⋮80   the same across lines
+#   /6    what stands between a figure and its unit, such as " €/": up to 6 characters, no digits
+#   ~     white space that must be there
+#   ^     the start of a word
+#   !     no h may follow, so that kW is not kWh
+#   ?     the character before may be missing
+#   a|b   either word
+#   *     the rest of an object's members
+#   #     up to three digits
 #
-# A space stands for any white space, colons and points, an accented letter for any
-# character, and a quote may have a backslash before it.
-FIGURE = r"(?<![0-9])(?<![0-9][.,])([0-9]+(?:[.,][0-9]+)+)(?![.,]?[0-9])"
-SIGNS = {" ": r"[\s:.]*", "/": "[^0-9]{0,10}?", "#": "[0-9]+", "*": "[^}]*", '"': r'\\?"',
-         ",": r"\s*,\s*", ":": r"\s*:\s*", **dict.fromkeys("áéíóú", ".")}
-REACH = 140
+# A space stands for any white space or none, an accented letter for any character, and a
+# quote may have a backslash before it.
+SIGNS = {" ": r"\s*", "~": r"\s+", "^": r"\b", "!": "(?!h|/kWh)", "?": "?", "#": "[0-9]{1,3}", "*": "[^}]*",
+         '"': r'\\?"', ",": r"\s*,\s*", ":": r"(?:\s*:\s*)", **dict.fromkeys("áéíóú", ".")}
+GAPS = {"…": r".{0,%s}?", "⋮": r"[\s\S]{0,%s}?", "/": r"\s*[^0-9]{0,%s}?"}
 
 
-def reading(text: str, reach: int = REACH) -> tuple[str, tuple]:
+def figure(least: int, most: int = 6, whole: str = "[0-9]") -> str:
+    """A figure with ``least`` to ``most`` decimals after its ``whole`` part."""
+    return rf"({whole}[.,][0-9]{{{least},{most}}})"
+
+
+def reading(text: str, digits: str = "") -> tuple[str, tuple]:
     """The regular expression for ``text`` and, for each of its groups, the price it holds."""
     fields, pattern = [], ""
-    for part in re.findall(r"\{\w*\}|<\w+>|kWh?|[\s\S]", text):
+    for part in re.findall(r"\{\w*\}|<\w+>|[…⋮/][0-9]+|\w+\|\w+|[\s\S]", text):
         name = part[1:-1]
-        if part[0] == "{" and len(part) > 1 and name in fields:
-            pattern += rf"\{fields.index(name) + 1}(?![.,]?[0-9])"
-        elif len(part) > 1 and part[0] in "{<":
-            pattern += FIGURE if part[0] == "{" else "([0-9.]+)"
-            fields.append(name or None)
-        elif part == "kW":
-            pattern += "kW(?!h)"
-        elif part == "…":
-            pattern += rf"[\s\S]{{0,{reach}}}?"
+        if part[0] == "{" and len(part) > 1:
+            if name and name in fields:
+                pattern += rf"\{fields.index(name) + 1}"
+            else:
+                pattern += digits
+                fields.append(name or None)
+            if name and text.count(part) > 1:
+                pattern += "(?![0-9])"
+        elif part[0] == "<" and len(part) > 1:
+            pattern += "([0-9.]+)"
+            fields.append(name)
+        elif part[0] in GAPS and len(part) > 1:
+            pattern += GAPS[part[0]] % part[1:]
+        elif "|" in part:
+            pattern += "(?:" + "".join(SIGNS.get(letter, letter) for letter in part) + ")"
         else:
             pattern += SIGNS.get(part) or re.escape(part)
     return pattern, tuple(fields)
 
 
-def find(text: str, reach: int = REACH, **options) -> Capture:
-    """The first place that reads like ``text``."""
-    return Capture(*reading(text, reach), **options)
+def find(text: str, digits: str = "", **options) -> Capture:
+    """The first place that reads like ``text``, with figures of the given ``digits``."""
+    return Capture(*reading(text, digits), **options)
 
 
 # Product records in page scripts: two power prices, then the energy price they go with.
 POWER_BLOCK, _ = reading('"powerPrice":{"p1":<p1>,"p2":<p2>*},"energyPrice":{*},"uniqueEnergyPrice":<e>')
 
-# The 24 rule sets, numbered as in the catalog's rule_id.
+# The 24 rule sets, numbered as in the catalog's rule_id.  Hours, dates and discounts stand
+# near the prices, so every figure has its digits and unit and every gap its width.
 RULES = [
     RuleSet(1, (
-        Tier((find("Tarifa Clásica…Precio 24 horas {e}…P1 {p1}…P2 {p2}"),)),
-        Tier((find("{e}/kWh", lo=0.05, hi=0.30), find("{p1}/kW", lo=0.01, hi=0.60)),
+        Tier((find("Tarifa Clásica…120Precio 24 horas {e}…40P1 {p1}…30P2 {p2}", figure(2)),)),
+        Tier((find("{e}/6kWh", figure(2), lo=0.05, hi=0.30), find("{p1}/6kW!", figure(2), lo=0.01, hi=0.60)),
              needs=("e", "p1"), p2_from_p1=True),
     )),
-    RuleSet(2, (Tier((find("Energía 24h {e}…Potencia P1 {p1}…P2 {p2}"),)),)),
+    RuleSet(2, (Tier((find("Energía 24h {e}/6kWh Potencia P1 {p1}/10kW…4día P2 {p2}", figure(2)),)),)),
     RuleSet(3, (
-        Tier((find("{e}/kWh", source="raw", ignore_case=False),
-              find("{p1}/kW día", source="raw", otherwise=find("{p1}/kW day", source="raw"))),
+        Tier((find("{e} …3/kWh", figure(3, 4, whole="0"), source="raw", ignore_case=False),
+              find("{p1} …3/kW día|day", "([0-9.,]+)", source="raw")),
              needs=("e", "p1"), gate="none", p2_from_p1=True),
     )),
-    RuleSet(4, (Tier((find("24 horas del día {e}"), find("Periodo Punta {p1}"), find("Periodo Valle {p2}"))),)),
+    RuleSet(4, (
+        Tier((find("24 horas del día {e}/4kWh", figure(3)), find("Periodo Punta {p1}/6kW", figure(3)),
+              find("Periodo Valle {p2}/6kW", figure(3)))),
+    )),
     RuleSet(5, (
-        Tier((find("precio fijo a {e}"), find("Potencia P1 {p1}"), find("P2 {p2}")),
+        Tier((find("precio fijo a {e}/5kWh", figure(2)), find("Potencia P1 {p1}/5kW", figure(3)),
+              find("^P2 {p2}/5kW", figure(3))),
              needs=("e", "p1"), p2_from_p1=True),
     )),
-    RuleSet(6, (Tier((find("Precio especial {e}"), find("POTENCIA…Sin impuestos {p1} {p2}"))),)),
-    RuleSet(7, (Tier((find("{e}/kWh 10% dto…Punta (P1) {p1}…Valle (P2) {p2}"),)),)),
-    RuleSet(8, (Tier((find("Precio Energía 24 Horas {e}"), find("Potencia P1 {p1}…P2 {p2}"))),)),
+    RuleSet(6, (
+        Tier((find("Precio especial: {e}/5kWh", figure(2)), find("POTENCIA…80Sin impuestos {p1}~{p2}", figure(3)))),
+    )),
+    RuleSet(7, (
+        Tier((find("{e}/5kWh 10% dto…80Potencia Punta (P1) {p1}…40Valle (P2) {p2}", figure(2)),)),
+    )),
+    RuleSet(8, (
+        Tier((find("Precio Energía 24 Horas: {e}", figure(2)),
+              find("Precios? Potencia P1: {p1}/6kW…25P2: {p2}", figure(2)))),
+    )),
     RuleSet(9, (
-        Tier((find("Precio energía PUNTA {e}…LLANO {e}…VALLE {e}…Precio potencia PUNTA {p1}…VALLE {p2}"),),
+        Tier((find("Precio energía PUNTA {e}…80LLANO {e}…80VALLE {e}…140Precio potencia PUNTA {p1}…90VALLE {p2}",
+                   figure(2)),),
              factor=12),
     )),
     RuleSet(10, (
-        Tier((find("Periodo las 24 h {e}"), find("Tramo Punta {p1}"), find("Tramo Valle {p2}")),
+        Tier((find("Periodo las 24 h.? {e}", figure(3)), find("Tramo Punta {p1}/5kW", figure(3)),
+              find("Tramo Valle {p2}/5kW", figure(3))),
              needs=("e", "p1"), p2_from_p1=True),
     )),
     RuleSet(11, (
-        Tier((find("Término de energía P1 {e}"), find("Término de potencia P1 {p1}"),
-              find("Término de potencia P1…P2 {p2}")),
+        Tier((find("Término de energía P1 {e}", figure(3)), find("Término de potencia P1 {p1}", figure(3)),
+              find("Término de potencia P1…60P2 {p2}", figure(3))),
              needs=("e", "p1"), p2_from_p1=True),
     )),
-    RuleSet(12, (Tier((find("SIN DTO {p1} {p2} {e}"),)),)),
+    RuleSet(12, (Tier((find("SIN DTO {p1}~{p2}~{e}", figure(3)),)),)),
     RuleSet(13, (
-        Tier((find("Precio {e} €/kWh", source="block", ignore_case=False),
-              find("Punta {p1} €/kW", source="block", ignore_case=False),
-              find("Valle {p2} €/kW", source="block", ignore_case=False)),
+        Tier((find("Precio {e} €/kWh", figure(3), source="block", ignore_case=False),
+              find("Punta {p1} €/kW", figure(3), source="block", ignore_case=False),
+              find("Valle {p2} €/kW", figure(3), source="block", ignore_case=False)),
              needs=("e",),
              block=("text", reading("Plan Ilumina Dúo Promo Viviendas")[0] + r"[\s\S]{0,650}", 0, True)),
     )),
     # Only a price with a decimal point counts.
-    RuleSet(14, (Tier((Capture(r'price[\s:"\\]+([0-9]+\.[0-9]+)', ("e",), source="raw"),), needs=("e",)),)),
+    RuleSet(14, (Tier((Capture(r'price[\s:"\\]{1,10}([0-9]\.[0-9]{2,6})', ("e",), source="raw"),), needs=("e",)),)),
     RuleSet(15, (
-        Tier((find("Tarifa Plana.Lanzamiento…energyPrices:[<e>]…powerPrices:[<p1>,<p2>]", reach=300,
+        Tier((find("Tarifa Plana.Lanzamiento⋮300energyPrices:[<e>]⋮60powerPrices:[<p1>,<p2>]",
                    source="asset", ignore_case=False),)),
     )),
     # The second figure is the discounted one.
     RuleSet(16, (
-        Tier((find("Precio único 24 horas {} {e}"), find("P1(Punta) {p1}…P2(Valle) {p2}")),
+        Tier((find("Precio ú?nico 24 horas {}~{e}", figure(3)),
+              find("P1(Punta): {p1}…30P2(Valle): {p2}", figure(2, whole="[0-9]{1,3}"))),
              needs=("e",), factor=1),
     )),
     RuleSet(17, (
@@ -170,31 +201,38 @@ RULES = [
               find('"potencia_p1":<p1>', source="block", ignore_case=False),
               find('"potencia_p2":<p2>', source="block", ignore_case=False)),
              needs=("e",),
-             block=("raw", reading('"name":"Plan Ahorro 3 meses"…"products":{*}')[0], 0, False)),
+             block=("raw", reading('"name":"Plan Ahorro 3 meses"⋮80"products":{')[0] + r"([^}]+)\}", 1, False)),
+    )),
+    RuleSet(18, (
+        Tier((find("Precio 24h {e}/4kWh", figure(2)), find("Potencia Valle {p2}/8kW…6día Punta {p1}", figure(2))),
+             needs=("e",)),
     )),
-    RuleSet(18, (Tier((find("Precio 24h {e}"), find("Potencia Valle {p2}…Punta {p1}")), needs=("e",)),)),
     RuleSet(19, (
-        Tier((find("Término de energía {e}"), find("Término de potencia…P1 {p1}…P2 {p2}")), needs=("e",)),
+        Tier((find("Término de energía {e}/3kWh", figure(3)),
+              find("Término de potencia…40P1 {p1}/6kW…6día P2 {p2}", figure(3))),
+             needs=("e",)),
     )),
     RuleSet(20, (
-        Tier((find("Punta P1 {p1}"), find("Valle P2 {p2}"), find("Lineal {e}")),
+        Tier((find("Punta P1 {p1}/3kW", figure(1, 4, whole="[0-9]{1,2}")),
+              find("Valle P2 {p2}/3kW", figure(1, 4, whole="[0-9]{1,2}")), find("Lineal {e}/3kWh", figure(3))),
              needs=(), gate="field", factor=1),
     )),
     RuleSet(21, (
-        Tier((find("Ahora #% {e}", otherwise=find("{e}/kWh", ignore_case=False)),
-              find("Valle {p2}…Punta {p1}")),
+        Tier((find("Ahora # %:? {e}", figure(2), otherwise=find("{e}/4kWh", figure(2), ignore_case=False)),
+              find("Valle: {p2}/4kW Punta: {p1}", figure(2))),
              needs=("e",)),
     )),
-    RuleSet(22, (Tier((find("sin mirar el reloj…{e}/kWh"),), needs=("e",), tolerance=0.0005),)),
+    RuleSet(22, (Tier((find("sin mirar el reloj…90{e}/6kWh", figure(2, 4)),), needs=("e",), tolerance=0.0005),)),
     RuleSet(23, (
-        Tier((find("Precio Energía Las 24 horas {e}"), find("Precio Potencia P1 {p1}…P2 {p2}")),
+        Tier((find("Precio Energía Las 24 horas: {e}/4kWh", figure(3)),
+              find("Precio Potencia P1: {p1}/6kW…6día P2: {p2}", figure(3))),
              needs=(), gate="field"),
     )),
     # Before the prices stands an example with other figures, so the sentence is part of them.
     RuleSet(24, (
-        Tier((find("kWh que consumas al mes {e} {}"),
-              find("hora punta-llano Es el precio por kW…{p1}/kW", reach=320),
-              find("hora valle Es el precio por kW…{p2}/kW", reach=320)),
+        Tier((find("kWh que consumas al mes. {e}~{} …3kWh", figure(3)),
+              find("potencia hora punta-llano Es el precio por kW…320{p1} …2kW!", figure(3)),
+              find("potencia hora valle Es el precio por kW…320{p2} …2kW!", figure(3))),
              needs=("e",), factor=12),
     )),
 ]

@@ -148,12 +148,12 @@ def test_controls_and_drawings_end_with_their_parent(before):
 def test_phrases_equal_plain_search(spark, folder, monkeypatch):
     rng = random.Random(2)
     text = lambda n: " ".join(rng.choice("aa bb cc".split()) + rng.choice(" ,-") for _ in range(n))
-    items = [(i, text(rng.choice([0, 3, 6, 9]))) for i in range(12)] + [(12, None), (None, "aa"), (3, "bb bb")]
-    docs = [(i, text(rng.choice([0, 5, 40])), "s", "c") for i in range(50)] + [(50, None, None, None), (7, "AA", None, None)]
+    items = [(i, text(rng.choice([0, 3, 6, 9]))) for i in range(12)] + [(12, None), (None, "aa dd"), (None, None), (3, "bb bb")]
+    docs = [(i, text(rng.choice([0, 5, 40])), "s", "c") for i in range(50)] + [(50, None, None, None), (7, "AA", None, None), (51, "ee aa dd", None, None)]
     frame, benchmark = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")
     phrase_index.build_index(frame).write.parquet(f"{folder}/index")
     cut = lambda t: re.findall(r"[a-z0-9]+", (t or "").lower())
-    windows = {(tuple(cut(t)[k:k + 4]), str(i)) for i, t in items if i is not None and cut(t) for k in range(max(1, len(cut(t)) - 3))}
+    windows = {(tuple(cut(t)[k:k + 4]), i) for i, t in items if cut(t) for k in range(max(1, len(cut(t)) - 3))}
     want = []
     for i, t, *_ in docs:
         words, hit, found = cut(t), set(), set()
@@ -161,7 +161,7 @@ def test_phrases_equal_plain_search(spark, folder, monkeypatch):
             for k in range(len(words) - len(window) + 1):
                 if tuple(words[k:k + len(window)]) == window:
                     hit.update(range(k, k + len(window)))
-                    found.add(item)
+                    found.update([] if item is None else [str(item)])
         want.append((i, len(words), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)))
     for block_words in (phrase_index.BLOCK_WORDS, 10):
         monkeypatch.setattr(phrase_index, "BLOCK_WORDS", block_words)

@@ -75,13 +75,13 @@ def _segment(number: int, ids: list, counts: list[int], words: list[bytes]) -> p
 class _Phrases:
     """Windows of benchmark items; each row of ``windows`` has word numbers, -1 beyond its end."""
 
-    items: list[str]
+    items: list[str | None]
     vocabulary: dict[bytes, int]
     windows: np.ndarray
     item_of: np.ndarray
 
 
-def _phrases(items: list[tuple[str, list[bytes]]], width: int) -> _Phrases:
+def _phrases(items: list[tuple[str | None, list[bytes]]], width: int) -> _Phrases:
     vocabulary: dict[bytes, int] = {}
     rows: dict[tuple, None] = {}
     for n, (_, words) in enumerate(items):
@@ -94,11 +94,11 @@ def _phrases(items: list[tuple[str, list[bytes]]], width: int) -> _Phrases:
 
 
 def _blocks(benchmark: DataFrame, width: int) -> Iterator[_Phrases]:
-    """The benchmark in blocks of bounded size; items without words or id drop out."""
+    """The benchmark in blocks of bounded size; items without words drop out."""
     held, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         words = words_of(row.text)
-        if words and row.item_id is not None:
+        if words:
             held.append((row.item_id, words))
             size += len(words)
         if size >= BLOCK_WORDS:
@@ -171,7 +171,10 @@ def _search_segment(row: dict, phrases: _Phrases, reach: int) -> Iterator[dict]:
         docs = np.searchsorted(segment.doc_starts, starts, side="right") - 1
         for doc, start in zip(docs.tolist(), (starts - segment.doc_starts[docs]).tolist()):
             spans.setdefault(doc, []).append((start, start + length))
-            items.setdefault(doc, set()).add(item)
+            if item is not None:
+                items.setdefault(doc, set()).add(item)
+        if item is None:
+            continue
         for doc in np.unique(np.searchsorted(segment.doc_starts, segment.near(window, reach), side="right") - 1):
             close.setdefault(int(doc), set()).add(item)
     for doc, (doc_id, n_words) in enumerate(zip(row["doc_ids"], row["n_words"])):
@@ -201,8 +204,8 @@ def search(index: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, re
     ``spans`` are the stretches of words, first to last exclusive, covered by any window of
     ``width`` successive words of an item (an item of fewer words is one window); ``items``
     are the ids of those items as text; ``near_items`` also count items of which a window's
-    words all stand near each other.  The benchmark is searched for in blocks of bounded
-    size, one pass over the stored index for each.
+    words all stand near each other.  Items without an id count for ``spans`` only.  The
+    benchmark is searched for in blocks of bounded size, one pass over the stored index for each.
     """
     spark = index.sparkSession
     passes = [_search_block(spark, index, phrases, reach) for phrases in _blocks(benchmark, width)]

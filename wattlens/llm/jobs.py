@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wattlens.llm import mixing, page_text, phrase_index, quality, simhash, token_counts, token_files, top_k, toxicity, warc
+from wattlens.llm import (collocations, minhash, mixing, page_text, phrase_index, quality, simhash, token_counts,
+                          token_files, top_k, toxicity, warc)
 from wattlens.llm.batches import read_table
 from wattlens.session import scratch_dir
 
@@ -73,3 +74,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The probability of each document to be toxic, learnt from labels."""
     docs = read_table(spark, root, "documents")
     return toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, read_table(spark, root, "labels")))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases whose words stand together most beyond chance."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def shared_shingle_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of each document with those that share 85 % of its word shingles."""
+    return minhash.near_copies(read_table(spark, root, "documents"))

@@ -41,8 +41,8 @@ class _Numbers(dict):
         return number
 
 
-class Shard:
-    """Texts of one language as word numbers, one piece after the other."""
+class Texts:
+    """A shard's texts of one language as word numbers, one piece after the other."""
 
     def __init__(self, lang: str):
         self.lang, self.size, self.numbers, self.parts = lang, 0, _Numbers({_END: 0}), []
@@ -77,22 +77,18 @@ class Shard:
             keys = keys[longer] * _ODD + self.keys[self.ids[places + words]]
 
 
-def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[Shard]:
-    """Closed shards of about ``shard_bytes`` in all, one per language; a text is never cut."""
-    shards: dict[str, Shard] = {}
+def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[dict[str, Texts]]:
+    """Shards of about ``shard_bytes``, cut between texts, by language."""
+    shard: dict[str, Texts] = {}
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-            if lang not in shards:
-                shards[lang] = Shard(lang)
-            shards[lang].add(text)
-        if sum(shard.size for shard in shards.values()) >= shard_bytes:
-            while shards:
-                shard = shards.popitem()[1]
-                shard.close()
-                yield shard
-    while shards:
-        shard = shards.popitem()[1]
-        shard.close()
+            if lang not in shard:
+                shard[lang] = Texts(lang)
+            shard[lang].add(text)
+        if sum(texts.size for texts in shard.values()) >= shard_bytes:
+            yield shard
+            shard = {}
+    if shard:
         yield shard
 
 
@@ -103,8 +99,8 @@ def _reported(texts: DataFrame, min_count: int, max_words: int, shard_bytes: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_bytes):
-            silent = (min_count - 1) * shard.size // total
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+            silent = (min_count - 1) * sum(texts.size for texts in shard.values()) // total
+            found = []
 
             def frequent(keys: np.ndarray) -> np.ndarray:
                 unique, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
@@ -112,8 +108,12 @@ def _reported(texts: DataFrame, min_count: int, max_words: int, shard_bytes: int
                 found.append((unique[often], counts[often] - silent))
                 return often[place]
 
-            for _ in shard.phrases(frequent, max_words):
-                yield pa.RecordBatch.from_arrays([pa.array(found[-1][0].view(np.int64)), pa.array(found[-1][1])], ["key", "excess"])
+            while shard:
+                texts = shard.popitem()[1]
+                texts.close()
+                for _ in texts.phrases(frequent, max_words):
+                    unique, excess = found.pop()
+                    yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(excess)], ["key", "excess"])
             yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([silent])], ["key", "excess"])
 
     return map_batches(texts, run, "key long, excess long")
@@ -146,18 +146,21 @@ def _counted(texts: DataFrame, marks: np.ndarray, max_words: int, shard_bytes: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_bytes):
-            yield rows(shard.lang, [""], [np.count_nonzero(shard.ids)])
-            names = [word.decode("utf-8", "replace") for word in shard.numbers]
-            for words, places, keys in shard.phrases(marked, max_words):
-                _, first, group, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-                # Equal keys are one phrase only if the words agree.
-                other = np.zeros(len(places), bool)
-                for k in range(words):
-                    other |= shard.ids[places + k] != shard.ids[places[first][group] + k]
-                np.subtract.at(counts, group[other], 1)
-                starts = np.concatenate([places[first], places[other]])
-                columns = [map(names.__getitem__, shard.ids[starts + k].tolist()) for k in range(words)]
-                yield rows(shard.lang, list(map(" ".join, zip(*columns))), np.concatenate([counts, np.ones(other.sum(), np.int64)]))
+            while shard:
+                lang, texts = shard.popitem()
+                texts.close()
+                yield rows(lang, [""], [np.count_nonzero(texts.ids)])
+                names = [word.decode("utf-8", "replace") for word in texts.numbers]
+                for words, places, keys in texts.phrases(marked, max_words):
+                    _, first, group, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+                    # Equal keys are one phrase only if the words agree.
+                    other = np.zeros(len(places), bool)
+                    for k in range(words):
+                        other |= texts.ids[places + k] != texts.ids[places[first][group] + k]
+                    np.subtract.at(counts, group[other], 1)
+                    starts = np.concatenate([places[first], places[other]])
+                    columns = [map(names.__getitem__, texts.ids[starts + k].tolist()) for k in range(words)]
+                    yield rows(lang, list(map(" ".join, zip(*columns))), np.concatenate([counts, np.ones(other.sum(), np.int64)]))
 
     return map_batches(texts, run, "lang string, phrase string, n long")
 

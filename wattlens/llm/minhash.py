@@ -7,7 +7,8 @@ and a pair is linked once its full shingle sets confirm it.
 
 Texts with equal sets are one class from the start.  Where many classes meet, each is first
 held against one of them only.  What that joins needs no further proof, so pairs are formed
-only between classes that are still apart.
+only between classes that are still apart, and only where the shingles that a class has to
+itself leave room for a link.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from wattlens.llm.batches import map_batches
 from wattlens.operators.components import connected_components
@@ -130,39 +131,66 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return map_batches(both.select("src", "dst", "left", "right"), run, "src long, dst long", rows=64)
 
 
-def _links(docs: DataFrame, marked: DataFrame, text_column: str, percent: int) -> DataFrame:
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """``(class, own)``: how many shingles of a class no other one of ``texts`` has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+                keys = shingles(text).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), name))], ["shingle", "class"])
+
+    return (map_batches(texts.select("class", "text"), run, "shingle long, class long")
+            .groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last")).filter("class = last")
+            .groupBy("class").agg(F.count("*").alias("own")))
+
+
+def _may_share(percent: int, one: str, other: str) -> Column:
+    """Whether sizes and signature bits of two classes leave room for a link."""
+    unlike = F.expr(f"bit_count({one}.bits ^ {other}.bits) + bit_count({one}.more_bits ^ {other}.more_bits)")
+    sizes = F.col(f"{one}.n"), F.col(f"{other}.n")
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (unlike <= MOST_UNLIKE_BITS)
+
+
+def _links(docs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
     """``(src, dst)`` links between classes whose components are those of all links."""
     spark = docs.sparkSession
     folder = scratch_dir(spark, "near-copies")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     classes = marked.filter("n > 0").groupBy("class").agg(
         F.min(F.struct("id", "text_hash", "n", "bits", "more_bits")).alias("one"), F.first("bands").alias("bands"))
-    keys = classes.select("class", "one", F.explode("bands").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("class").alias("hub"), F.max("class").alias("last")).filter("hub < last")
-    members = keys.join(hubs, "key").select("key", "class", "hub", "one.*")
-    members.write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
+    keys = classes.select(F.explode("bands").alias("key"), F.struct("class", "one.*").alias("member"))
+    hubs = keys.groupBy("key").agg(F.min("member").alias("hub"), F.max("member.class").alias("last")).filter("hub.class < last")
+    members = stored(keys.join(hubs, "key").select("key", "member", "hub"), "members")
     # One text for each class that met another one.
-    wanted = members.select("class", "id", "text_hash").distinct()
-    wanted.write.parquet(f"{folder}/wanted")
-    wanted = spark.read.parquet(f"{folder}/wanted").withColumnsRenamed({"id": "wanted_id", "text_hash": "wanted_hash"})
-    hashed = docs.select(F.col(text_column).alias("text"), F.col("id").alias("id"), F.xxhash64(text_column).alias("text_hash"))
-    texts = (hashed.join(wanted, (hashed["text_hash"] == wanted["wanted_hash"]) & hashed["id"].eqNullSafe(wanted["wanted_id"]))
-             .select("class", "text").dropDuplicates(["class"]))
-    texts.write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-
-    tried = members.filter("class <> hub").select(F.col("class").alias("src"), F.col("hub").alias("dst")).distinct()
+    wanted = stored(members.select("member.class", F.col("member.id").alias("wanted_id"), F.col("member.text_hash").alias("wanted_hash")).distinct(), "wanted")
+    hashed = docs.select("id", "text", F.xxhash64("text").alias("text_hash"))
+    found = (hashed["text_hash"] == wanted["wanted_hash"]) & hashed["id"].eqNullSafe(wanted["wanted_id"])
+    texts = stored(hashed.join(wanted, found).select("class", "text").dropDuplicates(["class"]), "texts")
+
+    tried = (members.filter((F.col("member.class") != F.col("hub.class")) & _may_share(percent, "member", "hub"))
+             .select(F.col("member.class").alias("src"), F.col("hub.class").alias("dst")).distinct())
     sure = _confirmed(tried, texts, percent).checkpoint()
-    groups = connected_components(sure)
-    # Pairs still apart: at least one of the two is apart from the hub of their band.
-    group = groups.select(F.col("node").alias("class"), F.col("component").alias("group"))
-    placed = (members.join(group, "class", "left").join(group.withColumnsRenamed({"class": "hub", "group": "hub_group"}), "hub", "left")
-              .withColumn("group", F.coalesce("group", "class")).withColumn("hub_group", F.coalesce("hub_group", "hub"))
-              .withColumn("apart", F.col("group") != F.col("hub_group")))
+    group = connected_components(sure).select(F.col("node").alias("class"), F.col("component").alias("group"))
+    # Bands where some members are still apart from the hub.
+    placed = (members.select("key", "member.*", F.col("hub.class").alias("hub")).join(group, "class", "left")
+              .join(group.withColumnsRenamed({"class": "hub", "group": "hub_group"}), "hub", "left")
+              .withColumn("group", F.coalesce("group", "class"))
+              .withColumn("apart", F.col("group") != F.coalesce("hub_group", "hub")).drop("hub_group"))
+    divided = placed.filter("apart").select("key").distinct()
+    placed = stored(placed.join(divided, "key", "left_semi"), "divided")
+    # A class with too many shingles of its own is linked with nobody, whoever it met.
+    own = _own_shingles(texts.join(placed.select("class").distinct(), "class", "left_semi"))
+    placed = (stored(placed.join(own, "class", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+                     .filter(100 * F.col("common") >= percent * F.col("n")), "open"))
     near, far = placed.alias("near"), placed.filter("apart").alias("far")
-    unlike = F.expr("bit_count(near.bits ^ far.bits) + bit_count(near.more_bits ^ far.more_bits)")
-    apart = (far.join(near, F.expr("far.key = near.key AND far.group <> near.group AND far.class <> near.hub AND (NOT near.apart OR far.class < near.class)")
-                      & (100 * F.least("near.n", "far.n") >= percent * F.greatest("near.n", "far.n")) & (unlike <= MOST_UNLIKE_BITS))
+    most = F.least("near.common", "far.common")
+    pair = F.expr("far.key = near.key AND far.group <> near.group AND far.class <> near.hub AND (NOT near.apart OR far.class < near.class)")
+    apart = (far.join(near, pair & _may_share(percent, "near", "far") & (100 * most >= percent * (F.col("near.n") + F.col("far.n") - most)))
              .select(F.greatest("near.class", "far.class").alias("src"), F.least("near.class", "far.class").alias("dst")).distinct())
     return sure.unionByName(_confirmed(apart, texts, percent))
 
@@ -178,7 +206,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     marked = _marked(docs, "id", "text").checkpoint()
-    groups = connected_components(_links(docs, marked, "text", percent))
+    groups = connected_components(_links(docs, marked, percent))
     lowest = marked.filter("n > 0").groupBy("class").agg(F.min("id").alias("low"))
     placed = lowest.join(groups, lowest["class"] == groups["node"], "left").select("class", "low", F.coalesce("component", "class").alias("component"))
     named = placed.groupBy("component").agg(F.min("low").alias("component_id"))

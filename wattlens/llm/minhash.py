@@ -7,8 +7,9 @@ and a pair is linked once its full shingle sets confirm it.
 
 Texts with equal sets are one class from the start.  Where many classes meet, each is first
 held against one of them only.  What that joins needs no further proof, so pairs are formed
-only between classes that are still apart, and only where the shingles that a class has to
-itself leave room for a link.
+only between classes that are still apart.  Any two with a link have one of their rarest
+shingles in common, which gathers them in clusters, and each cluster is compared set by set
+without leaving its tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wattlens.llm.batches import map_batches
 from wattlens.operators.components import connected_components
@@ -35,6 +36,7 @@ MOST_UNLIKE_BITS = 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1024
 _KNOWN_WORDS = 1 << 20
+TILE_SHINGLES, TILE_SETS = 1_000_000, 1_000
 
 
 class _WordKeys(dict):
@@ -131,18 +133,75 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return map_batches(both.select("src", "dst", "left", "right"), run, "src long, dst long", rows=64)
 
 
-def _own_shingles(texts: DataFrame) -> DataFrame:
-    """``(class, own)``: how many shingles of a class no other one of ``texts`` has."""
+def _rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """``(shingle, class, n)``: the rarest shingles of each class, so many that two sets
+    which share enough have one of them in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 keys = shingles(text).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), name))], ["shingle", "class"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), name)), pa.array(np.full(len(keys), len(keys)))],
+                                                 ["shingle", "class", "n"])
+
+    every = map_batches(texts.select("class", "text"), run, "shingle long, class long, n long")
+    spread = every.groupBy("shingle").agg(F.count("*").alias("spread"))
+    rank = F.row_number().over(Window.partitionBy("class").orderBy("spread", "shingle"))
+    return (every.join(spread, "shingle").withColumn("rank", rank)
+            .filter(f"rank <= n - ({percent} * n + 99) div 100 + 1 AND spread > 1")
+            .select("shingle", "class", "n"))
+
+
+def _links_within(keys: list[np.ndarray], groups: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of ``groups`` that a link between any two of the sets ``keys`` joins."""
+    sizes = np.array([len(k) for k in keys])
+    owner = np.repeat(np.arange(len(keys)), sizes)
+    _, column, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    shared = counts[column] > 1
+    owner, (_, column) = owner[shared], np.unique(column[shared], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(keys), len(keys)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _BLOCK):
+        lo, hi = np.searchsorted(column, [start, start + _BLOCK])
+        part = np.zeros((len(keys), _BLOCK), np.float32)
+        part[owner[lo:hi], column[lo:hi] - start] = 1
+        both += part @ part.T
+    one, other = np.nonzero(100 * both >= percent * (sizes[:, None] + sizes - both))
+    pairs = np.column_stack([groups[one], groups[other]])
+    return np.unique(pairs[pairs[:, 0] > pairs[:, 1]], axis=0)
+
+
+def _linked_in_clusters(clusters: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)``: groups with a link between them, for ``(class, n, group, cluster)``.
+
+    Clusters are laid out in tiles of bounded size, and each task compares two tiles.
+    """
+    tiles = clusters.groupBy("cluster").agg(
+        F.ceil(F.greatest(F.sum("n") / TILE_SHINGLES, F.count("*") / TILE_SETS)).cast("int").alias("tiles"))
+    placed = (clusters.join(tiles, "cluster").withColumn("tile", F.expr("CAST(pmod(xxhash64(class), tiles) AS int)"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+              .select("cluster", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "group", "class"))
+    dealt = (placed.join(texts, "class").select("cluster", "low", "high", "group", "text")
+             .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, keys, groups = None, [], []
+
+        def found() -> pa.RecordBatch:
+            pairs = _links_within(keys, np.array(groups), percent) if len(keys) > 1 else np.zeros((0, 2), np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
+
+        for batch in batches:
+            for *row, group, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if row != place:
+                    yield found()
+                    place, keys, groups = row, [], []
+                keys.append(shingles(text))
+                groups.append(group)
+        yield found()
 
-    return (map_batches(texts.select("class", "text"), run, "shingle long, class long")
-            .groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last")).filter("class = last")
-            .groupBy("class").agg(F.count("*").alias("own")))
+    return map_batches(dealt, run, "src long, dst long")
 
 
 def _may_share(percent: int, one: str, other: str) -> Column:
@@ -176,23 +235,19 @@ def _links(docs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
              .select(F.col("member.class").alias("src"), F.col("hub.class").alias("dst")).distinct())
     sure = _confirmed(tried, texts, percent).checkpoint()
     group = connected_components(sure).select(F.col("node").alias("class"), F.col("component").alias("group"))
-    # Bands where some members are still apart from the hub.
-    placed = (members.select("key", "member.*", F.col("hub.class").alias("hub")).join(group, "class", "left")
+    # Classes that met another one and are still apart from it.
+    placed = (members.select("key", "member.class", F.col("hub.class").alias("hub")).join(group, "class", "left")
               .join(group.withColumnsRenamed({"class": "hub", "group": "hub_group"}), "hub", "left")
-              .withColumn("group", F.coalesce("group", "class"))
-              .withColumn("apart", F.col("group") != F.coalesce("hub_group", "hub")).drop("hub_group"))
-    divided = placed.filter("apart").select("key").distinct()
-    placed = stored(placed.join(divided, "key", "left_semi"), "divided")
-    # A class with too many shingles of its own is linked with nobody, whoever it met.
-    own = _own_shingles(texts.join(placed.select("class").distinct(), "class", "left_semi"))
-    placed = (stored(placed.join(own, "class", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-                     .filter(100 * F.col("common") >= percent * F.col("n")), "open"))
-    near, far = placed.alias("near"), placed.filter("apart").alias("far")
-    most = F.least("near.common", "far.common")
-    pair = F.expr("far.key = near.key AND far.group <> near.group AND far.class <> near.hub AND (NOT near.apart OR far.class < near.class)")
-    apart = (far.join(near, pair & _may_share(percent, "near", "far") & (100 * most >= percent * (F.col("near.n") + F.col("far.n") - most)))
-             .select(F.greatest("near.class", "far.class").alias("src"), F.least("near.class", "far.class").alias("dst")).distinct())
-    return sure.unionByName(_confirmed(apart, texts, percent))
+              .select("key", "class", F.coalesce("group", "class").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")))
+    divided = placed.filter("group <> hub_group").select("key").distinct()
+    open_ones = stored(placed.join(divided, "key", "left_semi").select("class", "group").distinct(), "open")
+    rare = stored(_rare_shingles(texts.join(open_ones, "class", "left_semi"), percent).join(open_ones, "class"), "rare")
+    ends = (rare.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("class").alias("first"))
+            .filter("low < high"))
+    meetings = rare.join(ends, "shingle").select(F.col("class").alias("src"), F.col("first").alias("dst")).distinct()
+    clusters = (connected_components(meetings).select(F.col("node").alias("class"), F.col("component").alias("cluster"))
+                .join(rare.select("class", "n", "group").distinct(), "class"))
+    return sure.unionByName(_linked_in_clusters(clusters, texts, percent))
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = LINK_PERCENT) -> DataFrame:

@@ -16,7 +16,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pyarrow.parquet as pq
 
 from wattlens.operators import descriptions as D
-from wattlens.operators.site_rules import FIELDS, POWER_BLOCK, RULES_BY_ID
+from wattlens.operators.site_rules import FIELDS, POWER_BLOCK, RULES
 
 NINE = Decimal("1e-9")
 LIMIT = Decimal("1e9")
@@ -198,63 +198,65 @@ def strip(raw):
     return re.sub(r"\s+", " ", re.sub(r"<[^>]+>", " ", raw))
 
 
-def _rule_texts(cap, sources):
-    src = sources.get(cap.source)
-    flags = re.I if cap.ignore_case else 0
-    if cap.lo is not None:
-        v = first_in_range(src, [cap.pattern], cap.lo, cap.hi, flags)
-        return {cap.fields[0]: None if v is None else str(v)}
-    m = re.search(cap.pattern, src, flags) if src is not None else None
-    if m:
-        return {f: m.group(i) for i, f in enumerate(cap.fields, start=1) if f}
-    if cap.otherwise is not None:
-        return _rule_texts(cap.otherwise, sources)
-    return {}
-
-
 def _power(v, factor):
     if v is None:
         return None
     return (v * factor).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
+def _one_pattern(steps):
+    """A search of the rules table as one regular expression, and the fields of its groups."""
+    pattern, fields = "", []
+    for field, label, reach, gap, whole, least, most, unit, unit_gap, number, _, _, until in steps:
+        words = ["".join({" ": r"\s*", '"': r'(?:\\?")?', ":": r"\s*:\s*"}.get(c, "." if c in "áéíóúÁÉÍÓÚ" else re.escape(c)) for c in w)
+                 for w in (label, unit)]
+        between = f"[^{until}]" if until else r"[\s\S]"
+        pattern += (rf"\s*{between}{{0,{reach}}}?" if pattern else "") + (r"(?<!\w)" if label[:1].isalnum() else "") + words[0]
+        if number == "none":
+            continue
+        digits = {"price": rf"[0-9]{{1,{whole}}}[.,][0-9]{{{least},{most}}}", "any": "[0-9.,]+",
+                  "script": rf"[0-9]{{0,{whole}}}\.[0-9]{{{least},{most}}}"}[number]
+        again = rf"(?P={field})" if field in fields else rf"(?P<{field}>{digits})" if field else digits
+        pattern += rf"\s*[\s\S]{{0,{gap}}}?(?<![0-9]){again}(?![0-9])"
+        pattern += rf"\s*[^0-9]{{0,{unit_gap}}}?{words[1]}(?!h)" if unit else ""
+        fields.append(field)
+    return pattern, [f for f in fields if f]
+
+
+def _search(steps, text, exact_case):
+    pattern, fields = _one_pattern(steps)
+    low, high = steps[0][10:12]
+    for m in re.finditer(pattern, text or "", 0 if exact_case else re.I):
+        if low is None or Decimal(str(low)) <= price(m[fields[0]]) <= Decimal(str(high)):
+            return {f: m[f] for f in fields}
+    return {}
+
+
 def rule_prices(rule_id, body, asset_body):
-    """Web triple of one page (raw body) by its rule set, or three Nones."""
-    if rule_id is None or body is None or rule_id not in RULES_BY_ID:
+    """Web triple of one page (raw body) by its rule, or three Nones."""
+    if rule_id is None or body is None:
         return None, None, None
     raw = html.unescape(body)
-    sources = {"text": strip(raw), "raw": raw,
-               "asset": html.unescape(asset_body) if asset_body is not None else None}
-    for tier in RULES_BY_ID[rule_id].tiers:
-        src = dict(sources)
-        if tier.block:
-            name, pattern, group, ci = tier.block
-            base = src.get(name)
-            m = re.search(pattern, base, re.I if ci else 0) if base is not None else None
-            src["block"] = m.group(group) if m else None
+    sources = {"text": strip(raw), "raw": raw, "asset": html.unescape(asset_body or "")}
+    for needs, gate, factor, p2_from_p1, tolerance, searches in dict(RULES).get(rule_id, []):
         texts = {}
-        for cap in tier.captures:
-            texts.update(_rule_texts(cap, src))
+        for source, exact_case, steps in searches:
+            texts = _search(steps, sources[source], exact_case) | texts
         vals = {f: price(texts.get(f)) for f in FIELDS}
         unreadable = any(texts.get(f) is not None and vals[f] is None for f in FIELDS)
-        if unreadable or any(texts.get(f) is None for f in tier.needs):
+        if unreadable or any(texts.get(f) is None for f in needs):
             continue
         e = vals["e"]
-        p1, p2 = _power(vals["p1"], tier.factor), _power(vals["p2"], tier.factor)
-        if tier.tolerance is not None:
-            p1 = p2 = None
-            if e is not None:
-                for m in re.finditer(POWER_BLOCK, raw):
-                    u = price(m.group(3))
-                    if u is not None and abs(u - e) < Decimal(str(tier.tolerance)):
-                        p1, p2 = _power(price(m.group(1)), tier.factor), _power(price(m.group(2)), tier.factor)
-                        break
-        if tier.p2_from_p1 and p2 is None:
+        p1, p2 = _power(vals["p1"], factor), _power(vals["p2"], factor)
+        if tolerance is not None:
+            near = [m for m in re.findall(POWER_BLOCK, raw) if abs(price(m[2]) - e) < Decimal(str(tolerance))]
+            p1, p2 = (_power(price(v), factor) for v in near[0][:2]) if near else (None, None)
+        if p2_from_p1 and p2 is None:
             p2 = p1
         in_gate = e is not None and Decimal("0.05") <= e <= Decimal("0.30")
-        if tier.gate == "row" and not in_gate:
+        if gate == "row" and not in_gate:
             continue
-        if tier.gate == "field" and not in_gate:
+        if gate == "field" and not in_gate:
             e = None
         return e, p1, p2
     return None, None, None

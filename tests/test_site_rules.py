@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattlens.functions.text import strip_tags
-from wattlens.operators.site_rules import with_rule_prices
+from wattlens.operators.site_rules import RULES_SCHEMA, rule_table, search, step, tier, with_rule_prices
 
 STD = ("0.12", "36.50", "7.30")
 NONE = (None, None, None)
@@ -131,3 +131,12 @@ def test_empty_page_gives_nulls(spark, rule_id):
     df = spark.createDataFrame([(rule_id, "", "", None)], "rule_id int, text string, raw string, asset string")
     t = with_rule_prices(df).first()
     assert (t.e, t.p1, t.p2) == NONE
+
+
+def test_a_site_is_added_by_a_row(spark):
+    row = (99, [tier(search(step("e", "Luz desde", unit="kWh", unit_gap=4), step("p1", "potencia", 20)), needs=("e",), factor=12)])
+    rules = rule_table(spark).unionByName(spark.createDataFrame([row], RULES_SCHEMA))
+    body = "Luz desde 12.00 h. Luz desde 0,130 €/kWh y potencia 3,100 al mes"
+    df = spark.createDataFrame([(99, body, body, None), (2, body, body, None)], "rule_id int, text string, raw string, asset string")
+    got = {r.rule_id: (r.e, r.p1, r.p2) for r in with_rule_prices(df, rules).collect()}
+    assert got == {99: (Decimal("0.13"), Decimal("37.20"), None), 2: NONE}

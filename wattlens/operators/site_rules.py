@@ -1,457 +1,272 @@
-"""Site rule sets: how each supplier's captured page yields a web price triple.
+"""Site rules: how each supplier's captured page yields a web price triple.
 
-A rule set is data: ordered tiers of regex captures, the fields a tier needs, a
-range gate on the energy price and a power unit factor.  ``with_rule_prices``
-compiles every rule set into staged projections guarded by ``rule_id``, so a page
-only evaluates its own rule's patterns, each once, all inside the JVM.
+Rules are rows of a table.  A rule has one or more tiers, the first that succeeds wins, and
+a tier has searches.  A search is a list of steps, read in turn along the page: find a
+label, then the figure behind it, then the figure's unit.  Hours, dates and discounts stand
+near the prices, so each step says how many digits its figure has and how far it may look.
+A page's figures are found once, and the steps pick among them.
 
-Policies applied after capture, in order:
+After the search, in this order:
 
-* a needed field that was not captured nulls the triple, and so does a captured
-  number that cannot be read;
-* gate ``row`` nulls the triple unless 0.05 <= e <= 0.30, gate ``field`` nulls
-  only e, gate ``none`` skips the check;
-* power is captured x factor (365 daily, 12 monthly, 1 yearly), rounded half-up
-  to cents; p2 copies p1 where the rule says; e is never rounded.
+* a needed field that was not found nulls the triple, and so does a figure that is no number;
+* gate ``row`` nulls the triple unless 0.05 <= e <= 0.30, gate ``field`` nulls only e, gate
+  ``none`` skips the check;
+* power is multiplied by ``factor`` (365 daily, 12 monthly, 1 yearly) and rounded half-up to
+  cents; p2 copies p1 where the rule says; e is never rounded.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from dataclasses import dataclass, field
+from bisect import bisect_left
+from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.functions import pandas_udf
 
-from wattlens.functions.numbers import PRICE, regex
+from wattlens.functions.numbers import PRICE, price_of
 
 FIELDS = ("e", "p1", "p2")
 ENERGY_GATE = (0.05, 0.30)
+_STEP = ("field:string,label:string,reach:int,gap:int,whole:int,least:int,most:int,unit:string,unit_gap:int,"
+         "number:string,low:double,high:double,until:string")
+RULES_SCHEMA = ("rule_id int, tiers array<struct<needs:array<string>,gate:string,factor:int,p2_from_p1:boolean,tolerance:double,"
+                f"searches:array<struct<source:string,exact_case:boolean,steps:array<struct<{_STEP}>>>>>>")
 
 
-@dataclass(frozen=True)
-class Capture:
-    """One pattern whose groups feed price fields (``None`` skips a group).
+def step(field: str | None, label: str = "", reach: int = 0, gap: int = 0, digits: tuple = (3, 6), unit: str = "", unit_gap: int = 0,
+         whole: int = 1, number: str = "price", within: tuple = (None, None), until: str = "") -> tuple:
+    """One row of a search: ``label``, at most ``reach`` characters behind the step before.
 
-    ``source`` is the page ``text`` (tags stripped), ``raw`` (entities decoded),
-    the linked script ``asset``, or the tier's ``block``.  ``otherwise`` is tried
-    only when this pattern does not match at all.  With ``lo``/``hi`` the capture
-    takes the first match in that range instead of the first match.
+    The figure follows within ``gap`` characters, has up to ``whole`` digits before its mark
+    and ``digits`` (least, most) behind it, and ``unit`` follows within ``unit_gap``.
+    ``number`` is ``price``, ``script`` (no comma), ``any`` or, for a label alone, ``none``.
     """
-    pattern: str
-    fields: tuple
-    source: str = "text"
-    ignore_case: bool = True
-    otherwise: "Capture | None" = None
-    lo: float | None = None
-    hi: float | None = None
-
-
-@dataclass(frozen=True)
-class Tier:
-    captures: tuple
-    needs: tuple = FIELDS
-    gate: str = "row"
-    factor: int | None = 365
-    p2_from_p1: bool = False
-    # (source, pattern, group, ignore_case): the region later captures read.
-    block: tuple | None = None
-    # Take p1, p2 from the first embedded power block whose energy price lies
-    # strictly within this distance of the captured e.
-    tolerance: float | None = None
-
-
-@dataclass(frozen=True)
-class RuleSet:
-    rule_id: int
-    tiers: tuple = field(default_factory=tuple)
-
-
-# What the rules look for is written as it reads on the page, with signs for what varies:
-#
-#   {e}   a figure of the stated digits, kept as that price; a second {e} must repeat it
-#   {}    a figure that is passed over
-#   <e>   a number as scripts write it, kept as that price
-#   …80   as little as possible, up to 80 characters of the same line
-#   ⋮80   the same across lines
-#   /6    what stands between a figure and its unit, such as " €/": up to 6 characters, no digits
-#   ~     white space that must be there
-#   ^     the start of a word
-#   !     no h may follow, so that kW is not kWh
-#   ?     the character before may be missing
-#   a|b   either word
-#   *     the rest of an object's members
-#   #     up to three digits
-#
-# A space stands for any white space or none, an accented letter for any character, and a
-# quote may have a backslash before it.
-SIGNS = {" ": r"\s*", "~": r"\s+", "^": r"\b", "!": "(?!h|/kWh)", "?": "?", "#": "[0-9]{1,3}", "*": "[^}]*",
-         '"': r'\\?"', ",": r"\s*,\s*", ":": r"(?:\s*:\s*)", **dict.fromkeys("áéíóú", ".")}
-GAPS = {"…": r".{0,%s}?", "⋮": r"[\s\S]{0,%s}?", "/": r"\s*[^0-9]{0,%s}?"}
-
-
-def figure(least: int, most: int = 6, whole: str = "[0-9]") -> str:
-    """A figure with ``least`` to ``most`` decimals after its ``whole`` part."""
-    return rf"({whole}[.,][0-9]{{{least},{most}}})"
-
-
-def reading(text: str, digits: str = "") -> tuple[str, tuple]:
-    """The regular expression for ``text`` and, for each of its groups, the price it holds."""
-    fields, pattern = [], ""
-    for part in re.findall(r"\{\w*\}|<\w+>|[…⋮/][0-9]+|\w+\|\w+|[\s\S]", text):
-        name = part[1:-1]
-        if part[0] == "{" and len(part) > 1:
-            if name and name in fields:
-                pattern += rf"\{fields.index(name) + 1}"
-            else:
-                pattern += digits
-                fields.append(name or None)
-            if name and text.count(part) > 1:
-                pattern += "(?![0-9])"
-        elif part[0] == "<" and len(part) > 1:
-            pattern += "([0-9.]+)"
-            fields.append(name)
-        elif part[0] in GAPS and len(part) > 1:
-            pattern += GAPS[part[0]] % part[1:]
-        elif "|" in part:
-            pattern += "(?:" + "".join(SIGNS.get(letter, letter) for letter in part) + ")"
-        else:
-            pattern += SIGNS.get(part) or re.escape(part)
-    return pattern, tuple(fields)
+    return (field, label, reach, gap, whole, *digits, unit, unit_gap, number, *within, until)
 
 
-def find(text: str, digits: str = "", **options) -> Capture:
-    """The first place that reads like ``text``, with figures of the given ``digits``."""
-    return Capture(*reading(text, digits), **options)
+def search(*steps: tuple, source: str = "text", exact_case: bool = False) -> tuple:
+    """Steps through the page's ``text``, its ``raw`` markup or the script ``asset`` it links."""
+    return source, exact_case, list(steps)
 
 
-# Product records in page scripts: two power prices, then the energy price they go with.
-POWER_BLOCK, _ = reading('"powerPrice":{"p1":<p1>,"p2":<p2>*},"energyPrice":{*},"uniqueEnergyPrice":<e>')
+def tier(*searches: tuple, needs: tuple = FIELDS, gate: str = "row", factor: int = 365, p2_from_p1: bool = False,
+         tolerance: float | None = None) -> tuple:
+    """With ``tolerance``, power comes from the first record in the page's scripts whose
+    energy price is less than that away from e."""
+    return list(needs), gate, factor, p2_from_p1, tolerance, list(searches)
+
+
+def label(text: str, reach: int = 0, until: str = "") -> tuple:
+    return step(None, text, reach, number="none", until=until)
+
 
-# The 24 rule sets, numbered as in the catalog's rule_id.  Hours, dates and discounts stand
-# near the prices, so every figure has its digits and unit and every gap its width.
+KWH, KW = "kWh", "kW"
+TWO, SCRIPT = (2, 6), {"number": "script", "digits": (0, 9), "whole": 9}
+# Rules by number, as the catalog's rule_id names them.
 RULES = [
-    RuleSet(1, (
-        Tier((find("Tarifa Clásica…120Precio 24 horas {e}…40P1 {p1}…30P2 {p2}", figure(2)),)),
-        Tier((find("{e}/6kWh", figure(2), lo=0.05, hi=0.30), find("{p1}/6kW!", figure(2), lo=0.01, hi=0.60)),
-             needs=("e", "p1"), p2_from_p1=True),
-    )),
-    RuleSet(2, (Tier((find("Energía 24h {e}/6kWh Potencia P1 {p1}/10kW…4día P2 {p2}", figure(2)),)),)),
-    RuleSet(3, (
-        Tier((find("{e} …3/kWh", figure(3, 4, whole="0"), source="raw", ignore_case=False),
-              find("{p1} …3/kW día|day", "([0-9.,]+)", source="raw")),
-             needs=("e", "p1"), gate="none", p2_from_p1=True),
-    )),
-    RuleSet(4, (
-        Tier((find("24 horas del día {e}/4kWh", figure(3)), find("Periodo Punta {p1}/6kW", figure(3)),
-              find("Periodo Valle {p2}/6kW", figure(3)))),
-    )),
-    RuleSet(5, (
-        Tier((find("precio fijo a {e}/5kWh", figure(2)), find("Potencia P1 {p1}/5kW", figure(3)),
-              find("^P2 {p2}/5kW", figure(3))),
-             needs=("e", "p1"), p2_from_p1=True),
-    )),
-    RuleSet(6, (
-        Tier((find("Precio especial: {e}/5kWh", figure(2)), find("POTENCIA…80Sin impuestos {p1}~{p2}", figure(3)))),
-    )),
-    RuleSet(7, (
-        Tier((find("{e}/5kWh 10% dto…80Potencia Punta (P1) {p1}…40Valle (P2) {p2}", figure(2)),)),
-    )),
-    RuleSet(8, (
-        Tier((find("Precio Energía 24 Horas: {e}", figure(2)),
-              find("Precios? Potencia P1: {p1}/6kW…25P2: {p2}", figure(2)))),
-    )),
-    RuleSet(9, (
-        Tier((find("Precio energía PUNTA {e}…80LLANO {e}…80VALLE {e}…140Precio potencia PUNTA {p1}…90VALLE {p2}",
-                   figure(2)),),
-             factor=12),
-    )),
-    RuleSet(10, (
-        Tier((find("Periodo las 24 h.? {e}", figure(3)), find("Tramo Punta {p1}/5kW", figure(3)),
-              find("Tramo Valle {p2}/5kW", figure(3))),
-             needs=("e", "p1"), p2_from_p1=True),
-    )),
-    RuleSet(11, (
-        Tier((find("Término de energía P1 {e}", figure(3)), find("Término de potencia P1 {p1}", figure(3)),
-              find("Término de potencia P1…60P2 {p2}", figure(3))),
-             needs=("e", "p1"), p2_from_p1=True),
-    )),
-    RuleSet(12, (Tier((find("SIN DTO {p1}~{p2}~{e}", figure(3)),)),)),
-    RuleSet(13, (
-        Tier((find("Precio {e} €/kWh", figure(3), source="block", ignore_case=False),
-              find("Punta {p1} €/kW", figure(3), source="block", ignore_case=False),
-              find("Valle {p2} €/kW", figure(3), source="block", ignore_case=False)),
-             needs=("e",),
-             block=("text", reading("Plan Ilumina Dúo Promo Viviendas")[0] + r"[\s\S]{0,650}", 0, True)),
-    )),
-    # Only a price with a decimal point counts.
-    RuleSet(14, (Tier((Capture(r'price[\s:"\\]{1,10}([0-9]\.[0-9]{2,6})', ("e",), source="raw"),), needs=("e",)),)),
-    RuleSet(15, (
-        Tier((find("Tarifa Plana.Lanzamiento⋮300energyPrices:[<e>]⋮60powerPrices:[<p1>,<p2>]",
-                   source="asset", ignore_case=False),)),
-    )),
+    (1, [tier(search(label("Tarifa Clásica"), step("e", "Precio 24 horas", 120, digits=TWO), step("p1", "P1", 40, digits=TWO), step("p2", "P2", 30, digits=TWO))),
+         tier(search(step("e", unit=KWH, unit_gap=6, digits=TWO, within=ENERGY_GATE)), search(step("p1", unit=KW, unit_gap=6, digits=TWO, within=(0.01, 0.60))),
+              needs=("e", "p1"), p2_from_p1=True)]),
+    (2, [tier(search(step("e", "Energía 24h", unit=KWH, unit_gap=6, digits=TWO), step("p1", "Potencia P1", unit=KW, unit_gap=10, digits=TWO), step("p2", "día P2", 4, digits=TWO)))]),
+    (3, [tier(search(step("e", unit="/kWh", unit_gap=3, digits=(3, 4)), source="raw", exact_case=True),
+              search(step("p1", unit="/kW día", unit_gap=3, number="any"), source="raw"), search(step("p1", unit="/kW day", unit_gap=3, number="any"), source="raw"),
+              needs=("e", "p1"), gate="none", p2_from_p1=True)]),
+    (4, [tier(search(step("e", "24 horas del día", unit=KWH, unit_gap=4)), search(step("p1", "Periodo Punta", unit=KW, unit_gap=6)), search(step("p2", "Periodo Valle", unit=KW, unit_gap=6)))]),
+    (5, [tier(search(step("e", "precio fijo a", unit=KWH, unit_gap=5, digits=TWO)), search(step("p1", "Potencia P1", unit=KW, unit_gap=5)), search(step("p2", "P2", unit=KW, unit_gap=5)),
+              needs=("e", "p1"), p2_from_p1=True)]),
+    (6, [tier(search(step("e", "Precio especial:", unit=KWH, unit_gap=5, digits=TWO)), search(label("POTENCIA"), step("p1", "Sin impuestos", 80), step("p2")))]),
+    (7, [tier(search(step("e", unit="kWh 10% dto", unit_gap=5, digits=TWO), step("p1", "Potencia Punta (P1)", 80, digits=TWO), step("p2", "Valle (P2)", 40, digits=TWO)))]),
+    (8, [tier(search(step("e", "Precio Energía 24 Horas:", digits=TWO)), search(label("Precio"), step("p1", "Potencia P1:", 2, unit=KW, unit_gap=6, digits=TWO), step("p2", "P2:", 25, digits=TWO)))]),
+    # All three periods must state the same energy price.
+    (9, [tier(search(step("e", "Precio energía PUNTA", digits=TWO), step("e", "LLANO", 80, digits=TWO), step("e", "VALLE", 80, digits=TWO),
+                     step("p1", "Precio potencia PUNTA", 140, digits=TWO), step("p2", "VALLE", 90, digits=TWO)), factor=12)]),
+    (10, [tier(search(step("e", "Periodo las 24 h", gap=2)), search(step("p1", "Tramo Punta", unit=KW, unit_gap=5)), search(step("p2", "Tramo Valle", unit=KW, unit_gap=5)),
+               needs=("e", "p1"), p2_from_p1=True)]),
+    (11, [tier(search(step("e", "Término de energía P1")), search(step("p1", "Término de potencia P1")), search(label("Término de potencia P1"), step("p2", "P2", 60)),
+               needs=("e", "p1"), p2_from_p1=True)]),
+    (12, [tier(search(step("p1", "SIN DTO"), step("p2"), step("e")))]),
+    (13, [tier(*[search(label("Plan Ilumina Dúo Promo Viviendas"), step(field, name, 650, unit=unit), exact_case=True)
+                 for field, name, unit in (("e", "Precio", " €/kWh"), ("p1", "Punta", " €/kW"), ("p2", "Valle", " €/kW"))], needs=("e",))]),
+    (14, [tier(search(step("e", 'price":"', number="script", digits=TWO), source="raw"), needs=("e",))]),
+    (15, [tier(search(label("Tarifa Plana.Lanzamiento"), step("e", "energyPrices:[", 300, **SCRIPT), step("p1", "powerPrices:[", 60, **SCRIPT), step("p2", ",", **SCRIPT),
+                      source="asset", exact_case=True))]),
     # The second figure is the discounted one.
-    RuleSet(16, (
-        Tier((find("Precio ú?nico 24 horas {}~{e}", figure(3)),
-              find("P1(Punta): {p1}…30P2(Valle): {p2}", figure(2, whole="[0-9]{1,3}"))),
-             needs=("e",), factor=1),
-    )),
-    RuleSet(17, (
-        Tier((find('"energia_p1":<e>', source="block", ignore_case=False),
-              find('"potencia_p1":<p1>', source="block", ignore_case=False),
-              find('"potencia_p2":<p2>', source="block", ignore_case=False)),
-             needs=("e",),
-             block=("raw", reading('"name":"Plan Ahorro 3 meses"⋮80"products":{')[0] + r"([^}]+)\}", 1, False)),
-    )),
-    RuleSet(18, (
-        Tier((find("Precio 24h {e}/4kWh", figure(2)), find("Potencia Valle {p2}/8kW…6día Punta {p1}", figure(2))),
-             needs=("e",)),
-    )),
-    RuleSet(19, (
-        Tier((find("Término de energía {e}/3kWh", figure(3)),
-              find("Término de potencia…40P1 {p1}/6kW…6día P2 {p2}", figure(3))),
-             needs=("e",)),
-    )),
-    RuleSet(20, (
-        Tier((find("Punta P1 {p1}/3kW", figure(1, 4, whole="[0-9]{1,2}")),
-              find("Valle P2 {p2}/3kW", figure(1, 4, whole="[0-9]{1,2}")), find("Lineal {e}/3kWh", figure(3))),
-             needs=(), gate="field", factor=1),
-    )),
-    RuleSet(21, (
-        Tier((find("Ahora # %:? {e}", figure(2), otherwise=find("{e}/4kWh", figure(2), ignore_case=False)),
-              find("Valle: {p2}/4kW Punta: {p1}", figure(2))),
-             needs=("e",)),
-    )),
-    RuleSet(22, (Tier((find("sin mirar el reloj…90{e}/6kWh", figure(2, 4)),), needs=("e",), tolerance=0.0005),)),
-    RuleSet(23, (
-        Tier((find("Precio Energía Las 24 horas: {e}/4kWh", figure(3)),
-              find("Precio Potencia P1: {p1}/6kW…6día P2: {p2}", figure(3))),
-             needs=(), gate="field"),
-    )),
-    # Before the prices stands an example with other figures, so the sentence is part of them.
-    RuleSet(24, (
-        Tier((find("kWh que consumas al mes. {e}~{} …3kWh", figure(3)),
-              find("potencia hora punta-llano Es el precio por kW…320{p1} …2kW!", figure(3)),
-              find("potencia hora valle Es el precio por kW…320{p2} …2kW!", figure(3))),
-             needs=("e",), factor=12),
-    )),
+    (16, [tier(search(step(None, "Precio único 24 horas"), step("e")), search(step("p1", "P1(Punta):", digits=TWO, whole=3), step("p2", "P2(Valle):", 30, digits=TWO, whole=3)),
+               needs=("e",), factor=1)]),
+    (17, [tier(*[search(label('"name":"Plan Ahorro 3 meses"'), label('"products":{', 80), step(field, name, 2000, until="}", **SCRIPT), source="raw", exact_case=True)
+                 for field, name in (("e", '"energia_p1":'), ("p1", '"potencia_p1":'), ("p2", '"potencia_p2":'))], needs=("e",))]),
+    (18, [tier(search(step("e", "Precio 24h", unit=KWH, unit_gap=4, digits=TWO)), search(step("p2", "Potencia Valle", unit=KW, unit_gap=8, digits=TWO), step("p1", "día Punta", 6, digits=TWO)), needs=("e",))]),
+    (19, [tier(search(step("e", "Término de energía", unit=KWH, unit_gap=3)), search(label("Término de potencia"), step("p1", "P1", 40, unit=KW, unit_gap=6), step("p2", "día P2", 6)), needs=("e",))]),
+    (20, [tier(search(step("p1", "Punta P1", unit=KW, unit_gap=3, digits=(1, 4), whole=2)), search(step("p2", "Valle P2", unit=KW, unit_gap=3, digits=(1, 4), whole=2)),
+               search(step("e", "Lineal", unit=KWH, unit_gap=3)), needs=(), gate="field", factor=1)]),
+    (21, [tier(search(label("Ahora"), step("e", "%", 4, gap=2, digits=TWO)), search(step("e", unit=KWH, unit_gap=4, digits=TWO), exact_case=True),
+               search(step("p2", "Valle:", unit=KW, unit_gap=4, digits=TWO), step("p1", "Punta:", digits=TWO)), needs=("e",))]),
+    (22, [tier(search(step("e", "sin mirar el reloj", gap=90, unit=KWH, unit_gap=6, digits=(2, 4))), needs=("e",), tolerance=0.0005)]),
+    (23, [tier(search(step("e", "Precio Energía Las 24 horas:", unit=KWH, unit_gap=4)), search(step("p1", "Precio Potencia P1:", unit=KW, unit_gap=6), step("p2", "día P2:", 6)),
+               needs=(), gate="field")]),
+    # An example with other figures stands before the prices; only these have the sentence.
+    (24, [tier(search(step("e", "kWh que consumas al mes."), step(None, unit=KWH, unit_gap=3)), search(step("p1", "potencia hora punta-llano Es el precio por kW", gap=320, unit=KW, unit_gap=2)),
+               search(step("p2", "potencia hora valle Es el precio por kW", gap=320, unit=KW, unit_gap=2)), needs=("e",), factor=12)]),
 ]
-RULES_BY_ID = {r.rule_id: r for r in RULES}
 
-
-def rule_table(rules=RULES):
-    """(rule_id, gate, factor, p2_from_p1) of each rule set's first tier, as rows."""
-    return [(r.rule_id, r.tiers[0].gate, r.tiers[0].factor, r.tiers[0].p2_from_p1) for r in rules]
-
-
-def _sql_text(pattern: str) -> str:
-    """A raw SQL string literal holding ``pattern`` (backslashes stay as written)."""
-    for quote in ("'", '"'):
-        if quote not in pattern:
-            return f"r{quote}{pattern}{quote}"
-    raise ValueError(f"pattern holds both quote kinds: {pattern!r}")
-
-
-def _sql_regex(pattern: str, ignore_case: bool = True) -> str:
-    return _sql_text(regex(pattern, ignore_case))
-
-
-_DEC = f"decimal({PRICE.precision},{PRICE.scale})"
-
-
-def _sql_price(text: str) -> str:
-    """SQL of ``price_of``: comma as decimal mark, anything unreadable null."""
-    return f"try_cast(regexp_replace({text}, ',', '.') AS {_DEC})"
-
-
-def _sql_dec(value) -> str:
-    return f"CAST({value!r} AS {_DEC})"
-
-
-def _sql_first_in_range(src: str, pattern: str, lo, hi, ignore_case: bool) -> str:
-    """SQL of ``first_in_range`` for one pattern: first number of group 1 in [lo, hi]."""
-    found = f"regexp_extract_all({src}, {_sql_regex(pattern, ignore_case)}, 1)"
-    values = f"transform({found}, s -> {_sql_price('s')})"
-    return f"get(filter({values}, v -> v BETWEEN {_sql_dec(lo)} AND {_sql_dec(hi)}), 0)"
-
-
-def _any(parts, empty: str) -> str:
-    return "(" + " OR ".join(parts) + ")" if parts else empty
-
-
-def _tier_outputs(rule: RuleSet, k: int, tier: Tier, cols: dict, raw: str) -> dict:
-    """SQL of the e, p1, p2, ok (and captured) fields of one tier."""
-    texts = {}
-    for j, cap in enumerate(tier.captures):
-        for name in cap.fields:
-            if name is not None:
-                texts[name] = cols[(rule.rule_id, k, j, name)]
-    values = {name: cols[(rule.rule_id, k, "v", name)] if name in texts
-              else f"CAST(NULL AS {_DEC})" for name in FIELDS}
-    unreadable = _any([f"({txt} IS NOT NULL AND {values[name]} IS NULL)"
-                       for name, txt in texts.items()], "false")
-    anything = _any([f"{txt} IS NOT NULL" for txt in texts.values()], "false")
-    if tier.needs:
-        needs_met = "(" + " AND ".join(f"{texts[name]} IS NOT NULL" for name in tier.needs) + ")"
-    else:
-        # A tier that needs nothing still has to find something to stand.
-        needs_met = anything
-    def scale(v: str) -> str:
-        """Captured power to EUR/kW/year, rounded half-up to cents."""
-        return v if tier.factor is None else f"CAST(round({v} * {tier.factor}, 2) AS {_DEC})"
-
-    e = values["e"]
-    cp1, cp2 = values["p1"], values["p2"]
-    if tier.tolerance is not None:
-        cp1, cp2 = _tolerance_powers(raw, e, tier.tolerance)
-    p1, p2 = scale(cp1), scale(cp2)
-    # What the patterns captured, before needs, gate, unit factor and p2 default:
-    # the tier stands for this view as soon as it captured any readable text.
-    captured = {"e_captured": f"CAST({e} AS {_DEC})", "p1_captured": f"CAST({cp1} AS {_DEC})",
-                "p2_captured": f"CAST({cp2} AS {_DEC})",
-                "captured_ok": f"coalesce({anything} AND NOT {unreadable}, false)"}
-    if tier.p2_from_p1:
-        p2 = f"coalesce({p2}, {p1})"
-    in_gate = (f"coalesce({e} BETWEEN {_sql_dec(ENERGY_GATE[0])} AND {_sql_dec(ENERGY_GATE[1])}, "
-               "false)")
-    ok = f"{needs_met} AND NOT {unreadable}"
-    if tier.gate == "row":
-        ok = f"{ok} AND {in_gate}"
-    elif tier.gate == "field":
-        e = f"CASE WHEN {in_gate} THEN {e} END"
-    return {"e": f"CAST({e} AS {_DEC})", "p1": f"CAST({p1} AS {_DEC})",
-            "p2": f"CAST({p2} AS {_DEC})", "ok": f"coalesce({ok}, false)", **captured}
-
-
-def _tolerance_powers(raw: str, e: str, tolerance: float) -> tuple[str, str]:
-    """SQL of p1, p2 of the first embedded power block with |energy - e| < tolerance."""
-    rx = _sql_regex(POWER_BLOCK, ignore_case=False)
-    energies = f"regexp_extract_all({raw}, {rx}, 3)"
-    near = (f"transform({energies}, (u, i) -> "
-            f"IF(abs({_sql_price('u')} - {e}) < {_sql_dec(tolerance)}, i, NULL))")
-    first = f"get(filter({near}, i -> i IS NOT NULL), 0)"
-    return tuple(_sql_price(f"get(regexp_extract_all({raw}, {rx}, {g}), {first})") for g in (1, 2))
-
-
-_STAGES: dict = {}
-
-
-def with_rule_prices(df: DataFrame, rule_id: str = "rule_id", text: str = "text",
-                     raw: str = "raw", asset: str = "asset", rules=RULES,
-                     captured: bool = False) -> DataFrame:
-    """Add e, p1, p2 from each row's rule set (nulls without rule or body).
-
-    With ``captured`` also add e_captured, p1_captured, p2_captured: what the
-    first tier that captured readable text found, before needs, gate, unit factor
-    and p2 default.  Both views come from one evaluation of the patterns.
-
-    Evaluated in stages so that every pattern runs once per row, and only for
-    rows of its own rule: (1) tier blocks, (2) the whole first match of each
-    capture, (3) its groups, read from the short match text, (4) parsed prices,
-    (5) per-tier gating and the first successful tier.  The stage expressions
-    (several thousand nodes) are built once per Spark context and reused.
+# Product records in page scripts: two power prices, then the energy price they go with.
+POWER_BLOCK = (r'\\?"powerPrice\\?"\s*:\s*\{\s*\\?"p1\\?"\s*:\s*([0-9.]+)\s*,\s*\\?"p2\\?"\s*:\s*([0-9.]+)[^}]*\}\s*,'
+               r'\s*\\?"energyPrice\\?"\s*:\s*\{[^}]*\}\s*,\s*\\?"uniqueEnergyPrice\\?"\s*:\s*([0-9.]+)')
+NUMBERS = {"price": "[0-9]+[.,][0-9]+", "script": "[0-9.]+", "any": "[0-9.,]+"}
+
+
+def rule_table(spark: SparkSession) -> DataFrame:
+    """The rules as a table; add rows to it to read further sites."""
+    return spark.createDataFrame(RULES, RULES_SCHEMA)
+
+
+@lru_cache(maxsize=4096)
+def _words(text: str, exact_case: bool) -> re.Pattern:
+    """The words of a label: spacing may vary, an accented letter may be any, and quotes may
+    be missing or have a backslash."""
+    flexible = {" ": r"\s*", '"': r'(?:\\?")?', ":": r"\s*:\s*", **dict.fromkeys("áéíóúÁÉÍÓÚ", ".")}
+    begins = r"(?<!\w)" if text[:1].isalnum() else ""
+    # kW is no part of kWh.
+    ends = "(?!h)" if text.endswith("kW") else ""
+    return re.compile(begins * (text not in (KW, KWH)) + "".join(flexible.get(c) or re.escape(c) for c in text) + ends, 0 if exact_case else re.IGNORECASE)
+
+
+class _Page:
+    """A text with its figures, each kind of figure found once."""
+
+    def __init__(self, text: str):
+        self.text, self.known = text, {}
+
+    def figures(self, number: str, start: int, end: int) -> Iterator[re.Match]:
+        """Figures that start from ``start`` to ``end``."""
+        if number not in self.known:
+            found = list(re.finditer(NUMBERS[number], self.text))
+            self.known[number] = found, [m.start() for m in found]
+        found, starts = self.known[number]
+        for m in found[bisect_left(starts, start):]:
+            if m.start() > end:
+                return
+            yield m
+
+    def _fits(self, row: dict, figure: str, exact_case: bool, end: int) -> int | None:
+        """Where to read on behind a figure, or None if it isn't what ``row`` asks for."""
+        whole, _, decimals = figure.replace(",", ".").partition(".")
+        if row["number"] != "any" and not (len(whole) <= row["whole"] and row["least"] <= len(decimals) <= row["most"]):
+            return None
+        if row.get("low") is not None and not row["low"] <= float(figure.replace(",", ".")) <= row["high"]:
+            return None
+        if row["unit"]:
+            behind = _words(row["unit"], exact_case).search(self.text, self._skip(end), end + row["unit_gap"] + 2 * len(row["unit"]) + 2)
+            if behind is None or behind.start() > self._skip(end) + row["unit_gap"] or re.search("[0-9]", self.text[end:behind.start()]):
+                return None
+            return behind.end()
+        return end
+
+    def _skip(self, at: int) -> int:
+        while at < len(self.text) and self.text[at].isspace():
+            at += 1
+        return at
+
+    def follow(self, rows: list[dict], exact_case: bool, at: int = 0, found: dict | None = None) -> dict | None:
+        """The figures of the first place where all ``rows`` hold, by field."""
+        if not rows:
+            return found or {}
+        row, begun = rows[0], found is not None
+        limit = self.text.find(row["until"], at) if row["until"] else -1
+        limit = len(self.text) if limit < 0 else limit
+        if row["label"]:
+            furthest = self._skip(at) + row["reach"] if begun else limit
+            places = (m.end() for m in _words(row["label"], exact_case).finditer(self.text, at, limit) if m.start() <= furthest)
+        else:
+            places = iter([at])
+        for place in places:
+            if row["number"] == "none":
+                result = self.follow(rows[1:], exact_case, place, found or {})
+                if result is not None:
+                    return result
+                continue
+            start = self._skip(place)
+            last = start + row["gap"] if begun or row["label"] else limit
+            for m in self.figures(row["number"], start, last):
+                figure, behind = m[0], self._fits(row, m[0], exact_case, m.end())
+                known = (found or {}).get(row.get("field"), figure)
+                if behind is None or known != figure:
+                    continue
+                result = self.follow(rows[1:], exact_case, behind, {**(found or {}), **({row["field"]: figure} if row.get("field") else {})})
+                if result is not None:
+                    return result
+        return None
+
+
+def _nearby_powers(raw: str, e: str | None, tolerance: float) -> dict:
+    try:
+        for p1, p2, energy in re.findall(POWER_BLOCK, raw) if e else ():
+            if abs(Decimal(energy) - Decimal(e.replace(",", "."))) < Decimal(str(tolerance)):
+                return {"p1": p1, "p2": p2}
+    except InvalidOperation:
+        pass
+    return {}
+
+
+@pandas_udf(T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in FIELDS])))
+def _read(text: pd.Series, raw: pd.Series, asset: pd.Series, tiers: pd.Series) -> pd.Series:
+    """The figures that each tier of a page's rule finds, as they stand on the page."""
+    parsed, results = lru_cache(maxsize=1024)(json.loads), []
+    for one_text, one_raw, one_asset, one in zip(text, raw, asset, tiers):
+        if one is None or one_raw is None:
+            results.append(None)
+            continue
+        pages = {"text": _Page(one_text or ""), "raw": _Page(one_raw), "asset": _Page(one_asset or "")}
+        found = []
+        for tier in parsed(one):
+            fields: dict = {}
+            for search in tier["searches"]:
+                rows = search["steps"]
+                if not {row.get("field") for row in rows} - {None} <= fields.keys():
+                    fields = (pages[search["source"]].follow(rows, search["exact_case"]) or {}) | fields
+            if tier.get("tolerance"):
+                fields |= _nearby_powers(one_raw, fields.get("e"), tier["tolerance"])
+            found.append({name: fields.get(name) for name in FIELDS})
+        results.append(found)
+    return pd.Series(results, dtype=object)
+
+
+def _priced(tier: Column, found: Column) -> Column:
+    """The prices of one tier, and whether it stands, from the figures it found."""
+    values = {name: price_of(found[name]) for name in FIELDS}
+    readable = F.lit(True)
+    for name in FIELDS:
+        readable = readable & (found[name].isNull() | values[name].isNotNull())
+    anything = F.coalesce(*[found[name] for name in FIELDS]).isNotNull()
+    complete = F.lit(True)
+    for name in FIELDS:
+        complete = complete & (found[name].isNotNull() | ~F.array_contains(tier["needs"], name))
+    in_gate = F.coalesce(values["e"].between(*[F.lit(bound).cast(PRICE) for bound in ENERGY_GATE]), F.lit(False))
+    p1, p2 = (F.round(values[name] * tier["factor"], 2).cast(PRICE) for name in ("p1", "p2"))
+    return F.struct(
+        F.when((tier["gate"] != "field") | in_gate, values["e"]).alias("e"), p1.alias("p1"),
+        F.when(tier["p2_from_p1"], F.coalesce(p2, p1)).otherwise(p2).alias("p2"),
+        *[values[name].alias(f"{name}_captured") for name in FIELDS],
+        (anything & readable).alias("captured"), (anything & readable & complete & ((tier["gate"] != "row") | in_gate)).alias("stands"))
+
+
+def with_rule_prices(df: DataFrame, rules: DataFrame | None = None, captured: bool = False) -> DataFrame:
+    """Add e, p1, p2 to pages (``rule_id, text, raw, asset``) from each row's rule.
+
+    ``rules`` is a table like that of ``rule_table``.  Pages without a rule or a body have
+    nulls.  With ``captured`` also add e_captured, p1_captured, p2_captured: what the first
+    tier with readable figures found, before needs, gate, unit factor and p2 default.
     """
-    from pyspark import SparkContext
-    key = (id(SparkContext._active_spark_context), rule_id, text, raw, asset, tuple(rules))
-    if key not in _STAGES:
-        if len(_STAGES) > 8:
-            _STAGES.clear()
-        _STAGES[key] = _rule_stages(rule_id, text, raw, asset, rules)
-    stages, (chosen, first_capture) = _STAGES[key]
-    staged = df
-    for columns in stages:
-        if columns:
-            staged = staged.select("*", *columns)
-    has_body = F.col(raw).isNotNull()
-    picks = [F.when(has_body, chosen).alias("_rule_t")]
-    out = [F.col("_rule_t").getField(f).alias(f) for f in FIELDS]
-    if captured:
-        picks.append(F.when(has_body, first_capture).alias("_rule_c"))
-        out += [F.col("_rule_c").getField(f"{f}_captured").alias(f"{f}_captured") for f in FIELDS]
-    # The prices leave through a one-row generator.  A later filter on them then
-    # stays above it instead of being pushed down with every staged column
-    # substituted into one expression tree, which would run each pattern many
-    # times per row.
-    return (staged.select(*df.columns, *picks)
-            .select(*df.columns, F.inline(F.array(F.struct(*out)))))
-
-
-def _rule_stages(rule_id: str, text: str, raw: str, asset: str, rules):
-    """Stage columns and the two final choices, written as SQL and parsed once each."""
-    rid = f"`{rule_id}`"
-    sources = {"text": f"`{text}`", "raw": f"`{raw}`", "asset": f"`{asset}`"}
-    cols: dict = {}
-    # (1) blocks
-    block_cols = []
-    blocks = {}
-    for rule in rules:
-        for k, tier in enumerate(rule.tiers):
-            if tier.block:
-                src_name, pattern, group, ci = tier.block
-                rx = _sql_regex(pattern, ci)
-                name = f"_b{rule.rule_id}_{k}"
-                src = sources[src_name]
-                block_cols.append(f"CASE WHEN {rid} = {rule.rule_id} AND {src} RLIKE {rx} "
-                                  f"THEN regexp_extract({src}, {rx}, {group}) END AS {name}")
-                blocks[(rule.rule_id, k)] = name
-    # (2) whole first match of each capture, or the in-range value
-    matches = []
-    for rule in rules:
-        for k, tier in enumerate(rule.tiers):
-            tier_sources = dict(sources, block=blocks.get((rule.rule_id, k)))
-            for j, cap in enumerate(tier.captures):
-                for alt, c in enumerate([cap] + ([cap.otherwise] if cap.otherwise else [])):
-                    name = f"_m{rule.rule_id}_{k}_{j}_{alt}"
-                    src = tier_sources[c.source]
-                    if c.lo is not None:
-                        expr = (f"CAST({_sql_first_in_range(src, c.pattern, c.lo, c.hi, c.ignore_case)}"
-                                " AS string)")
-                    else:
-                        expr = f"regexp_extract({src}, {_sql_regex(c.pattern, c.ignore_case)}, 0)"
-                    matches.append(f"CASE WHEN {rid} = {rule.rule_id} THEN {expr} END AS {name}")
-    # (3) captured group texts
-    groups = []
-    for rule in rules:
-        for k, tier in enumerate(rule.tiers):
-            for j, cap in enumerate(tier.captures):
-                alts = [cap] + ([cap.otherwise] if cap.otherwise else [])
-                for name in cap.fields:
-                    if name is None:
-                        continue
-                    out = None
-                    for alt, c in reversed(list(enumerate(alts))):
-                        m = f"_m{rule.rule_id}_{k}_{j}_{alt}"
-                        if c.lo is not None:
-                            val = m
-                        else:
-                            g = c.fields.index(name) + 1
-                            val = (f"CASE WHEN {m} <> '' THEN regexp_extract({m}, "
-                                   f"{_sql_regex(c.pattern, c.ignore_case)}, {g}) END")
-                        out = val if out is None else (
-                            f"CASE WHEN {m} IS NOT NULL AND {m} <> '' THEN {val} ELSE {out} END")
-                    cname = f"_g{rule.rule_id}_{k}_{j}_{name}"
-                    cols[(rule.rule_id, k, j, name)] = cname
-                    groups.append(f"{out} AS {cname}")
-    # (4) parsed prices
-    parsed = []
-    for rule in rules:
-        for k, tier in enumerate(rule.tiers):
-            for j, cap in enumerate(tier.captures):
-                for name in cap.fields:
-                    if name is not None:
-                        cname = f"_v{rule.rule_id}_{k}_{name}"
-                        cols[(rule.rule_id, k, "v", name)] = cname
-                        parsed.append(f"{_sql_price(cols[(rule.rule_id, k, j, name)])} AS {cname}")
-    # (5) tiers and the final choices
-    tier_cols = []
-    for rule in rules:
-        for k, tier in enumerate(rule.tiers):
-            outs = _tier_outputs(rule, k, tier, cols, sources["raw"])
-            fields = ", ".join(f"'{f}', {v}" for f, v in outs.items())
-            tier_cols.append(f"CASE WHEN {rid} = {rule.rule_id} THEN named_struct({fields}) END "
-                             f"AS _t{rule.rule_id}_{k}")
-    names = [f"_t{rule.rule_id}_{k}" for rule in rules for k, _ in enumerate(rule.tiers)]
-    chosen = "CASE " + " ".join(f"WHEN {t}.ok THEN {t}" for t in names) + " END"
-    captured = "CASE " + " ".join(f"WHEN {t}.captured_ok THEN {t}" for t in names) + " END"
-    stages = [[F.expr(x) for x in stage] for stage in (block_cols, matches, groups, parsed, tier_cols)]
-    return stages, (F.expr(chosen), F.expr(captured))
+    rules = (rule_table(df.sparkSession) if rules is None else rules).select(F.col("rule_id").alias("_rule"), F.col("tiers").alias("_tiers"))
+    found = (df.join(rules, F.col("rule_id") == F.col("_rule"), "left")
+             .withColumn("_found", _read("text", "raw", "asset", F.to_json("_tiers"))))
+    priced = found.withColumn("_priced", F.transform("_found", lambda one, i: _priced(F.get("_tiers", i), one)))
+    chosen = F.get(F.filter("_priced", lambda one: one["stands"]), 0)
+    first = F.get(F.filter("_priced", lambda one: one["captured"]), 0)
+    return priced.select(*df.columns, *[chosen[name].alias(name) for name in FIELDS],
+                         *([first[f"{name}_captured"].alias(f"{name}_captured") for name in FIELDS] if captured else []))

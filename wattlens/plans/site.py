@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.text import decode_entities, strip_tags
 from wattlens.operators.dimensions import expand_by
-from wattlens.operators.site_rules import RULES, rule_table, with_rule_prices
+from wattlens.operators.site_rules import rule_table, with_rule_prices
 from wattlens.sources.captures import follow_asset_links, latest_pages
 
 ASSET_RULE = 15
 
 
 def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame,
-                 rule_sets=RULES, captured: bool = False) -> DataFrame:
+                 rules: DataFrame | None = None, captured: bool = False) -> DataFrame:
     """Add rule_id, e, p1, p2 to page captures (run_id, supplier_id, url, body).
 
     Only pages whose rule reads a linked script asset are joined to the assets of
     their run; entities are decoded once per page and tags stripped once.
     """
-    rules = catalog.select("supplier_id", "rule_id")
-    with_rule = pages.join(rules, "supplier_id", "left")
+    with_rule = pages.join(catalog.select("supplier_id", "rule_id"), "supplier_id", "left")
     needs_asset = with_rule.where(F.col("rule_id") == ASSET_RULE)
     others = with_rule.where(~(F.col("rule_id") == ASSET_RULE) | F.col("rule_id").isNull())
     linked = (follow_asset_links(needs_asset, site_pages)
@@ -30,7 +29,7 @@ def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame,
               .withColumn("raw", decode_entities(F.col("body")))
               .withColumn("asset", decode_entities(F.col("asset_body")))
               .withColumn("text", strip_tags(F.col("raw"))))
-    priced = with_rule_prices(staged, rules=rule_sets, captured=captured)
+    priced = with_rule_prices(staged, rules, captured=captured)
     extra = [f"{c}_captured" for c in ("e", "p1", "p2")] if captured else []
     return priced.select(*[c for c in pages.columns if c != "body"], "rule_id", "e", "p1", "p2",
                          *extra)
@@ -74,10 +73,9 @@ def captured_and_final(site_pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per page: the prices its rule captured (unvalidated, unscaled) and the final ones."""
     pages = _page_rows(site_pages)
     rows = priced_pages(pages, site_pages, catalog, captured=True)
-    spark = site_pages.sparkSession
-    # One row per rule set (24): a fixed-size table, safe to broadcast.
-    rules = spark.createDataFrame(rule_table(), "rule_id int, gate string, factor int, p2_from_p1 boolean")
-    return rows.join(F.broadcast(rules), "rule_id", "left")
+    first = F.get("tiers", F.lit(0))
+    rules = rule_table(site_pages.sparkSession).select("rule_id", *[first[name].alias(name) for name in ("gate", "factor", "p2_from_p1")])
+    return rows.join(rules, "rule_id", "left")
 
 
 def validate_prices(site_pages: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ All rows are made up for the test.
 import datetime as dt
 from decimal import Decimal
 
+from wattlens import jobs
 from wattlens.plans.history_store import (ALERT_SCHEMA, COMPARISON_SCHEMA, SNAPSHOT_SCHEMA, read_history,
                                           rebuild_weeks)
-from wattlens.plans.legacy_history import store_merged_history
+from wattlens.plans.legacy_history import store_merged_history, year_on_year_prices
 from wattlens.plans.market_report import market_report
+from wattlens.sources.tables import Tables
 
 WEEKS = [dt.date(2024, 1, 1), dt.date(2024, 1, 8), dt.date(2024, 1, 22)]
 
@@ -89,3 +91,26 @@ def test_legacy_prices_beside_computed_ones(spark):
     assert got == {(9, WEEKS[0], "e_reg"): (1, "agrees"), (9, WEEKS[0], "p1_reg"): (1, "only_legacy"),
                    (9, WEEKS[0], "e_web"): (1, "differs"), (9, WEEKS[1], "e_reg"): (None, "only_legacy"),
                    (8, WEEKS[0], "e_reg"): (1, "only_computed"), (8, WEEKS[0], "e_web"): (1, "only_computed")}
+
+
+def test_a_second_report_reads_no_captures(spark, data_root, tmp_path, monkeypatch):
+    root, store = f"{data_root}/sf0.001", str(tmp_path / "history")
+    first = jobs.history_market_report(spark, root, store).collect()
+
+    def unread(self):
+        raise AssertionError("captures were read")
+
+    for name in ("offer_lists", "offer_details", "site_pages"):
+        monkeypatch.setattr(Tables, name, property(unread), raising=False)
+    assert first and jobs.history_market_report(spark, root, store).collect() == first
+    assert jobs.merge_legacy_into_history(spark, root, store).where("origin = 'snapshot'").count() > 0
+
+
+def test_year_on_year_prices(spark):
+    rows = [(dt.date(2023, 1, 2), "a", None, "legacy", Decimal("0.10"), Decimal("0.2")), (dt.date(2024, 1, 1), "a", 1, "snapshot", Decimal("0.12"), None),
+            (dt.date(2023, 1, 2), "b", 2, "legacy", Decimal(0), None), (dt.date(2024, 1, 1), "b", 2, "snapshot", Decimal("0.12"), Decimal("0.2")),
+            (dt.date(2024, 1, 8), "a", 1, "snapshot", Decimal("0.12"), Decimal("0.2"))]
+    merged = spark.createDataFrame(rows, "week date, name_key string, supplier_id long, origin string, e_reg decimal(18,9), e_web decimal(18,9)")
+    got = sorted((r.week, r.name_key, r.source, r.origin, r.prev_origin, r.diff and float(r.diff), r.pct and round(r.pct, 6))
+                 for r in year_on_year_prices(merged).collect())
+    assert got == [(dt.date(2024, 1, 1), "a", "reg", "snapshot", "legacy", 0.02, 20.0), (dt.date(2024, 1, 1), "b", "reg", "snapshot", "legacy", None, None)]

@@ -1,5 +1,7 @@
 """Week-partitioned stores: written rows read back equal the jobs' rows; reruns change nothing."""
 
+import csv
+import datetime as dt
 import os
 import tempfile
 
@@ -52,7 +54,9 @@ def test_report_files(spark, data_root):
     folder = f"{path}/report=snapshot/{week_dirs[0]}"
     files = [f for f in os.listdir(folder) if f.endswith(".csv")]
     assert len(files) == 1
-    lines = open(f"{folder}/{files[0]}", encoding="utf-8").read().splitlines()
-    assert lines[0].split(",")[0] == "ord"
-    ords = [int(line.split(",")[0]) for line in lines[1:]]
-    assert ords == sorted(ords)
+    with open(f"{folder}/{files[0]}", encoding="utf-8", newline="") as lines:
+        header, *rows = csv.reader(lines)
+    assert header == [f"c{k}" for k in range(1, 10)]
+    week = dt.date.fromisoformat(week_dirs[0].split("=")[1])
+    want = jobs.weekly_snapshot(spark, root).where(F.col("week") == week).orderBy("ord", "supplier_id")
+    assert [row[0] for row in rows] == [r.brand for r in want.collect()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlens.operators import custom_rules as cr
 from wattlens.operators import descriptions as desc
 from wattlens.operators import offers as off
 from wattlens.operators import pages as pg
@@ -27,6 +28,7 @@ from wattlens.plans import site as st
 from wattlens.plans import snapshot as sn
 from wattlens.plans import tariffs as tf
 from wattlens.session import checkpoint_root, scratch_dir
+from wattlens.sources import archive as arc
 from wattlens.sources import captures as cap
 from wattlens.sources import catalog as cat
 from wattlens.sources import legacy as lg
@@ -54,6 +56,21 @@ def clean_pages(spark, root):
     return cap.clean_pages(_t(spark, root).site_pages)
 
 
+def capture_archive(spark, root, path=None):
+    """The one response that counts per request, stored by week and read back."""
+    t, path = _t(spark, root), path or scratch_dir(spark, "capture-archive")
+    arc.write_archive(arc.archived_captures(t.collection_runs, t.offer_lists, t.offer_details, t.site_pages), path)
+    return spark.read.schema(arc.ARCHIVE_SCHEMA).parquet(path).select(*arc.COLUMNS)
+
+
+def archived_snapshot(spark, root, path, weeks=None):
+    """The weekly snapshot from the archive below ``path``; with ``weeks``, from their files only."""
+    t, captures = _t(spark, root), arc.ArchivedTables(spark, path, weeks)
+    wanted = None if weeks is None else spark.createDataFrame([(week,) for week in weeks], "week date")
+    return sn.weekly_snapshot(t.collection_runs, t.supplier_catalog, captures.offer_lists, captures.offer_details,
+                              captures.site_pages, t.consumption_profiles, weeks=wanted)
+
+
 def scan_catalog(spark, root):
     """Supplier dimension with each supplier's site URL."""
     return cat.scan_catalog(_t(spark, root).supplier_catalog,
@@ -98,6 +115,12 @@ def exclude_offers(spark, root):
         "run_id", "profile_id", "pos", "supplier_id", "offer_id", "name")
 
 
+def catalog_hint_audit(spark, root):
+    """Catalog hints that are invalid or no longer find an offer."""
+    t = _t(spark, root)
+    return off.catalog_hint_audit(scan_offers(spark, root), t.collection_runs, t.supplier_catalog)
+
+
 def pick_offer(spark, root):
     """One chosen offer per listing and supplier."""
     t = _t(spark, root)
@@ -197,6 +220,13 @@ def _page_texts(spark, root):
     return pages.where(F.col("kind") == "page")
 
 
+def custom_site_rules(spark, root, rules=None):
+    """Prices of pages by rules given as rows; those that fail the check are left out."""
+    catalog = _t(spark, root).supplier_catalog
+    checked = cr.checked_rules(cr.default_rules(catalog) if rules is None else rules, catalog)
+    return cr.custom_prices(_page_texts(spark, root), checked.where("reason IS NULL"))
+
+
 def extract_first_in_range(spark, root):
     """First energy price in range on every captured page."""
     return pg.extract_first_in_range(_page_texts(spark, root))
@@ -549,12 +579,20 @@ def legacy_reconciliation(spark, root):
                                     _t(spark, root).supplier_catalog)
 
 
-def merge_legacy_into_history(spark, root):
-    """Legacy rows upserted into the snapshot history; computed rows win."""
-    t = _t(spark, root)
-    merged = lh.merge_legacy_into_history(_snapshot(spark, root), import_legacy_history(spark, root),
+def merge_legacy_into_history(spark, root, history_root=None):
+    """Legacy rows upserted into the stored snapshot history; computed rows win.
+
+    Weeks that ``history_root`` holds already are read from it, not from captures.
+    """
+    t, store = _t(spark, root), history_root or scratch_dir(spark, "merged-history")
+    merged = lh.merge_legacy_into_history(hs.stored_history(spark, t, store), import_legacy_history(spark, root),
                                           t.supplier_catalog)
-    return lh.store_merged_history(spark, merged, scratch_dir(spark, "merged-history"))
+    return lh.store_merged_history(spark, merged, f"{store}/merged")
+
+
+def year_on_year_prices(spark, root, history_root=None):
+    """Each supplier's energy prices against the same week a year earlier, legacy weeks included."""
+    return lh.year_on_year_prices(merge_legacy_into_history(spark, root, history_root))
 
 
 # -------------------------------------------------- stateful and streams ---
@@ -566,15 +604,16 @@ def backfill_history(spark, root, first_week=None, last_week=None):
     return out.select("week", "supplier_id", *sn.SNAPSHOT_PRICES, "bill_month", "bill_month_taxed")
 
 
-def history_market_report(spark, root):
+def history_market_report(spark, root, history_root=None):
     """Market index, coverage and cheapest suppliers per week, read from a stored history.
 
-    The three cheapest suppliers per week and profile are stored beside that history.
+    The history below ``history_root`` is completed first, which reads captures only for
+    weeks it lacks.  The three cheapest suppliers per week and profile are stored beside it.
     """
     from wattlens.plans.market_report import market_report
     from wattlens.sources.sinks import write_weeks
-    store = scratch_dir(spark, "market-history")
-    history = hs.backfill_history(spark, _t(spark, root), store)
+    store = history_root or scratch_dir(spark, "market-history")
+    history = hs.stored_history(spark, _t(spark, root), store)
     bills = an.bill_estimates(history, _t(spark, root).consumption_profiles)
     write_weeks(an.cheapest_suppliers(bills), f"{store}/cheapest")
     return market_report(history)

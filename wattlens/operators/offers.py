@@ -8,7 +8,7 @@ back to the offers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.operators.dimensions import contains_join
@@ -45,9 +45,18 @@ def match_suppliers(offers: DataFrame, catalog: DataFrame) -> DataFrame:
     return offers.join(pairs, "retailer", "inner")
 
 
+def valid_exclusion() -> Column:
+    """Whether ``exclude`` is a regular expression; null and empty ones exclude nothing."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("exclude"))
+    return F.coalesce(F.col("exclude"), F.lit("")).isin("") | compiled.isNotNull()
+
+
 def exclude_offers(matched: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Drop matched offers whose lower-cased name the supplier's exclusion regex finds."""
-    rules = catalog.select("supplier_id", "exclude")
+    """Drop matched offers whose lower-cased name the supplier's exclusion regex finds.
+
+    An invalid expression excludes nothing; ``catalog_hint_audit`` lists it.
+    """
+    rules = catalog.select("supplier_id", F.when(valid_exclusion(), F.col("exclude")).alias("exclude"))
     with_rule = matched.join(rules, "supplier_id", "left")
     active = F.col("exclude").isNotNull() & (F.col("exclude") != "")
     hit = F.regexp_like(F.lower(F.coalesce(F.col("name"), F.lit(""))), F.col("exclude"))
@@ -107,6 +116,30 @@ def unmatched_suppliers(listings: DataFrame, cands: DataFrame, catalog: DataFram
                     F.coalesce(F.col("candidates"), F.lit(0)).cast("long").alias("candidates")))
 
 
+def catalog_hint_audit(offers: DataFrame, collection_runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per supplier: whether its exclusion, legal key and preferred text still find offers.
+
+    Counts are of listings, and each ``last_`` column holds the latest run among them.
+    ``issue`` names the first thing that is wrong, else ``ok``.
+    """
+    runs = collection_runs.groupBy("run_id").agg(F.max("run_ts").alias("run_ts"))
+    matched = match_suppliers(offers, catalog)
+    pairs = matched.select(*LISTING, "supplier_id").distinct()
+    picked = pick_offer(exclude_offers(matched.where(F.col("tariff_type") == "TE"), catalog), catalog).select(
+        *LISTING, "supplier_id", F.lit(True).alias("chosen"), "preferred")
+    rows = pairs.join(picked, [*LISTING, "supplier_id"], "left").join(runs, "run_id", "left")
+    kinds = {"matched": F.lit(True), "chosen": F.coalesce("chosen", F.lit(False)), "preferred": F.coalesce("preferred", F.lit(False))}
+    found = rows.groupBy("supplier_id").agg(*[F.count_if(cond).alias(name) for name, cond in kinds.items()],
+                                            *[F.max(F.when(cond, F.col("run_ts"))).alias(f"last_{name}") for name, cond in kinds.items()])
+    per_supplier = catalog.select("supplier_id", "search", valid_exclusion().alias("exclude_ok")).join(found, "supplier_id", "left")
+    counts = {name: F.coalesce(name, F.lit(0)) for name in kinds}
+    old = F.col("search").isNotNull() & ((counts["preferred"] == 0) | ~F.col("last_preferred").eqNullSafe(F.col("last_chosen")))
+    issue = (F.when(~F.col("exclude_ok"), "bad_exclude").when(counts["matched"] == 0, "no_match")
+             .when(counts["chosen"] == 0, "no_choice").when(old, "old_search").otherwise("ok"))
+    return per_supplier.select("supplier_id", "exclude_ok", *[count.alias(name) for name, count in counts.items()],
+                               *[f"last_{name}" for name in kinds], issue.alias("issue"))
+
+
 def offer_funnel(offer_lists: DataFrame, listings: DataFrame) -> DataFrame:
     """Per listing request: all offers, fixed ones, and single-rate ones among the fixed.
 

@@ -5,6 +5,7 @@ Layout below a history root:
 * ``snapshots/``   weekly_snapshot rows, partitioned by week;
 * ``comparisons/`` weekly_comparison rows, partitioned by week;
 * ``alerts/``      comparison rows per source (move may be null), by week;
+* ``built/``       the run that each stored week was built from;
 * ``runs/``        the collection runs seen so far (incremental refresh only).
 
 Rebuilding a week recomputes it from captured data and rewrites only its
@@ -126,9 +127,31 @@ def backfill_history(spark: SparkSession, t, history_root: str, first_week=None,
     emptied = (read_history(spark, history_root, "snapshots", SNAPSHOT_SCHEMA).select("week").distinct()
                .where(in_range(F.col("week"))).join(weeks, "week", "left_anti"))
     rebuild_weeks(spark, history_root, weeks, rebuilt, emptied)
+    write_weeks(latest_run_per_week(t.collection_runs).select("week", "run_id").where(in_range(F.col("week"))), f"{history_root}/built")
     stored = read_history(spark, history_root, "snapshots", SNAPSHOT_SCHEMA)
     return stored.where(in_range(F.col("week")))
 
 
+def stored_history(spark: SparkSession, t, history_root: str) -> DataFrame:
+    """The stored snapshots, once every week that needs it has been built.
+
+    A week is built if it is missing or if another run stands for it than the one it was
+    built from, and emptied if no run stands for it any more.  Where neither is so, no
+    capture is read.
+    """
+    checkpoint_root(spark)
+    standing = latest_run_per_week(t.collection_runs).select("week", "run_id")
+    built = read_weeks(spark, f"{history_root}/built", "run_id long, week date")
+    stale = standing.join(built, ["week", "run_id"], "left_anti").checkpoint()
+    stored = read_history(spark, history_root, "snapshots", SNAPSHOT_SCHEMA)
+    gone = stored.select("week").distinct().join(standing, "week", "left_anti").checkpoint()
+    if not (stale.isEmpty() and gone.isEmpty()):
+        rebuilt = weekly_snapshot(t.collection_runs, t.supplier_catalog, t.offer_lists, t.offer_details, t.site_pages,
+                                  t.consumption_profiles, weeks=stale.select("week"))
+        rebuild_weeks(spark, history_root, stale, rebuilt, gone)
+        write_weeks(stale, f"{history_root}/built")
+    return read_history(spark, history_root, "snapshots", SNAPSHOT_SCHEMA)
+
+
 def runs_seen(spark: SparkSession, root: str) -> DataFrame:
     return read_weeks(spark, f"{root}/runs", COLLECTION_RUNS)

@@ -97,3 +97,15 @@ def store_merged_history(spark: SparkSession, merged: DataFrame, path: str) -> D
             .select(*key, "row.*"))
     write_weeks(kept.select(*columns), path)
     return read_weeks(spark, path, merged.schema).select(*columns)
+
+
+def year_on_year_prices(merged: DataFrame) -> DataFrame:
+    """Energy prices of a stored merged history against those 364 days earlier, by source."""
+    prices = merged.select("week", "name_key", "supplier_id", "origin",
+                           F.inline(F.array(*[F.struct(F.lit(s).alias("source"), F.col(f"e_{s}").alias("e")) for s in ("reg", "web")]))
+                           ).where(F.col("e").isNotNull())
+    earlier = prices.select(F.date_add("week", 364).alias("week"), "name_key", "source",
+                            F.col("origin").alias("prev_origin"), F.col("e").alias("prev_e"))
+    diff, pct = change(F.col("e"), F.col("prev_e"))
+    return (prices.join(earlier, ["week", "name_key", "source"])
+            .select("week", "name_key", "source", "supplier_id", "origin", "prev_origin", "e", "prev_e", diff.alias("diff"), pct.alias("pct")))

@@ -172,7 +172,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         return F.row_number().over(Window.partitionBy(key, "size").orderBy(F.lit(1)))
 
     taken = mix(docs, **options).filter("copies > 0").withColumnRenamed("doc_id", "taken_id").withColumn("nth", nth("taken_id"))
-    marked = docs.withColumn("size", word_count(F.col("text"))).withColumn("nth", nth("doc_id"))
+    marked = (docs.select("doc_id", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
+              .withColumn("nth", nth("doc_id")))
     found = (marked["doc_id"].eqNullSafe(taken["taken_id"])) & (marked["size"] == taken["size"]) & (marked["nth"] == taken["nth"])
     return (marked.join(taken.select("taken_id", "size", "nth", "copies"), found)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[marked[c] for c in docs.columns]))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

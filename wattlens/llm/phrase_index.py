@@ -252,4 +252,4 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, folder: str) -> DataFra
     build_index(docs.select(row.alias("doc_id"), "text")).write.parquet(folder)
     matches = search(docs.sparkSession.read.parquet(folder), benchmark)
     leaking = matches.filter(F.size("spans") > 0).select(F.col("doc_id").alias("row")).distinct()
-    return docs.withColumn("row", row).join(leaking, "row", "left_anti").select(*docs.columns)
+    return docs.select(row.alias("row"), F.struct("*").alias("doc")).join(leaking, "row", "left_anti").select("doc.*")

@@ -195,8 +195,9 @@ def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
     stay = (marked.join(_components(marked), "bits").groupBy("component").agg(F.min(rank).alias("stay"))
             .select(F.col("stay.id").alias("id"), F.col("stay.text_hash").alias("text_hash")))
-    hashed = docs.withColumn("text_hash", text_hash("text"))
+    # Rows travel as one column, so that no column of theirs can clash with those here.
+    hashed = docs.select("doc_id", text_hash("text").alias("text_hash"), F.struct("*").alias("row"))
     found = hashed["doc_id"].eqNullSafe(stay["id"]) & (hashed["text_hash"] == stay["text_hash"])
     once = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(1)))
     return (hashed.join(stay, found, "left_semi").withColumn("nth", once).filter("nth = 1")
-            .select(*docs.columns))
+            .select("row.*"))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from wattlens.llm.batches import map_batches
 from wattlens.llm.labelled import class_share, fit_line, held_out, training_sample
@@ -257,7 +257,7 @@ def top_words(texts: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(margins), pa.array(words, pa.string())],
                                              [*(f.name for f in kept), "margin", "word"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "margin double", "word string"])
+    schema = T.StructType([*kept, T.StructField("margin", T.DoubleType()), T.StructField("word", T.StringType())])
     return map_batches(texts, run, schema)
 
 
@@ -276,5 +276,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """``docs`` (``text`` and any others) without the rows scored at ``threshold`` or more."""
     line = F.lit(model.slope) * F.col("margin") + F.lit(model.shift)
-    scored = top_words(docs.select("*", F.col("text").alias("scored text")), model)
-    return scored.filter(1 / (1 + F.exp(-line)) < threshold).select(*docs.columns)
+    scored = top_words(docs.select(F.struct("*").alias("row"), "text"), model)
+    return scored.filter(1 / (1 + F.exp(-line)) < threshold).select("row.*")

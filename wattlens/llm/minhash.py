@@ -222,21 +222,24 @@ def _links(docs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
 
     classes = marked.filter("n > 0").groupBy("class").agg(
         F.min(F.struct("id", "text_hash", "n", "bits", "more_bits")).alias("one"), F.first("bands").alias("bands"))
-    keys = classes.select(F.explode("bands").alias("key"), F.struct("class", "one.*").alias("member"))
-    hubs = keys.groupBy("key").agg(F.min("member").alias("hub"), F.max("member.class").alias("last")).filter("hub.class < last")
-    members = stored(keys.join(hubs, "key").select("key", "member", "hub"), "members")
-    # One text for each class that met another one.
-    wanted = stored(members.select("member.class", F.col("member.id").alias("wanted_id"), F.col("member.text_hash").alias("wanted_hash")).distinct(), "wanted")
+    # Only keys and class names are shuffled for all bands; the rest follows for those who met.
+    keys = classes.select(F.explode("bands").alias("key"), "class")
+    hubs = keys.groupBy("key").agg(F.min("class").alias("hub"), F.max("class").alias("last")).filter("hub < last")
+    met = stored(keys.join(hubs, "key").select("key", "class", "hub"), "met")
+    wanted = stored(classes.join(met.select("class").distinct(), "class", "left_semi")
+                    .select("class", F.struct("class", "one.n", "one.bits", "one.more_bits").alias("member"),
+                            F.col("one.id").alias("wanted_id"), F.col("one.text_hash").alias("wanted_hash")), "wanted")
     hashed = docs.select("id", "text", F.xxhash64("text").alias("text_hash"))
     found = (hashed["text_hash"] == wanted["wanted_hash"]) & hashed["id"].eqNullSafe(wanted["wanted_id"])
     texts = stored(hashed.join(wanted, found).select("class", "text").dropDuplicates(["class"]), "texts")
 
-    tried = (members.filter((F.col("member.class") != F.col("hub.class")) & _may_share(percent, "member", "hub"))
-             .select(F.col("member.class").alias("src"), F.col("hub.class").alias("dst")).distinct())
+    pairs = (met.filter("class <> hub").select("class", "hub").distinct().join(wanted.select("class", "member"), "class")
+             .join(wanted.select(F.col("class").alias("hub"), F.col("member").alias("centre")), "hub"))
+    tried = pairs.filter(_may_share(percent, "member", "centre")).select(F.col("class").alias("src"), F.col("hub").alias("dst"))
     sure = _confirmed(tried, texts, percent).checkpoint()
     group = connected_components(sure).select(F.col("node").alias("class"), F.col("component").alias("group"))
     # Classes that met another one and are still apart from it.
-    placed = (members.select("key", "member.class", F.col("hub.class").alias("hub")).join(group, "class", "left")
+    placed = (met.join(group, "class", "left")
               .join(group.withColumnsRenamed({"class": "hub", "group": "hub_group"}), "hub", "left")
               .select("key", "class", F.coalesce("group", "class").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")))
     divided = placed.filter("group <> hub_group").select("key").distinct()

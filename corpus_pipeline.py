@@ -1,7 +1,7 @@
 """From raw documents to token files in five stages.
 
-Toxic documents go, one of each group of near copies stays, documents that hold benchmark
-passages go, the sources are mixed by weight (a document may then come twice or not at
+Toxic documents go, one of each group of near copies stays, documents that hold passages
+of evaluation items go, the sources are mixed by weight (a document may then come twice or not at
 all), and what is left is written as token ids.  Each stage reads what the one before kept.
 """
 
@@ -25,7 +25,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
+    """Documents without any passage of an evaluation item."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     return phrase_index.without_leaks(docs, benchmark, scratch_dir(spark, "phrase-index"))
 

@@ -10,7 +10,8 @@ from html import unescape
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
                   r"""([^>=]*+(?:=(?:\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*))?[^>=]*+)*+)>""", re.S)
 _LABELS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_LABEL_WORDS = re.compile(r"[a-z]+")
+# States such as has-sidebar or menu-open are found whole, so that they count for no group.
+_LABEL_WORDS = re.compile(r"\b(?:has|no|with|without)-[a-z-]+|[a-z]+-(?:open|closed|visible|hidden)\b|[a-z]+")
 
 # Elements whose text belongs to the block around them: phrases, formulas and the shapes of drawings.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
@@ -49,16 +50,21 @@ LABEL_GROUPS = {
     "notice": set("cookie cookies consent gdpr notice modal popup overlay newsletter subscribe signup alert".split()),
     "comment": set("comment comments disqus reply replies respond discussion".split()),
 }
-FEATURES = [*(f"tag {g}" for g in TAG_GROUPS), *(f"label {g}" for g in LABEL_GROUPS), "links", "bias"]
+_MARKS = [*(f"tag {g}" for g in TAG_GROUPS), *(f"label {g}" for g in LABEL_GROUPS)]
+FEATURES = [*_MARKS, *(f"within {m}" for m in _MARKS), "bare words", "links", "bias"]
+# Marks that tell nothing about the blocks further in.
+_OWN = {_MARKS.index("tag text"), _MARKS.index("tag plain")}
 
 
 @dataclass
 class Block:
-    """A block element: its parent's number, what it says itself, in pieces, and its marks."""
+    """A block element: its parent's number, what it says itself, in pieces, its marks, and
+    those of the blocks around it."""
 
     tag: str
     parent: int
     marks: list[int]
+    within: frozenset[int] = frozenset()
     pieces: list[tuple[int, str]] = field(default_factory=list)
     size: int = 0
     linked: int = 0
@@ -66,7 +72,7 @@ class Block:
 
 def _marks(tag: str, attributes: str) -> list[int]:
     found = [n for n, group in enumerate(TAG_GROUPS.values()) if tag in group]
-    if "=" in attributes:
+    if "=" in attributes and tag != "body":  # a page's own labels name all that it holds
         words = {w for m in _LABELS.findall(attributes) for w in _LABEL_WORDS.findall("".join(m).lower())}
         found += [len(TAG_GROUPS) + n for n, group in enumerate(LABEL_GROUPS.values()) if words & group]
     return found
@@ -108,7 +114,11 @@ def parse_page(html: str) -> list[Block]:
                 links = 0
         else:
             _end_implied(blocks, open_blocks, name)
-            blocks.append(Block(name, open_blocks[-1], _marks(name, tag[3])))
+            parent = blocks[open_blocks[-1]]
+            within = parent.within
+            if parent.tag not in CONTROLS:
+                within = within.union(len(_MARKS) + m for m in parent.marks if m not in _OWN)
+            blocks.append(Block(name, open_blocks[-1], _marks(name, tag[3]), within))
             links = 0
             if name not in EMPTY and not tag[3].endswith("/"):
                 open_blocks.append(len(blocks) - 1)

@@ -273,6 +273,25 @@ def test_classifiers_on_held_out_rows(spark):
     assert toxicity.without_toxic(docs, model).columns == docs.columns
 
 
+def test_insults_of_ordinary_words_on_held_out_rows(spark):
+    rng = random.Random(5)
+    words = "you are not the same old bag of wet sand we go home and they see it as a good day for dry wood".split()
+    insults = ["old bag of sand", "wet sand head", "dumb as wood"]  # made up for this test
+    rows, marks = [], []
+    for i in range(1600):
+        text, toxic = [rng.choice(words) for _ in range(rng.randint(8, 40))], rng.random() < 0.2
+        clean = [f"{rng.choice(words)} head", "dumb luck", "bag of rice"]  # the same words, meant well
+        text.insert(rng.randrange(len(text)), rng.choice(insults if toxic else clean))
+        rows.append((i, " ".join(text), "s", "c"))
+        marks.append((i, 1, int(toxic)))
+    docs, labels = spark.createDataFrame(rows, DOCS), spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+    model = toxicity.train_toxicity(docs, labels)
+    held = [(r.predicted, marks[r.doc_id][2]) for r in toxicity.score_toxicity(docs, model).collect() if r.held_out]
+    found = sum(p for p, toxic in held if toxic) / sum(toxic for _, toxic in held)
+    wrong = sum(p for p, toxic in held if not toxic) / len(held)
+    assert found >= 0.9 and wrong <= 0.05, (found, wrong)
+
+
 def test_empty_tables(spark, folder):
     docs, labels = spark.createDataFrame([], DOCS), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")

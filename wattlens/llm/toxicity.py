@@ -7,8 +7,12 @@ between the letters are dropped before comparing.
 
 A label says that a text is toxic, not where.  Training therefore takes as positive
 examples the words that set toxic texts apart, as negative ones words of clean texts, and
-then adds the words of clean texts that the first machine mistakes.  A text is as toxic as
-its most toxic word, put on a scale of probability.
+then adds the words of clean texts that the first machine mistakes.
+
+Some insults are made of ordinary words.  Toxic texts without a telling word are therefore
+searched for telling stretches of two and three words, and where there are any, a second
+machine learns them in the same way.  A text is as toxic as its most toxic word or stretch,
+put on a scale of probability.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from wattlens.llm.batches import map_batches
 from wattlens.llm.labelled import class_share, fit_line, held_out, training_sample
@@ -26,13 +30,15 @@ from wattlens.session import checkpoint_root
 
 TEXTS_PER_CLASS = 5_000      # labelled texts to learn from, at most, of each class
 LANDMARKS = 640
-_EXAMPLES = 6_000            # words of each class, at most
+EXAMPLES = 6_000             # words or stretches of each class to learn from, at most
+DISGUISED = 100              # telling words also learnt with letters put in, the most telling first
 _DECAY = 0.5                 # for each letter between those of a triple
 _STEPS = [(1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1)]
 _LETTERS = 64                # letter codes; 0 is no letter, 1 a word's edge
 _LEAST_SURPRISE = 5.0        # standard deviations by which a telling word is off
-_DISGUISED = 100             # telling words also learnt with letters put in
 _MAX_WORDS = 200_000         # scores kept in a worker's memory
+_STRETCH = 3                 # words in a stretch, at most
+_LEAST_TEXTS = 3             # toxic texts that hold a telling stretch, at least
 
 
 def _letter_codes() -> np.ndarray:
@@ -122,12 +128,16 @@ def _support_vector_weights(x: np.ndarray, y: np.ndarray, importance: np.ndarray
 
 @dataclass
 class ToxicityModel:
-    """Weights of letter triples, and the line from a word's margin to a probability."""
+    """Weights of letter triples, and the line from a text's margin to a probability.
+
+    ``stretches`` is the machine for stretches of words, if there is one.
+    """
 
     weights: np.ndarray
     offset: float
     slope: float = 1.0
     shift: float = 0.0
+    stretches: ToxicityModel | None = None
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's margin for each word: as near to the toxic side as it is large."""
@@ -143,14 +153,14 @@ class ToxicityModel:
 
 
 class _TextScorer:
-    """Finds the most toxic word of whole texts; remembers words."""
+    """Finds the most toxic word or stretch of whole texts; remembers words."""
 
     def __init__(self, model: ToxicityModel):
         self.model = model
         self.known: dict[str, float] = {}
 
     def top(self, texts: list[str]) -> Iterator[tuple[float, str]]:
-        """Margin and word; a text without words has the margin of an empty word."""
+        """Margin and word or stretch; a text without words has the margin of an empty word."""
         if len(self.known) > _MAX_WORDS:
             self.known.clear()
         cut = [_words(text) for text in texts]
@@ -159,7 +169,26 @@ class _TextScorer:
             block = new[lo:lo + 50_000]
             self.known.update(zip(block, self.model.margins(block).tolist()))
         find = self.known.__getitem__
-        return ((find(word), word) for word in (max(words, key=find) for words in cut))
+        best = ((find(word), word) for word in (max(words, key=find) for words in cut))
+        if not self.model.stretches:
+            return best
+        return (max(found, top_stretch(text, self.model.stretches)) for found, text in zip(best, texts))
+
+
+def _stretches(words: list[str]) -> list[str]:
+    """Every two to three words that follow each other."""
+    return [" ".join(words[n:n + size]) for size in range(2, _STRETCH + 1) for n in range(len(words) - size + 1)]
+
+
+def top_stretch(text: str, machine: ToxicityModel) -> tuple[float, str]:
+    """The most toxic stretch of a whole text and its margin; a text of one word has none."""
+    words, best = text.lower().split(), (-np.inf, "")
+    for lo in range(0, len(words) - 1, 20_000):  # blocks overlap, so that no stretch is cut
+        block = _stretches(words[lo:lo + 20_000 + _STRETCH - 1])
+        margins = machine.margins(block)
+        at = int(margins.argmax())
+        best = max(best, (float(margins[at]), block[at]))
+    return best
 
 
 def _words(text: str) -> list[str]:
@@ -172,24 +201,60 @@ def _words(text: str) -> list[str]:
     return words
 
 
-def _telling_words(sample: DataFrame) -> tuple[list[str], np.ndarray, list[str]]:
+def _surprise(toxic: int, clean: int) -> Column:
+    """By how many standard deviations a unit in ``t`` toxic and ``c`` clean texts is off."""
+    share = (F.col("t") + F.col("c")) / (toxic + clean)
+    return (F.col("t") / toxic - F.col("c") / clean) / F.sqrt(share * (1.0 + 1e-9 - share) * (1 / toxic + 1 / clean))
+
+
+def _most_telling(counts: DataFrame, toxic: int, clean: int, least: int, most: int) -> tuple[list[str], np.ndarray]:
+    """The units that set toxic texts apart, and the number of toxic texts with each."""
+    found = (counts.filter(F.col("t") >= least).withColumn("surprise", _surprise(toxic, clean))
+             .filter(F.col("surprise") > _LEAST_SURPRISE).filter(F.col("c") * toxic * 10 < F.col("t") * clean)
+             .orderBy(F.desc("surprise"), "unit").limit(most).collect())
+    return [r.unit for r in found], np.array([r.t for r in found], float)
+
+
+def _telling_words(sample: DataFrame, toxic: int, clean: int, most: int) -> tuple[list[str], np.ndarray, list[str]]:
     """Words that set toxic texts apart with the number of texts, and words of clean texts."""
-    totals = dict(sample.groupBy("label").count().collect())
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    if not toxic or not clean:
-        return [], np.zeros(0), []
     letters = F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", "")), r"\s+")
-    counts = (sample.select("label", F.explode(F.array_distinct(letters)).alias("word")).filter("word <> ''")
-              .groupBy("word").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c")))
-    share = (F.col("t") + F.col("c")) / (toxic + clean)
-    surprise = (F.col("t") / toxic - F.col("c") / clean) / F.sqrt(share * (1.0 + 1e-9 - share) * (1 / toxic + 1 / clean))
-    counts = counts.withColumn("surprise", surprise).cache()
-    apart = (counts.filter(F.col("t") > 1).filter(F.col("surprise") > _LEAST_SURPRISE)
-             .filter(F.col("c") * toxic * 10 < F.col("t") * clean)
-             .orderBy(F.desc("surprise"), "word").limit(_EXAMPLES).collect())
-    ordinary = counts.filter("c > 0").orderBy(F.xxhash64("word"), "word").limit(_EXAMPLES).collect()
+    counts = (sample.select("label", F.explode(F.array_distinct(letters)).alias("unit")).filter("unit <> ''")
+              .groupBy("unit").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))).cache()
+    apart, seen = _most_telling(counts, toxic, clean, 2, most)
+    ordinary = counts.filter("c > 0").orderBy(F.xxhash64("unit"), "unit").limit(most).collect()
     counts.unpersist()
-    return [r.word for r in apart], np.array([r.t for r in apart], float), [r.word for r in ordinary]
+    return apart, seen, [r.unit for r in ordinary]
+
+
+def _distinct_stretches(texts: DataFrame) -> DataFrame:
+    """Each text's different stretches, as ``unit``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(sorted({*_stretches(text.lower().split())}), pa.string())], ["unit"])
+
+    return map_batches(texts.select("text"), run, "unit string")
+
+
+def _telling_stretches(sample: DataFrame, toxic: int, clean: int, most: int,
+                       words: ToxicityModel | None) -> tuple[list[str], np.ndarray, list[str]]:
+    """The same for stretches of words, looked for in toxic texts that ``words`` finds clean."""
+    missed = sample.filter("label = 1")
+    if words:
+        missed = top_words(missed.select("label", F.col("text").alias("kept"), "text"), words).filter("margin < 0").select(
+            F.col("kept").alias("text"))
+    often = (_distinct_stretches(missed).groupBy("unit").agg(F.count("*").alias("t")).filter(F.col("t") >= _LEAST_TEXTS)
+             .orderBy(F.desc("t"), "unit").limit(10 * most).cache())
+    if often.isEmpty():
+        return [], np.zeros(0), []
+    clean_texts = sample.filter("label = 0")
+    # At most ten times ``most`` short stretches.
+    held = _distinct_stretches(clean_texts).join(F.broadcast(often.select("unit")), "unit").groupBy("unit").agg(F.count("*").alias("c"))
+    apart, seen = _most_telling(often.join(held, "unit", "left").fillna(0, ["c"]), toxic, clean, _LEAST_TEXTS, most)
+    often.unpersist()
+    ordinary = _distinct_stretches(clean_texts).orderBy(F.xxhash64("unit"), "unit").limit(most).collect() if apart else []
+    return apart, seen, list(dict.fromkeys(r.unit for r in ordinary))
 
 
 def _disguised(word: str) -> list[str]:
@@ -197,13 +262,13 @@ def _disguised(word: str) -> list[str]:
     return [word[:n] + letter + word[n:] for n in range(1, len(word)) for letter in (word[n - 1], "x")]
 
 
-def _fit(apart: list[str], seen: np.ndarray, ordinary: list[str]) -> ToxicityModel:
+def _fit(apart: list[str], seen: np.ndarray, ordinary: list[str], disguised: int) -> ToxicityModel:
     landmarks = list(dict.fromkeys([*apart[:LANDMARKS // 2], *ordinary[-(LANDMARKS - len(apart[:LANDMARKS // 2])):]]))
     own = _kernel(landmarks, landmarks).astype(np.float64)
     values, vectors = np.linalg.eigh((own + own.T) / 2)
     kept = values > 1e-4 * values[-1]
     to_features = vectors[:, kept] / np.sqrt(values[kept])
-    variants = [(v, n / (2 * len(word))) for word, n in zip(apart[:_DISGUISED], seen) for v in _disguised(word)]
+    variants = [(v, n / (2 * len(word))) for word, n in zip(apart[:disguised], seen) for v in _disguised(word)]
     apart, seen = [*apart, *(v for v, _ in variants)], np.append(seen, [n for _, n in variants])
     features = _kernel([*apart, *ordinary], landmarks) @ to_features
     target = np.concatenate((np.ones(len(apart)), -np.ones(len(ordinary))))
@@ -217,35 +282,55 @@ def _fit(apart: list[str], seen: np.ndarray, ordinary: list[str]) -> ToxicityMod
     return ToxicityModel(table.astype(np.float32), float(weights[-1]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
+def _learn(sample: DataFrame, apart: list[str], seen: np.ndarray, ordinary: list[str], examples: int, disguised: int,
+           stretches: bool = False) -> ToxicityModel:
+    """A machine that has also seen the units of clean texts which earlier ones mistook."""
+    model = _fit(apart, seen, ordinary, disguised)
+    for _ in range(2):
+        clean = sample.filter("label = 0").select("text")
+        tops = top_words(clean, model, stretches).collect()
+        known = {*ordinary, *apart}
+        mistaken = sorted({(-r.margin, r.word) for r in tops if r.word not in known})
+        ordinary = [word for _, word in mistaken[:examples]] + ordinary
+        model = _fit(apart, seen, ordinary, disguised)
+    return model
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS,
+                   examples: int = EXAMPLES, disguised: int = DISGUISED) -> ToxicityModel:
     """Learn from at most ``texts_per_class`` labelled texts of each class.
 
-    Only word lists of bounded length and one number per sampled text reach the driver.
-    Without texts of both classes, or without words that tell them apart, every text gets
-    the share of toxic labels as its probability.
+    Of these, at most ``examples`` words, and as many stretches, of each class are learnt, and
+    the ``disguised`` most telling ones also with letters put in.  Only these lists and one
+    number per sampled text reach the driver.  Without texts of both classes, or without words
+    or stretches that tell them apart, every text gets the share of toxic labels as its
+    probability.
     """
     checkpoint_root(docs.sparkSession)
     share = class_share(labels, "toxic")
     sample = training_sample(docs, labels, "toxic", texts_per_class).checkpoint()
-    apart, seen, ordinary = _telling_words(sample)
-    model = ToxicityModel(np.zeros(_LETTERS ** 3, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
-    if not apart or not ordinary:
-        return model
-    for last in (False, False, True):
-        model = _fit(apart, seen, ordinary)
-        tops = top_words(sample.select("label", "text"), model).collect()
-        margins, marks = np.array([r.margin for r in tops]), np.array([r.label for r in tops])
-        if not last:
-            known = {*ordinary, *apart}
-            mistaken = sorted({(-r.margin, r.word) for r in tops if r.label == 0 and r.word not in known})
-            ordinary = [word for _, word in mistaken[:_EXAMPLES]] + ordinary
-    model.slope, model.shift = fit_line(margins, marks, share)
+    totals = dict(sample.groupBy("label").count().collect())
+    toxic, clean = totals.get(1, 0), totals.get(0, 0)
+    unknown = ToxicityModel(np.zeros(_LETTERS ** 3, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
+    if not toxic or not clean:
+        return unknown
+    apart, seen, ordinary = _telling_words(sample, toxic, clean, examples)
+    words = _learn(sample, apart, seen, ordinary, examples, disguised) if apart and ordinary else None
+    apart, seen, ordinary = _telling_stretches(sample, toxic, clean, examples, words)
+    stretches = _learn(sample, apart, seen, ordinary, examples, disguised, True) if apart and ordinary else None
+    if not words and not stretches:
+        return unknown
+    model = words or ToxicityModel(unknown.weights, -1.0)
+    model.stretches = stretches
+    tops = top_words(sample.select("label", "text"), model).collect()
+    model.slope, model.shift = fit_line(np.array([r.margin for r in tops]), np.array([r.label for r in tops]), share)
     return model
 
 
-def top_words(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``texts`` with ``margin`` and ``word`` of each text's most toxic word in place of the
-    last column, which holds the text."""
+def top_words(texts: DataFrame, model: ToxicityModel, stretches: bool = False) -> DataFrame:
+    """``texts`` with ``margin`` and ``word`` of each text's most toxic word or stretch in place
+    of the last column, which holds the text.  With ``stretches``, ``model`` is a machine for
+    these alone."""
     *kept, text = texts.schema.fields
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,7 +338,8 @@ def top_words(texts: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            margins, words = zip(*scorer.top([t or "" for t in batch.column(len(kept)).to_pylist()]))
+            whole = [t or "" for t in batch.column(len(kept)).to_pylist()]
+            margins, words = zip(*(top_stretch(t, model) for t in whole) if stretches else scorer.top(whole))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(margins), pa.array(words, pa.string())],
                                              [*(f.name for f in kept), "margin", "word"])
 

@@ -351,14 +351,9 @@ def flag_discrepancies(spark, root):
 def extraction_status(spark, root):
     """Per week and supplier, a status explaining each source's prices."""
     t = _t(spark, root)
-    snap = _snapshot(spark, root)
     week_runs = _latest_run_per_week(t.collection_runs)
-    runs = week_runs.select("run_id")
-    lists = sn.only_runs(t.offer_lists.where(F.col("profile_id") == sn.DEFAULT_PROFILE), runs)
-    details = sn.only_runs(t.offer_details.where(F.col("profile_id") == sn.DEFAULT_PROFILE), runs)
-    reg = rg.regulator_prices(lists, details, t.supplier_catalog)
-    web = st.site_prices(runs, sn.only_runs(t.site_pages, runs), t.supplier_catalog)
-    return an.extraction_status(snap, week_runs, reg, web)
+    explained = sn.explained_sources(week_runs, t.supplier_catalog, t.offer_lists, t.offer_details, t.site_pages)
+    return sn.extraction_status(week_runs, explained)
 
 
 def coverage_summary(spark, root):

@@ -158,17 +158,6 @@ def stale_supplier_alerts(snapshot: DataFrame, catalog: DataFrame, min_weeks: in
             .select("supplier_id", "rule_id", "missing_weeks", "last_seen_week"))
 
 
-def extraction_status(snapshot: DataFrame, week_runs: DataFrame, reg: DataFrame,
-                      web: DataFrame) -> DataFrame:
-    rows = snapshot.select("week", "supplier_id").join(week_runs.select("week", "run_id"), "week")
-    r = reg.select("run_id", "supplier_id", F.col("status").alias("reg_status"))
-    s = web.select("run_id", "supplier_id", F.col("status").alias("web_status"))
-    joined = rows.join(r, ["run_id", "supplier_id"], "left").join(s, ["run_id", "supplier_id"], "left")
-    return joined.select("week", "supplier_id",
-                         F.coalesce(F.col("reg_status"), F.lit("no_offer")).alias("reg_status"),
-                         F.coalesce(F.col("web_status"), F.lit("not_extracted")).alias("web_status"))
-
-
 def run_weeks(collection_runs: DataFrame) -> DataFrame:
     return counted_runs(collection_runs).select("run_id", "week")
 

@@ -36,10 +36,11 @@ def only_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
     return df.join(runs.select("run_id").distinct(), "run_id", "left_semi")
 
 
-def merge_sources(runs: DataFrame, catalog: DataFrame, offer_lists: DataFrame,
-                  offer_details: DataFrame, site_pages: DataFrame,
-                  expand=expand_by) -> DataFrame:
-    """Regulator (default profile) and web triples for every given run and supplier.
+def explained_sources(runs: DataFrame, catalog: DataFrame, offer_lists: DataFrame,
+                      offer_details: DataFrame, site_pages: DataFrame,
+                      expand=expand_by) -> DataFrame:
+    """Regulator (default profile) and web triples for every given run and supplier, each
+    with the status that explains it.
 
     ``runs`` holds the run_ids to report; captures are restricted to them first.
     Nothing is taken from other runs.
@@ -48,14 +49,36 @@ def merge_sources(runs: DataFrame, catalog: DataFrame, offer_lists: DataFrame,
     lists = only_runs(offer_lists.where(F.col("profile_id") == DEFAULT_PROFILE), run_ids)
     details = only_runs(offer_details.where(F.col("profile_id") == DEFAULT_PROFILE), run_ids)
     reg = (regulator_prices(lists, details, catalog, expand)
-           .select("run_id", "supplier_id", *[F.col(c).alias(f"{c}_reg") for c in TRIPLE]))
+           .select("run_id", "supplier_id", F.col("status").alias("reg_status"),
+                   *[F.col(c).alias(f"{c}_reg") for c in TRIPLE]))
     web = (site_prices(run_ids, only_runs(site_pages, run_ids), catalog, expand)
-           .select("run_id", "supplier_id", *[F.col(c).alias(f"{c}_web") for c in TRIPLE]))
+           .select("run_id", "supplier_id", F.col("status").alias("web_status"),
+                   *[F.col(c).alias(f"{c}_web") for c in TRIPLE]))
     grid = expand(run_ids, catalog.select("supplier_id"))
     return (grid.join(reg, ["run_id", "supplier_id"], "left")
             .join(web, ["run_id", "supplier_id"], "left"))
 
 
+def merge_sources(runs: DataFrame, catalog: DataFrame, offer_lists: DataFrame,
+                  offer_details: DataFrame, site_pages: DataFrame,
+                  expand=expand_by) -> DataFrame:
+    """The prices of ``explained_sources`` alone."""
+    merged = explained_sources(runs, catalog, offer_lists, offer_details, site_pages, expand)
+    return merged.drop("reg_status", "web_status")
+
+
+def extraction_status(week_runs: DataFrame, explained: DataFrame) -> DataFrame:
+    """Per week and supplier, a status explaining each source's prices.
+
+    A run without a listing for the default profile has no offers, and a supplier
+    without pages nothing that could be extracted.
+    """
+    rows = explained.join(week_runs.select("week", "run_id"), "run_id")
+    return rows.select("week", "supplier_id",
+                       F.coalesce("reg_status", F.lit("no_offer")).alias("reg_status"),
+                       F.coalesce("web_status", F.lit("not_extracted")).alias("web_status"))
+
+
 def default_profile(profiles: DataFrame) -> DataFrame:
     return (profiles.where(F.col("profile_id") == DEFAULT_PROFILE)
             .select("kw", "kwh", "excise", "vat", F.lit(DEFAULT_PROFILE).cast("long").alias("_p")))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlens.functions.text import decode_entities, strip_tags
 from wattlens.operators.dimensions import expand_by
 from wattlens.operators.site_rules import rule_table, with_rule_prices
 from wattlens.sources.captures import follow_asset_links, latest_pages
@@ -18,17 +17,14 @@ def priced_pages(pages: DataFrame, site_pages: DataFrame, catalog: DataFrame,
     """Add rule_id, e, p1, p2 to page captures (run_id, supplier_id, url, body).
 
     Only pages whose rule reads a linked script asset are joined to the assets of
-    their run; entities are decoded once per page and tags stripped once.
+    their run; each page is decoded, stripped of tags and read in one go.
     """
     with_rule = pages.join(catalog.select("supplier_id", "rule_id"), "supplier_id", "left")
     needs_asset = with_rule.where(F.col("rule_id") == ASSET_RULE)
     others = with_rule.where(~(F.col("rule_id") == ASSET_RULE) | F.col("rule_id").isNull())
     linked = (follow_asset_links(needs_asset, site_pages)
               .drop("link", "asset_url"))
-    staged = (linked.unionByName(others.withColumn("asset_body", F.lit(None).cast("string")))
-              .withColumn("raw", decode_entities(F.col("body")))
-              .withColumn("asset", decode_entities(F.col("asset_body")))
-              .withColumn("text", strip_tags(F.col("raw"))))
+    staged = linked.unionByName(others.withColumn("asset_body", F.lit(None).cast("string")))
     priced = with_rule_prices(staged, rules, captured=captured)
     extra = [f"{c}_captured" for c in ("e", "p1", "p2")] if captured else []
     return priced.select(*[c for c in pages.columns if c != "body"], "rule_id", "e", "p1", "p2",

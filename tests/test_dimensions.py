@@ -1,8 +1,9 @@
 """Products and substring joins, whichever side Spark broadcasts, or none."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from wattlens.operators.dimensions import contains_join, expand_by
+from wattlens.operators.dimensions import contains_join, expand_by, expand_wide
 
 
 @pytest.fixture(params=["10MB", "-1"])
@@ -31,3 +32,9 @@ def test_contains_join(spark, threshold):
                                   (6, "IBERIA"), (7, "Y")], "k long, key string")
     got = sorted((r.name, r.k) for r in contains_join(names, "name", keys, "key").collect())
     assert got == [("ENERGIA XXI ENERGIA", 2), ("IBERDROLA CLIENTES", 1), ("NATURGY", 3), ("NATURGY", 7)]
+
+
+def test_a_large_product_of_small_sides_uses_many_tasks(spark):
+    out = expand_wide(spark.range(100).toDF("a"), spark.range(200).toDF("b")).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in out) == 20_000
+    assert len(out) > 100 and max(r["count"] for r in out) < 1000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.calendar import quarter_of, week_of
 from wattlens.functions.numbers import PRICE
-from wattlens.operators.dimensions import expand_by
+from wattlens.operators.dimensions import expand_wide
 from wattlens.operators.history import counted_runs, latest_run_per_week, previous_weeks
 from wattlens.plans.snapshot import WEEKLY_COMPARISON_OVER_SNAPSHOT
 from wattlens.operators.pricing import bill_month, power_missing, resolve_sources, with_taxes
@@ -30,7 +30,7 @@ def coverage_summary(snapshot: DataFrame) -> DataFrame:
         F.count_if(reg & web).alias("with_both"))
 
 
-def bill_estimates(snapshot: DataFrame, profiles: DataFrame, expand=expand_by) -> DataFrame:
+def bill_estimates(snapshot: DataFrame, profiles: DataFrame, expand=expand_wide) -> DataFrame:
     """Monthly bill per (week, supplier, profile) from resolved prices, before and after taxes."""
     res = resolve_sources(snapshot).select("week", "supplier_id", "e", "p1", "p2")
     grid = expand(res, profiles.select("profile_id", "kw", "kwh", "excise", "vat"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattlens.operators.dimensions import contains_join, expand_by, expand_wide
+from wattlens.sources.catalog import build_requests
 
 
 @pytest.fixture(params=["10MB", "-1"])
@@ -38,3 +39,15 @@ def test_a_large_product_of_small_sides_uses_many_tasks(spark):
     out = expand_wide(spark.range(100).toDF("a"), spark.range(200).toDF("b")).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in out) == 20_000
     assert len(out) > 100 and max(r["count"] for r in out) < 1000
+
+
+def test_requests_of_many_runs_and_profiles_use_many_tasks(spark):
+    runs = spark.range(100).selectExpr("id AS run_id", "timestamp'2024-03-05' AS run_ts", "timestamp'2024-03-05' AS finished_ts")
+    profiles = spark.range(50).selectExpr("id AS profile_id", "'08001' AS postcode", "3.45D AS kw", "CAST(NULL AS DOUBLE) AS kwh",
+                                          "array(1.0D, 2.5D) AS band_kwh")
+    requests = build_requests(runs, profiles)
+    assert requests.groupBy(F.spark_partition_id()).count().count() > 100
+    assert requests.first().params == {
+        "codigoPostal": "08001", "potencia": "3.45", "consumoPrimeraFranja": "1", "consumoSegundaFranja": "2.5",
+        "dateInicio": "1706745600000", "dateFin": "1709164800000", "fFact": "1709164800000", "tarifa": "4",
+        "revisionPrecios": "1", "tipoSuministro": "E"}

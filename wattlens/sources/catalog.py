@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.functions.calendar import epoch_millis, utc_date
 from wattlens.functions.text import trim_space
-from wattlens.operators.dimensions import expand_by
+from wattlens.operators.dimensions import expand_wide
 from wattlens.operators.history import counted_runs
 
 CATALOG_COLUMNS = ["supplier_id", "ord", "brand", "legal_key", "search", "exclude",
@@ -51,39 +51,37 @@ def _number_text(x):
 
 
 def build_requests(collection_runs: DataFrame, profiles: DataFrame,
-                   expand=expand_by) -> DataFrame:
+                   expand=expand_wide) -> DataFrame:
     """Listing request parameters per counted run and profile.
 
     The billing period is the previous calendar month (UTC); its bounds are sent
     as epoch milliseconds at 00:00 UTC and the invoice date is the period end.
     Parameters with a null value are left out of the map.
     """
-    runs = counted_runs(collection_runs).select("run_id", "run_ts")
-    grid = expand(runs, profiles)
     start = F.add_months(F.trunc(utc_date(F.col("run_ts")), "month"), -1)
-    staged = (grid.withColumn("period_start", start)
-              .withColumn("period_end", F.last_day("period_start"))
-              .withColumn("start_ms", epoch_millis(F.col("period_start")))
-              .withColumn("end_ms", epoch_millis(F.col("period_end"))))
+    runs = (counted_runs(collection_runs).select("run_id", start.alias("period_start"))
+            .withColumn("period_end", F.last_day("period_start"))
+            .withColumn("start_ms", epoch_millis(F.col("period_start")))
+            .withColumn("end_ms", epoch_millis(F.col("period_end"))))
     band = F.col("band_kwh")
-    entries = [
-        ("codigoPostal", F.col("postcode")),
-        ("potencia", _number_text(F.col("kw"))),
-        ("consumoAnualE", _number_text(F.col("kwh"))),
-        ("consumoPrimeraFranja", _number_text(F.get(band, 0))),
-        ("consumoSegundaFranja", _number_text(F.get(band, 1))),
-        ("consumoTerceraFranja", _number_text(F.get(band, 2))),
-        ("dateInicio", F.col("start_ms").cast("string")),
-        ("dateFin", F.col("end_ms").cast("string")),
-        ("fFact", F.col("end_ms").cast("string")),
-        ("tarifa", F.lit("4")),
-        ("revisionPrecios", F.lit("1")),
-        ("tipoSuministro", F.lit("E")),
-    ]
-    pairs = F.array(*[F.struct(F.lit(k).alias("key"), v.alias("value")) for k, v in entries])
-    params = F.map_from_entries(F.filter(pairs, lambda p: p.getField("value").isNotNull()))
-    return staged.select("run_id", "profile_id", "period_start", "period_end", "start_ms",
-                         "end_ms", F.col("end_ms").alias("invoice_ms"), params.alias("params"))
+    of_run = _parameters(dateInicio=F.col("start_ms").cast("string"), dateFin=F.col("end_ms").cast("string"),
+                         fFact=F.col("end_ms").cast("string"), tarifa=F.lit("4"), revisionPrecios=F.lit("1"),
+                         tipoSuministro=F.lit("E"))
+    of_profile = _parameters(codigoPostal=F.col("postcode"), potencia=_number_text(F.col("kw")),
+                             consumoAnualE=_number_text(F.col("kwh")),
+                             consumoPrimeraFranja=_number_text(F.get(band, 0)),
+                             consumoSegundaFranja=_number_text(F.get(band, 1)),
+                             consumoTerceraFranja=_number_text(F.get(band, 2)))
+    # Texts are written once per run and per profile, so that the product only joins them.
+    grid = expand(runs.withColumn("of_run", of_run), profiles.select("profile_id", of_profile.alias("of_profile")))
+    return grid.select("run_id", "profile_id", "period_start", "period_end", "start_ms", "end_ms",
+                       F.col("end_ms").alias("invoice_ms"), F.map_from_entries(F.concat("of_profile", "of_run")).alias("params"))
+
+
+def _parameters(**values: Column) -> Column:
+    """Request parameters as entries of a map, in the order given, without those that are null."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("key"), value.alias("value")) for name, value in values.items()])
+    return F.filter(pairs, lambda pair: pair.getField("value").isNotNull())
 
 
 # DuckDB SQL over the input tables stating what the job returns; the tests

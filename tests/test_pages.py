@@ -30,6 +30,11 @@ def test_embedded_records_in_page_order(spark):
     ]
 
 
+def test_bodies_are_searched_once_for_records(spark):
+    plan = embedded_records(_page(spark, BODY))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+
+
 def test_match_by_tolerance_takes_first_close_record(spark):
     r = match_by_tolerance(_page(spark, BODY)).first()
     assert (r.visible_e, r.p1, r.p2) == (D("0.12"), D("0.1"), D("0.02"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattlens.operators.dimensions import contains_join, expand_by, expand_wide
+from wattlens.plans.analytics import bill_estimates
 from wattlens.sources.catalog import build_requests
 
 
@@ -41,6 +42,14 @@ def test_a_large_product_of_small_sides_uses_many_tasks(spark):
     assert len(out) > 100 and max(r["count"] for r in out) < 1000
 
 
+def test_bills_of_a_week_and_profile_are_made_in_one_task(spark):
+    prices = [f"CAST(0.1 AS decimal(18,9)) AS {name}_{source}" for name in ("e", "p1", "p2") for source in ("reg", "web")]
+    snapshot = spark.range(300).selectExpr("date_add(date'2024-01-01', CAST(7 * (id % 3) AS int)) AS week", "id AS supplier_id", *prices)
+    profiles = spark.range(40).selectExpr("id AS profile_id", "3.45D AS kw", "200D AS kwh", "0.05D AS excise", "0.21D AS vat")
+    groups = bill_estimates(snapshot, profiles).groupBy("week", "profile_id", F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in groups] == [100] * 120
+
+
 def test_requests_of_many_runs_and_profiles_use_many_tasks(spark):
     runs = spark.range(100).selectExpr("id AS run_id", "timestamp'2024-03-05' AS run_ts", "timestamp'2024-03-05' AS finished_ts")
     profiles = spark.range(50).selectExpr("id AS profile_id", "'08001' AS postcode", "3.45D AS kw", "CAST(NULL AS DOUBLE) AS kwh",

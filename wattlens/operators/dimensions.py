@@ -19,33 +19,35 @@ WIDE_TASKS = 512
 ANCHOR_CHARS = 3
 
 
-def expand_by(facts: DataFrame, dim: DataFrame, side: int = GRID_SIDE, tasks: int | None = None) -> DataFrame:
+def expand_by(facts: DataFrame, dim: DataFrame, side: int = GRID_SIDE, tasks: int | None = None,
+              together: list[str] | None = None) -> DataFrame:
     """Every fact row paired with every dimension row, repeated rows included.
 
     Used only where the result is defined as such a product (for example every
     listing times every catalog supplier).  Each side is cut into ``side``
     slices and meets every slice of the other in a cell of its own, so that no task
-    holds a whole side.  With ``tasks`` the cells are dealt to that many tasks.
+    holds a whole side.  With ``tasks`` the cells are dealt to that many tasks.  Facts that
+    are equal in the columns ``together`` meet a dimension row in the same task.
     """
     slices = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
 
-    def slice_of(df):
-        return F.pmod(F.xxhash64(*df.columns), F.lit(side)).cast("int")
+    def slice_of(columns):
+        return F.pmod(F.xxhash64(*columns), F.lit(side)).cast("int")
 
-    left = facts.withColumn("_row", slice_of(facts)).withColumn("_col", slices)
-    right = dim.withColumn("_col", slice_of(dim)).withColumn("_row", slices)
+    left = facts.withColumn("_row", slice_of(together or facts.columns)).withColumn("_col", slices)
+    right = dim.withColumn("_col", slice_of(dim.columns)).withColumn("_row", slices)
     if tasks:
         left, right = (df.repartition(tasks, "_row", "_col") for df in (left, right))
     return left.join(right, ["_row", "_col"]).select(*facts.columns, *dim.columns)
 
 
-def expand_wide(facts: DataFrame, dim: DataFrame) -> DataFrame:
+def expand_wide(facts: DataFrame, dim: DataFrame, together: list[str] | None = None) -> DataFrame:
     """``expand_by`` for two sides that both grow.
 
     Spark sizes tasks by what they read.  Two small sides would meet in one task, however
     many rows it then makes, so the number of tasks is given here.
     """
-    return expand_by(facts, dim, WIDE_SIDE, WIDE_TASKS)
+    return expand_by(facts, dim, WIDE_SIDE, WIDE_TASKS, together)
 
 
 def contains_join(names: DataFrame, name_col: str, keys: DataFrame, key_col: str) -> DataFrame:

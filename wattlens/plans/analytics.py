@@ -31,9 +31,12 @@ def coverage_summary(snapshot: DataFrame) -> DataFrame:
 
 
 def bill_estimates(snapshot: DataFrame, profiles: DataFrame, expand=expand_wide) -> DataFrame:
-    """Monthly bill per (week, supplier, profile) from resolved prices, before and after taxes."""
+    """Monthly bill per (week, supplier, profile) from resolved prices, before and after taxes.
+
+    A profile's bills of one week are made in one task, which can rank them before any shuffle.
+    """
     res = resolve_sources(snapshot).select("week", "supplier_id", "e", "p1", "p2")
-    grid = expand(res, profiles.select("profile_id", "kw", "kwh", "excise", "vat"))
+    grid = expand(res, profiles.select("profile_id", "kw", "kwh", "excise", "vat"), together=["week"])
     bill = F.when(F.col("kw").isNotNull() & F.col("kwh").isNotNull(),
                   bill_month(F.col("e"), F.col("p1"), F.col("p2"), F.col("kw"), F.col("kwh")))
     return grid.select("week", "supplier_id", "profile_id", bill.alias("bill_month"),

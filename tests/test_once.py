@@ -21,3 +21,10 @@ def test_a_detail_body_is_parsed_once_to_choose_it_and_once_to_read_it(spark):
 def test_a_header_is_searched_once_per_description(spark, job):
     details = spark.createDataFrame([], "run_id long, profile_id long, offer_id string, text string")
     assert _plan(job(details)).count("potencia") == 1
+
+
+def test_zones_reach_over_every_kind_of_line_end(spark):
+    power, energy = "Precio potencia P1 40,10\n\r\u0085  P2 9,20 ", "Precio energía  0,1234 €/kWh\r\n fin"
+    details = spark.createDataFrame([(1, 1, "a", power + energy)], "run_id long, profile_id long, offer_id string, text string")
+    row = split_sections(details).first()
+    assert (row.power_zone, row.energy_zone) == (power, energy)

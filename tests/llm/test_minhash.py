@@ -56,6 +56,26 @@ def test_equal_to_all_pairs(spark):
     assert sorted(map(tuple, got), key=str) == sorted(plain(rows), key=str)
 
 
+def test_a_pair_held_against_each_other_is_settled(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = []
+    for i in range(40):  # pairs at about 80 %: nearly all meet, none is linked, and no third text is near
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(200)]
+        docs += [(2 * i, " ".join(words), "c", "k"), (2 * i + 1, " ".join(words[:-22] + [f"x{i} {k}" for k in range(11)]), "c", "k")]
+    compared, rare = [], minhash._rare_shingles
+    monkeypatch.setattr(minhash, "_rare_shingles", lambda texts, percent: compared.append(texts.count()) or rare(texts, percent))
+    got = minhash.near_copies(spark.createDataFrame(docs, DOCS)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(plain(docs), key=str)
+    assert all(r.kept for r in got) and compared == [0]
+
+
+def test_only_wanted_texts_are_read_again(spark):
+    hashed = spark.range(20_000).selectExpr("id", "concat('text ', id) AS text", "xxhash64(concat('text ', id)) AS text_hash")
+    wanted = hashed.filter("id % 100 = 0").selectExpr("text_hash AS wanted_hash")
+    ids = {r.id for r in minhash._perhaps(hashed, wanted).collect()}
+    assert ids >= set(range(0, 20_000, 100)) and len(ids) < 220
+
+
 def test_signatures_estimate_the_share(spark):
     rng = np.random.default_rng(4)
     keys = rng.integers(0, 1 << 63, 3000, np.uint64)

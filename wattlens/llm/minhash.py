@@ -33,6 +33,7 @@ COORDINATES = BANDS * BAND_ROWS
 # Of 128 bits taken from the coordinates, pairs at 85 % disagree in ten, and in more than 32 less
 # than once in a thousand million times.
 MOST_UNLIKE_BITS = 32
+MARK_BITS = 24               # texts to be read again are marked in 2 ** 24 bits: 2 MB
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1024
 _KNOWN_WORDS = 1 << 20
@@ -211,6 +212,20 @@ def _may_share(percent: int, one: str, other: str) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (unlike <= MOST_UNLIKE_BITS)
 
 
+def _perhaps(hashed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``hashed`` whose text may be ``wanted``, by a bit map that never grows beyond
+    ``2 ** MARK_BITS`` bits, so that other texts are not shuffled to find out."""
+    def word(text_hash: str) -> Column:
+        return F.shiftrightunsigned(text_hash, 70 - MARK_BITS)
+
+    def bit(text_hash: str) -> Column:
+        return F.expr(f"shiftleft(1L, CAST(shiftrightunsigned({text_hash}, {64 - MARK_BITS}) & 63 AS int))")
+
+    marks = wanted.groupBy(word("wanted_hash").alias("word")).agg(F.bit_or(bit("wanted_hash")).alias("bits"))
+    return (hashed.withColumn("word", word("text_hash")).join(F.broadcast(marks), "word")
+            .filter(F.col("bits").bitwiseAND(bit("text_hash")) != 0).select(*hashed.columns))
+
+
 def _links(docs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
     """``(src, dst)`` links between classes whose components are those of all links."""
     spark = docs.sparkSession
@@ -229,7 +244,7 @@ def _links(docs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
     wanted = stored(classes.join(met.select("class").distinct(), "class", "left_semi")
                     .select("class", F.struct("class", "one.n", "one.bits", "one.more_bits").alias("member"),
                             F.col("one.id").alias("wanted_id"), F.col("one.text_hash").alias("wanted_hash")), "wanted")
-    hashed = docs.select("id", "text", F.xxhash64("text").alias("text_hash"))
+    hashed = _perhaps(docs.select("id", "text", F.xxhash64("text").alias("text_hash")), wanted)
     found = (hashed["text_hash"] == wanted["wanted_hash"]) & hashed["id"].eqNullSafe(wanted["wanted_id"])
     texts = stored(hashed.join(wanted, found).select("class", "text").dropDuplicates(["class"]), "texts")
 
@@ -238,12 +253,10 @@ def _links(docs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
     tried = pairs.filter(_may_share(percent, "member", "centre")).select(F.col("class").alias("src"), F.col("hub").alias("dst"))
     sure = _confirmed(tried, texts, percent).checkpoint()
     group = connected_components(sure).select(F.col("node").alias("class"), F.col("component").alias("group"))
-    # Classes that met another one and are still apart from it.
-    placed = (met.join(group, "class", "left")
-              .join(group.withColumnsRenamed({"class": "hub", "group": "hub_group"}), "hub", "left")
-              .select("key", "class", F.coalesce("group", "class").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")))
-    divided = placed.filter("group <> hub_group").select("key").distinct()
-    open_ones = stored(placed.join(divided, "key", "left_semi").select("class", "group").distinct(), "open")
+    # Each class has been held against the hubs it met, so only pairs without a hub are open.
+    others = met.filter("class <> hub").join(group, "class", "left").select("key", "class", F.coalesce("group", "class").alias("group"))
+    divided = others.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    open_ones = stored(others.join(divided, "key", "left_semi").select("class", "group").distinct(), "open")
     rare = stored(_rare_shingles(texts.join(open_ones, "class", "left_semi"), percent).join(open_ones, "class"), "rare")
     ends = (rare.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("class").alias("first"))
             .filter("low < high"))

@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from wattlens.llm import collocations as module
 from wattlens.llm.collocations import collocations
 
 DOCS = "doc_id long, lang string, text string, phrase string, total string"  # the last two: columns nobody needs
@@ -54,3 +57,12 @@ def test_equal_to_a_plain_count(spark, shard_bytes):
 
 def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_partial_counts_do_not_grow_with_the_shards(spark):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    texts = spark.range(0, 40 * tasks, 1, 4 * tasks).select(F.lit("en").alias("lang"), F.lit("new york stock").alias("text"))
+    every = np.full(1 << module.MARK_BITS - 6, -1, np.int64).view(np.uint64)
+    counts = module._counted(texts, every, 2, shard_bytes=1).groupBy("phrase").agg(F.count("*").alias("parts"), F.sum("n").alias("n"))
+    assert {r.phrase: r.n // (40 * tasks) for r in counts.collect()} == {"": 3, "new": 1, "york": 1, "stock": 1, "new york": 1, "york stock": 1}
+    assert counts.agg(F.max("parts")).first()[0] <= tasks

@@ -7,11 +7,14 @@ exactly over all texts.
 
 Between the two passes travels a bit map of fixed size that marks the reported phrases.
 It may let other phrases through, never hold one back, and every phrase that gets through
-is counted exactly.
+is counted exactly.  A few tasks for each core count them and add up over all their shards:
+a frequent phrase stands in nearly every shard, so one count for each shard and phrase would
+grow with the square of the texts.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,6 +30,7 @@ MAX_WORDS = 5
 TOP = 2000
 SHARD_BYTES = 32 << 20       # text mined at a time in one task
 MARK_BITS = 26               # the bit map has 2 ** 26 bits: 8 MB
+MOST_COUNTS = 500_000        # phrases whose counts a task holds before it hands them on
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # A-Z become a-z, tabs spaces, and whatever ends a piece becomes a byte that no text holds.
 _END = b"\xff"
@@ -133,23 +137,28 @@ def _marks(reported: DataFrame, min_count: int) -> np.ndarray:
 
 
 def _counted(texts: DataFrame, marks: np.ndarray, max_words: int, shard_bytes: int) -> DataFrame:
-    """``(lang, phrase, n)`` per shard of all marked phrases; the empty phrase counts words."""
-    shared = texts.sparkSession.sparkContext.broadcast(marks)
+    """``(lang, phrase, n)`` per task of all marked phrases; the empty phrase counts words."""
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(marks)
 
     def marked(keys: np.ndarray) -> np.ndarray:
         place = keys >> np.uint64(64 - MARK_BITS)
         return (shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    def rows(lang: str, phrases: list[str], counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
-                                           pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+    def rows(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        while counts:
+            lang, found = counts.popitem()
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.keys(), pa.string()),
+                                              pa.array(found.values(), pa.int64())], ["lang", "phrase", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[str, Counter] = defaultdict(Counter)
         for shard in _shards(batches, shard_bytes):
             while shard:
                 lang, texts = shard.popitem()
                 texts.close()
-                yield rows(lang, [""], [np.count_nonzero(texts.ids)])
+                found = total[lang]
+                found[""] += int(np.count_nonzero(texts.ids))
                 names = [word.decode("utf-8", "replace") for word in texts.numbers]
                 for words, places, keys in texts.phrases(marked, max_words):
                     _, first, group, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
@@ -160,8 +169,14 @@ def _counted(texts: DataFrame, marks: np.ndarray, max_words: int, shard_bytes: i
                     np.subtract.at(counts, group[other], 1)
                     starts = np.concatenate([places[first], places[other]])
                     columns = [map(names.__getitem__, texts.ids[starts + k].tolist()) for k in range(words)]
-                    yield rows(lang, list(map(" ".join, zip(*columns))), np.concatenate([counts, np.ones(other.sum(), np.int64)]))
-
+                    for phrase, n in zip(map(" ".join, zip(*columns)), counts.tolist() + [1] * int(other.sum())):
+                        found[phrase] += n
+            if sum(map(len, total.values())) > MOST_COUNTS:
+                yield from rows(total)
+        yield from rows(total)
+
+    # Spark joins neighbouring inputs here; nothing is shuffled.
+    texts = texts.coalesce(2 * context.defaultParallelism)
     return map_batches(texts, run, "lang string, phrase string, n long")
 
 
